@@ -263,7 +263,7 @@ def battery_status(spark: SparkSession, folder: str) -> DataFrame:
 # stating what each query above returns.  The layers are common table
 # expressions, so each statement is standalone.
 
-def _over_layers(body: str) -> str:
+def over_layers(body: str) -> str:
     layers = {
         "bronze_with_event_ts": refine.BRONZE_WITH_EVENT_TS_SQL,
         "silver": refine.SILVER_READINGS_SQL,
@@ -275,35 +275,35 @@ def _over_layers(body: str) -> str:
     return f"WITH {ctes}\nSELECT * FROM ({body})"
 
 
-ZONE_HOURLY_SUMMARY_SQL = _over_layers("SELECT * FROM gold")
-ZONE_HOUR_COUNTS_SQL = _over_layers(summaries.ZONE_HOUR_COUNTS_SQL)
-ZONE_COUNTS_SQL = _over_layers(summaries.ZONE_COUNTS_SQL)
-WINDOWED_ZONE_SUMMARY_SQL = _over_layers(summaries.WINDOWED_ZONE_SUMMARY_SQL)
-ZONE_DAILY_SUMMARY_SQL = _over_layers(summaries.ZONE_DAILY_SUMMARY_SQL)
-ZONE_TIME_OF_DAY_SUMMARY_SQL = _over_layers(summaries.ZONE_TIME_OF_DAY_SUMMARY_SQL)
-POLLUTION_MIX_BY_ZONE_SQL = _over_layers(summaries.POLLUTION_MIX_BY_ZONE_SQL)
-SENSOR_HOURLY_ROLLUP_SQL = _over_layers(summaries.SENSOR_HOURLY_ROLLUP_SQL)
-DEVICE_ZONE_HOURLY_SUMMARY_SQL = _over_layers(
+ZONE_HOURLY_SUMMARY_SQL = over_layers("SELECT * FROM gold")
+ZONE_HOUR_COUNTS_SQL = over_layers(summaries.ZONE_HOUR_COUNTS_SQL)
+ZONE_COUNTS_SQL = over_layers(summaries.ZONE_COUNTS_SQL)
+WINDOWED_ZONE_SUMMARY_SQL = over_layers(summaries.WINDOWED_ZONE_SUMMARY_SQL)
+ZONE_DAILY_SUMMARY_SQL = over_layers(summaries.ZONE_DAILY_SUMMARY_SQL)
+ZONE_TIME_OF_DAY_SUMMARY_SQL = over_layers(summaries.ZONE_TIME_OF_DAY_SUMMARY_SQL)
+POLLUTION_MIX_BY_ZONE_SQL = over_layers(summaries.POLLUTION_MIX_BY_ZONE_SQL)
+SENSOR_HOURLY_ROLLUP_SQL = over_layers(summaries.SENSOR_HOURLY_ROLLUP_SQL)
+DEVICE_ZONE_HOURLY_SUMMARY_SQL = over_layers(
     summaries.ZONE_HOURLY_SUMMARY_SQL.replace(
         "FROM silver",
         "FROM (" + refine.silver_sql(
             "(SELECT *, " + refine.EVENT_TS_SQL + " AS event_ts FROM ("
             + ingest.NORMALIZE_DEVICE_PAYLOADS_SQL + "))") + ")"))
-OVERVIEW_KPIS_SQL = _over_layers(serving.OVERVIEW_KPIS_SQL)
-DISTINCT_ZONES_SQL = _over_layers("SELECT DISTINCT zone FROM gold")
-RECORDS_BY_ZONE_SQL = _over_layers(serving.RECORDS_BY_ZONE_SQL)
-SUMMARY_TABLE_SQL = _over_layers("SELECT * FROM gold ORDER BY zone, hour NULLS FIRST")
-FILTER_ZONES_SQL = _over_layers("SELECT * FROM gold WHERE zone IN ('residential', 'construction')")
-GOLD_PREVIEW_SQL = _over_layers("SELECT * FROM gold ORDER BY zone, hour NULLS FIRST LIMIT 20")
-HOURLY_CO2_SERIES_SQL = _over_layers("SELECT zone, hour, avg_co2 FROM gold WHERE hour IS NOT NULL ORDER BY zone, hour")
-HOURLY_NOISE_SERIES_SQL = _over_layers(
+OVERVIEW_KPIS_SQL = over_layers(serving.OVERVIEW_KPIS_SQL)
+DISTINCT_ZONES_SQL = over_layers("SELECT DISTINCT zone FROM gold")
+RECORDS_BY_ZONE_SQL = over_layers(serving.RECORDS_BY_ZONE_SQL)
+SUMMARY_TABLE_SQL = over_layers("SELECT * FROM gold ORDER BY zone, hour NULLS FIRST")
+FILTER_ZONES_SQL = over_layers("SELECT * FROM gold WHERE zone IN ('residential', 'construction')")
+GOLD_PREVIEW_SQL = over_layers("SELECT * FROM gold ORDER BY zone, hour NULLS FIRST LIMIT 20")
+HOURLY_CO2_SERIES_SQL = over_layers("SELECT zone, hour, avg_co2 FROM gold WHERE hour IS NOT NULL ORDER BY zone, hour")
+HOURLY_NOISE_SERIES_SQL = over_layers(
     "SELECT zone, hour, avg_noise FROM gold WHERE hour IS NOT NULL ORDER BY zone, hour")
-CO2_LISTING_SQL = _over_layers("SELECT msg_id, zone, hour, co2_ppm FROM silver ORDER BY zone, hour NULLS FIRST")
-MAP_POINTS_SQL = _over_layers("""SELECT msg_id, latitude, longitude, zone, pollution_category, co2_ppm,
+CO2_LISTING_SQL = over_layers("SELECT msg_id, zone, hour, co2_ppm FROM silver ORDER BY zone, hour NULLS FIRST")
+MAP_POINTS_SQL = over_layers("""SELECT msg_id, latitude, longitude, zone, pollution_category, co2_ppm,
   noise_db, "timestamp" FROM silver""")
 RAW_POSITIONS_SQL = 'SELECT msg_id, latitude, longitude, "timestamp" FROM bronze_readings'
-MAP_GRID_SQL = _over_layers(serving.MAP_GRID_SQL)
-TOP_GRID_CELLS_SQL = _over_layers(serving.TOP_GRID_CELLS_SQL)
+MAP_GRID_SQL = over_layers(serving.MAP_GRID_SQL)
+TOP_GRID_CELLS_SQL = over_layers(serving.TOP_GRID_CELLS_SQL)
 BUSIEST_SENSORS_TOP_SQL = serving.BUSIEST_SENSORS_TOP_SQL
 REJECTED_READINGS_SQL = refine.REJECTED_READINGS_SQL
 NORMALIZE_DEVICE_PAYLOADS_SQL = ingest.NORMALIZE_DEVICE_PAYLOADS_SQL
@@ -313,16 +313,17 @@ OFFSET_GAPS_SQL = landing.OFFSET_GAPS_SQL
 TOPIC_VOLUME_HOURLY_SQL = landing.TOPIC_VOLUME_HOURLY_SQL
 FIRMWARE_INVENTORY_SQL = devices_ops.FIRMWARE_INVENTORY_SQL
 BATTERY_STATUS_SQL = devices_ops.BATTERY_STATUS_SQL
-DEDUPLICATE_READINGS_SQL = _over_layers("SELECT * FROM dedup")
-DEDUP_ZONE_HOURLY_SUMMARY_SQL = _over_layers(
+DEDUPLICATE_READINGS_SQL = over_layers("SELECT * FROM dedup")
+DEDUP_ZONE_HOURLY_SUMMARY_SQL = over_layers(
     summaries.ZONE_HOURLY_SUMMARY_SQL.replace("FROM silver", "FROM dedup_silver"))
-STUCK_RUNS_SQL = _over_layers(health.STUCK_RUNS_SQL)
-REPORTING_GAPS_SQL = _over_layers(health.REPORTING_GAPS_SQL)
-CLOCK_SKEW_SQL = _over_layers(health.CLOCK_SKEW_SQL)
-SKEW_CORRECTED_TIMES_SQL = _over_layers(health.SKEW_CORRECTED_TIMES_SQL)
-LATE_ARRIVALS_SQL = _over_layers(health.LATE_ARRIVALS_SQL)
-ARRIVAL_DELAY_HISTOGRAM_SQL = _over_layers(health.ARRIVAL_DELAY_HISTOGRAM_SQL)
-RECONNECT_BURSTS_SQL = _over_layers(health.RECONNECT_BURSTS_SQL)
-HIGH_IMPACT_EPISODES_SQL = _over_layers(health.high_impact_episodes_sql("dedup_silver"))
-SENSOR_HEALTH_REPORT_SQL = _over_layers(health.SENSOR_HEALTH_REPORT_SQL)
-DATA_QUALITY_DAILY_SQL = _over_layers(health.data_quality_daily_sql())
+STUCK_RUNS_SQL = over_layers(health.STUCK_RUNS_SQL)
+REPORTING_GAPS_SQL = over_layers(health.REPORTING_GAPS_SQL)
+CLOCK_SKEW_SQL = over_layers(health.CLOCK_SKEW_SQL)
+SKEW_CORRECTED_TIMES_SQL = over_layers(health.SKEW_CORRECTED_TIMES_SQL)
+LATE_ARRIVALS_SQL = over_layers(health.LATE_ARRIVALS_SQL)
+ARRIVAL_DELAY_HISTOGRAM_SQL = over_layers(health.ARRIVAL_DELAY_HISTOGRAM_SQL)
+RECONNECT_BURSTS_SQL = over_layers(health.RECONNECT_BURSTS_SQL)
+HIGH_IMPACT_EPISODES_SQL = over_layers(health.high_impact_episodes_sql("dedup_silver"))
+SENSOR_HEALTH_REPORT_SQL = over_layers(health.SENSOR_HEALTH_REPORT_SQL)
+DATA_QUALITY_DAILY_SQL = over_layers(health.data_quality_daily_sql())
+SILVER_SQL = over_layers("SELECT * FROM silver")

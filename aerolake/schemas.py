@@ -101,3 +101,28 @@ GOLD = T.StructType([
 def silver_schema_for(bronze: T.StructType) -> T.StructType:
     """Silver schema for a Bronze table of any column set."""
     return T.StructType(list(bronze.fields) + list(SILVER_EXTRA.fields))
+
+
+def _struct(ddl: list[tuple[str, T.DataType]]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in ddl])
+
+
+_S, _D, _L, _I, _TS = T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType(), T.TimestampType()
+
+# Layers written by the streaming jobs.
+DEVICE_BRONZE = _struct([("msg_id", _L), ("arrival_ts", _TS), ("sensor_id", _S), ("timestamp", _S),
+                         ("co2_ppm", _D), ("noise_db", _D), ("temperature_c", _D), ("latitude", _D),
+                         ("longitude", _D), ("humidity", _D), ("battery", _I), ("fw", _S)])
+BATCH_BRONZE = _struct([("msg_id", _L), ("arrival_ts", _TS), ("pos", _I), ("sensor_id", _S), ("timestamp", _S),
+                        ("temperature_c", _D), ("humidity", _D), ("co2_ppm", _D), ("noise_db", _D),
+                        ("latitude", _D), ("longitude", _D)])
+QUARANTINE = _struct([("msg_id", _L), ("topic", _S), ("arrival_ts", _TS), ("payload", _S), ("reason", _S)])
+DOMAIN = _struct([("msg_id", _L), ("site", _S), ("domain", _S), ("sensor_id", _S), ("arrival_ts", _TS),
+                  ("payload", _S)])
+ZONE_WINDOWS = _struct([("zone", _S), ("window_start", _TS), ("window_end", _TS), ("avg_co2", _D),
+                        ("avg_noise", _D), ("record_count", _L)])
+SENSOR_STATE = _struct([("sensor_id", _S), ("event_ts", _TS), ("msg_id", _L), ("co2_ppm", _D), ("noise_db", _D),
+                        ("temperature_c", _D), ("latitude", _D), ("longitude", _D), ("zone", _S),
+                        ("pollution_category", _S), ("readings", _L)])
+REJECTS = _struct([("msg_id", _L), ("sensor_id", _S), ("timestamp", _S), ("co2_ppm", _D), ("noise_db", _D),
+                   ("reason", _S)])

@@ -16,7 +16,6 @@ classpath, ``fmt="delta"`` stores every layer as a Delta table instead.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -111,8 +110,9 @@ def read_table(spark: SparkSession, lake: Lake, name: str, schema: T.StructType
 def write_snapshot(df: DataFrame, lake: Lake, name: str, version: int) -> None:
     """Write ``df`` as snapshot ``version`` of a replaced-whole layer.
 
-    A snapshot that is already complete is left as it is, so replaying a
-    micro-batch after a failure is harmless.
+    Version 0 is the empty bootstrap of a layer; micro-batch ``b`` writes
+    version ``b + 1``.  A snapshot that is already complete is left as it is,
+    so replaying a micro-batch after a failure is harmless.
     """
     path = lake.table(name)
     if lake.fmt == "delta":
@@ -149,10 +149,23 @@ def _complete_snapshots(spark: SparkSession, path: str) -> list[str]:
     return sorted(versions)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for callers that hand a path to local tools."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def ensure_table(spark: SparkSession, lake: Lake, name: str, schema: T.StructType,
+                 snapshots: bool = False) -> None:
+    """Create layer ``name`` empty and typed if nothing has written it yet."""
+    path = lake.table(name)
+    if snapshots:
+        if not _complete_snapshots(spark, path):
+            write_snapshot(spark.createDataFrame([], schema), lake, name, 0)
+    elif not _exists(spark, path):
+        spark.createDataFrame([], schema).write.parquet(path)
+
 
+def table_exists(spark: SparkSession, lake: Lake, name: str) -> bool:
+    return _exists(spark, lake.table(name))
 
-def is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if missing, so a stream can watch it before anything lands."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p)
