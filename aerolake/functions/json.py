@@ -16,8 +16,6 @@ from pyspark.sql import types as T
 # Options of every from_json call: strict quoting, "NaN" accepted as a number.
 FROM_JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
-NUMBER_TYPES_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
-
 
 def parse_struct(text: Column, schema: T.StructType) -> Column:
     """Parse JSON text against a fixed struct schema, field by field."""
@@ -29,26 +27,34 @@ def parse_variant(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+# White space JSON allows around a value.
+JSON_WHITESPACE = " \t\r\n"
+
+
+def _kind_of_first_char(first: Column) -> Column:
+    return (F.when(first == '"', "string").when(first == "{", "object").when(first == "[", "array")
+            .when(first == "n", "null").when(first.isin("t", "f"), "boolean").otherwise("number"))
+
+
 def json_kind(value: Column) -> Column:
     """Kind of a VARIANT value: number, string, boolean, null, object or array.
 
-    A SQL NULL (an absent field) gives NULL.
+    Read from the first character of the value's JSON text, which names the
+    kind exactly and costs far less than building the value's schema.  A SQL
+    NULL (an absent field) gives NULL.
     """
-    s = F.schema_of_variant(value)
-    number = None
-    for prefix in NUMBER_TYPES_PREFIXES:
-        cond = s.startswith(prefix)
-        number = cond if number is None else number | cond
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(s == "VOID", "null")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .when(number, "number")
-        .otherwise("other")
-    )
+    return F.when(value.isNotNull(), _kind_of_first_char(F.substring(F.to_json(value), 1, 1)))
+
+
+def text_kind(text: Column, parsed: Column) -> Column:
+    """Kind of a JSON document from its text, given its VARIANT parse (NULL when invalid)."""
+    first = F.substring(F.btrim(text, F.lit(JSON_WHITESPACE)), 1, 1)
+    return F.when(parsed.isNotNull(), _kind_of_first_char(first))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is one valid JSON object."""
+    return text_kind(text, parse_variant(text)) == "object"
 
 
 def field(value: Column, path: str) -> Column:

@@ -30,27 +30,35 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around event-time text: the characters of regex ``\s``.
+_TRIMMED = " \t\n\r\f\u000b"
+
+
 def parse_event_time(text: Column | str) -> Column:
     """Parse device time text to a UTC timestamp; anything not accepted gives NULL.
 
-    The text is trimmed and must match :data:`EVENT_TIME_PATTERN` in full.
-    Missing time parts default to midnight and zero seconds, a missing zone to
-    UTC.  Impossible dates and times (February 30, 24:00, second 60) give NULL,
-    so the result never depends on ANSI mode or on the session time zone.
+    The text is trimmed and must match :data:`EVENT_TIME_PATTERN` in full (one
+    regular-expression test).  Once it matches, its parts sit at known places,
+    so the canonical ``yyyy-MM-ddTHH:mm:ss[.f]<zone>`` text is assembled with
+    plain string functions: missing time parts default to midnight and zero
+    seconds, a missing zone to UTC.  Impossible dates (February 30) give NULL
+    through the cast, so the result never depends on ANSI mode or on the
+    session time zone.
     """
-    t = _col(text)
-    date = F.regexp_extract(t, EVENT_TIME_PATTERN, 1)
-    hm = F.regexp_extract(t, EVENT_TIME_PATTERN, 2)
-    sec = F.regexp_extract(t, EVENT_TIME_PATTERN, 3)
-    zone = F.regexp_extract(t, EVENT_TIME_PATTERN, 4)
-    canonical = F.concat(
-        date,
-        F.lit("T"),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm),
-        F.when(sec == "", F.lit(":00")).otherwise(sec),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    return F.when(date != "", canonical.try_cast("timestamp"))
+    t = F.btrim(_col(text), F.lit(_TRIMMED))
+    date = F.substring(t, 1, 10)
+    rest = F.substring(t, 11, 1 << 20)
+    n = F.length(rest)
+    zoned_offset = (n >= 6) & F.substring(rest, -6, 1).isin("+", "-")
+    zone = (F.when(rest.endswith("Z"), F.lit("Z"))
+            .when(zoned_offset, F.substring(rest, -6, 6))
+            .otherwise(F.lit("Z")))
+    zone_len = F.when(rest.endswith("Z"), 1).when(zoned_offset, 6).otherwise(0)
+    clock = F.when(n - zone_len <= 0, F.lit("00:00:00")).otherwise(
+        F.substring(rest, F.lit(2), n - zone_len - 1))
+    clock = F.when(F.length(clock) == 5, F.concat(clock, F.lit(":00"))).otherwise(clock)
+    canonical = F.concat(date, F.lit("T"), clock, zone)
+    return F.when(t.rlike(EVENT_TIME_PATTERN), canonical.try_cast("timestamp"))
 
 
 def epoch_micros(ts: Column | str) -> Column:

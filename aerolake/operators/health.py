@@ -157,24 +157,33 @@ def skew_corrected_times(dedup: DataFrame) -> DataFrame:
                     F.timestamp_micros(half_away).alias("corrected_ts")))
 
 
-def late_arrivals(dedup: DataFrame, rules: HealthRules = DEFAULT_HEALTH) -> DataFrame:
-    """Delivery delay after clock correction, lateness and out-of-order flags per reading.
+def delivery_delays(dedup: DataFrame, rules: HealthRules = DEFAULT_HEALTH) -> DataFrame:
+    """Each keyed reading's clock-corrected delivery delay and whether it is late.
 
-    ``delay_s`` is arrival minus event time plus the sensor's skew.  A reading
-    is out of order when some reading of the same sensor that arrived earlier
-    (by arrival time, then ``msg_id``) has a later event time: a running
-    maximum over the arrival order, split into buckets for skew safety.
+    ``delay_s`` is arrival minus event time plus the sensor's skew, computed
+    on whole microseconds (twice the median keeps it an integer).
     """
     skew = clock_skew_exact(dedup).select("sensor_id", "skew_s", "_m2_us")
-    rows = _keyed(dedup).select("msg_id", "sensor_id", "event_ts", "arrival_ts")
-    ordered = exclusive_prefix_max(rows, "sensor_id", ["arrival_ts", "msg_id"], "event_ts",
-                                   rules.bucket_rows, "_max_before")
     delay2 = F.lit(2) * (F.unix_micros("arrival_ts") - F.unix_micros("event_ts")) + F.col("_m2_us")
-    return (ordered.join(skew, "sensor_id")
+    return (_keyed(dedup).select("msg_id", "sensor_id", "event_ts", "arrival_ts").join(skew, "sensor_id")
             .select("msg_id", "sensor_id", "event_ts", "arrival_ts",
                     (delay2 / F.lit(2.0 * MICROS_PER_SECOND)).alias("delay_s"),
-                    (delay2 > F.lit(int(2 * rules.late_threshold_s * MICROS_PER_SECOND))).alias("is_late"),
-                    F.coalesce(F.col("_max_before") > F.col("event_ts"), F.lit(False)).alias("is_out_of_order")))
+                    (delay2 > F.lit(int(2 * rules.late_threshold_s * MICROS_PER_SECOND))).alias("is_late")))
+
+
+def late_arrivals(dedup: DataFrame, rules: HealthRules = DEFAULT_HEALTH) -> DataFrame:
+    """Delivery delay after clock correction, lateness and out-of-order flags per reading.
+
+    A reading is out of order when some reading of the same sensor that
+    arrived earlier (by arrival time, then ``msg_id``) has a later event time:
+    a running maximum over the arrival order, split into buckets for skew
+    safety.
+    """
+    delays = delivery_delays(dedup, rules)
+    ordered = exclusive_prefix_max(delays, "sensor_id", ["arrival_ts", "msg_id"], "event_ts",
+                                   rules.bucket_rows, "_max_before")
+    return ordered.select("msg_id", "sensor_id", "event_ts", "arrival_ts", "delay_s", "is_late",
+                          F.coalesce(F.col("_max_before") > F.col("event_ts"), F.lit(False)).alias("is_out_of_order"))
 
 
 # Bucket bounds of the delay histogram, in seconds: below 0, then [0, 5), [5, 60), ...
@@ -264,7 +273,7 @@ def data_quality_daily(bronze: DataFrame, refine_rules: RefineRules = DEFAULT_RU
                                       F.sum("_unparsed").alias("unparsed_time"))
     dedup = deduplicate_readings(bronze)
     kept = dedup.groupBy(utc_day("arrival_ts").alias("day")).agg(F.count(F.lit(1)).alias("_kept"))
-    late = (late_arrivals(dedup, rules).filter(F.col("is_late"))
+    late = (delivery_delays(dedup, rules).filter(F.col("is_late"))
             .groupBy(utc_day("arrival_ts").alias("day")).agg(F.count(F.lit(1)).alias("_late")))
     zero = F.lit(0).cast("bigint")
     return (base.join(kept, "day", "left").join(late, "day", "left")

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from aerolake import schemas
 from aerolake.config import BATCH_TOPIC, FLAT_TOPIC
-from aerolake.functions.json import json_kind, parse_struct, parse_variant
+from aerolake.functions.json import is_json_object, parse_struct
 
 
 def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -74,9 +74,8 @@ def device_readings(messages: DataFrame) -> DataFrame:
     """
     msgs = decode_messages(messages).filter(_device_topic(F.col("topic")))
     p = parse_struct(F.col("payload"), schemas.DEVICE_PAYLOAD)
-    # from_json alone cannot tell '{}' from broken text or a top-level array,
-    # so whether the payload is an object is judged on its VARIANT form.
-    is_object = json_kind(parse_variant(F.col("payload"))) == "object"
+    # from_json alone cannot tell '{}' from broken text or a top-level array.
+    is_object = is_json_object(F.col("payload"))
     loc = p["location"]
     return (
         msgs.filter(is_object)
@@ -105,7 +104,7 @@ def explode_batch_payloads(messages: DataFrame) -> DataFrame:
     """
     msgs = decode_messages(messages).filter(F.col("topic") == BATCH_TOPIC)
     as_array = F.from_json(F.col("payload"), T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
-    lone_object = F.when(json_kind(parse_variant(F.col("payload"))) == "object", F.array(F.col("payload")))
+    lone_object = F.when(is_json_object(F.col("payload")), F.array(F.col("payload")))
     elements = F.coalesce(as_array, lone_object)
     exploded = msgs.select("msg_id", "arrival_ts", F.posexplode(elements).alias("pos", "element"))
     e = parse_struct(F.col("element"), schemas.BATCH_ELEMENT)
@@ -146,7 +145,7 @@ def unified_bronze(messages: DataFrame) -> DataFrame:
     null_s, null_d, null_i = (F.lit(None).cast(t) for t in ("string", "double", "int"))
     flat = (
         parse_readings(msgs.filter(F.col("topic") == FLAT_TOPIC)
-                       .filter(json_kind(parse_variant(F.col("payload"))) == "object"))
+                       .filter(is_json_object(F.col("payload"))))
         .select(F.lit("flat").alias("shape"), "msg_id", null_i.alias("pos"), null_s.alias("sensor_id"),
                 "timestamp", "co2_ppm", "noise_db", "temperature_c", "latitude", "longitude",
                 null_d.alias("humidity"), "arrival_ts")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.config import BATCH_TOPIC, FLAT_TOPIC
-from aerolake.functions.json import field, is_absent_or_null, is_numeric_or_nan, json_kind, parse_variant
+from aerolake.functions.json import field, is_absent_or_null, is_numeric_or_nan, json_kind, parse_variant, text_kind
 from aerolake.functions.time import parse_event_time, utc_day
 
 REASONS = ("invalid_json", "not_an_object", "type_mismatch", "bad_timestamp", "missing_field")
@@ -70,7 +70,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     """
     paths = sorted(set(DEVICE_NUMERIC + DEVICE_REQUIRED + FLAT_NUMERIC + ("$.location",)))
     parsed = messages.withColumn("_v", parse_variant(F.col("payload")))
-    kinds = [json_kind(F.col("_v")).alias("_kind")]
+    kinds = [text_kind(F.col("payload"), F.col("_v")).alias("_kind")]
     kinds += [json_kind(field(F.col("_v"), p)).alias(_kind_col(p)) for p in paths]
     nan_string = [F.when(F.try_variant_get(F.col("_v"), p, "string") == "NaN", True)
                   .otherwise(False).alias("_nan" + _kind_col(p)) for p in paths]

@@ -115,20 +115,21 @@ def maximal_runs(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[
                   *row_aggs, *entry, *exit_))
     edge = (F.col("_frag") == 1) | (F.col("_frag") == F.col("_nfrag"))
     names = [a.name for a in aggs]
-    interior = frags.filter(~edge & (F.col("_len") >= min_len)).select(key, "_len", *names)
-    wb = Window.partitionBy(key).orderBy(BUCKET, "_frag")
-    boundary = frags.filter(edge)
+    # One pass over the fragments: boundary fragments of a key share one
+    # window partition (group -1, two rows per bucket at most), and interior
+    # fragments stay in their bucket's partition, where each is a run alone.
+    frags = frags.withColumn("_edge", edge).withColumn("_grp", F.when(edge, F.lit(-1)).otherwise(F.col(BUCKET)))
+    wb = Window.partitionBy(key, "_grp").orderBy(BUCKET, "_frag")
     prev_out = {c: F.lag(f"_out_{c}").over(wb) for c in carry}
     cur_in = {c: F.col(f"_in_{c}") for c in carry}
-    continues = ((F.col("_frag") == 1) & F.lag(F.lit(True)).over(wb).isNotNull()
+    continues = (F.col("_edge") & (F.col("_frag") == 1) & F.lag(F.lit(True)).over(wb).isNotNull()
                  & F.coalesce(joins_previous(prev_out, cur_in), F.lit(False)))
-    merged = (boundary.withColumn("_new", (~continues).cast("int"))
-              .withColumn("_run", F.sum("_new").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy(key, "_run")
-              .agg(F.sum("_len").alias("_len"), *[a.merge(F.col(a.name)).alias(a.name) for a in aggs])
-              .filter(F.col("_len") >= min_len)
-              .select(key, "_len", *names))
-    return interior.unionByName(merged)
+    return (frags.withColumn("_new", (~continues).cast("int"))
+            .withColumn("_run", F.sum("_new").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(key, "_grp", "_run")
+            .agg(F.sum("_len").alias("_len"), *[a.merge(F.col(a.name)).alias(a.name) for a in aggs])
+            .filter(F.col("_len") >= min_len)
+            .select(key, "_len", *names))
 
 
 def exclusive_prefix_max(df: DataFrame, key: str, order: Sequence[str], value: str,

@@ -138,3 +138,40 @@ TOP_GRID_CELLS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY avg_co2 DESC, r
 BUSIEST_SENSORS_TOP_SQL = """SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, sensor_id) AS INTEGER) AS rank,
   sensor_id, count(*) AS readings FROM bronze_readings WHERE sensor_id IS NOT NULL
   GROUP BY sensor_id ORDER BY readings DESC, sensor_id LIMIT 10"""
+
+
+PANEL_COLUMNS = ("panel", "zone", "hour", "cell_lat", "cell_lon", "metric", "value")
+
+
+def _panel(df: DataFrame, panel: str, metrics: Sequence[str]) -> DataFrame:
+    ids = [c for c in ("zone", "hour", "cell_lat", "cell_lon") if c in df.columns]
+    long = df.select(*ids, *[F.col(m).cast("double").alias(m) for m in metrics]).unpivot(
+        ids, list(metrics), "metric", "value")
+    for c, t in (("zone", "string"), ("hour", "int"), ("cell_lat", "bigint"), ("cell_lon", "bigint")):
+        if c not in long.columns:
+            long = long.withColumn(c, F.lit(None).cast(t))
+    return long.select(F.lit(panel).alias("panel"), *PANEL_COLUMNS[1:])
+
+
+def dashboard_panels(gold: DataFrame, grid: DataFrame, zones: Sequence[str] | None = None) -> DataFrame:
+    """Everything the monitoring page shows, as one long table of (panel, keys, metric, value).
+
+    Panels: headline metrics (before the zone filter), the zone choices, the
+    two hourly series, the record bars, the summary table and the map grid.
+    Every panel comes from Gold or the grid aggregate, so the page never
+    collects raw readings.
+    """
+    kpis = overview_kpis(gold)
+    panels = [
+        _panel(kpis, "kpis", ["total_records", "zones", "hours"]),
+        _panel(distinct_zones(gold).withColumn("present", F.lit(1)), "zones", ["present"]),
+        _panel(hourly_series(gold, "avg_co2", zones), "co2_series", ["avg_co2"]),
+        _panel(hourly_series(gold, "avg_noise", zones), "noise_series", ["avg_noise"]),
+        _panel(records_by_zone(gold, zones), "records", ["records"]),
+        _panel(summary_table(gold, zones), "summary", ["avg_co2", "avg_noise", "record_count"]),
+        _panel(filter_zones(grid, zones), "map", ["readings", "avg_co2", "avg_noise"]),
+    ]
+    out = panels[0]
+    for p in panels[1:]:
+        out = out.unionByName(p)
+    return out

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import devices as devices_ops
 from aerolake.operators import health, ingest, landing, quarantine, refine, serving, summaries
-from aerolake.sources.tables import load_table
+from aerolake.sources.tables import load_table, shared_scratch_root
 
 # Zones the dashboard's zone filter is set to in the filtered views.
 DEFAULT_ZONE_CHOICE = ("residential", "construction")
@@ -146,6 +146,12 @@ def busiest_sensors_top(spark: SparkSession, folder: str) -> DataFrame:
     return serving.busiest_sensors_top(bronze(spark, folder))
 
 
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every panel of the monitoring page, from Gold and the map grid."""
+    refined = silver(spark, folder)
+    return serving.dashboard_panels(summaries.zone_hourly_summary(refined), serving.map_grid(refined))
+
+
 def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
     return refine.rejected_readings(bronze(spark, folder))
 
@@ -195,6 +201,18 @@ def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return health.deduplicate_readings(bronze(spark, folder))
 
 
+def health_input(spark: SparkSession, folder: str) -> DataFrame:
+    """De-duplicated Bronze, computed once and checkpointed for multi-branch health plans.
+
+    The health reports read the de-duplicated readings in many branches (skew,
+    ordering, runs, gaps); a reliable checkpoint in the shared checkpoint
+    folder computes them once and cuts the lineage, instead of repeating the
+    de-duplication shuffle in every branch.
+    """
+    shared_scratch_root(spark)
+    return deduplicated(spark, folder).checkpoint()
+
+
 def deduplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
     return deduplicated(spark, folder)
 
@@ -213,7 +231,7 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clock_skew(spark: SparkSession, folder: str) -> DataFrame:
-    return health.clock_skew(deduplicated(spark, folder))
+    return health.clock_skew(health_input(spark, folder))
 
 
 def clock_skew_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,19 +239,19 @@ def clock_skew_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def skew_corrected_times(spark: SparkSession, folder: str) -> DataFrame:
-    return health.skew_corrected_times(deduplicated(spark, folder))
+    return health.skew_corrected_times(health_input(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return health.late_arrivals(deduplicated(spark, folder))
+    return health.late_arrivals(health_input(spark, folder))
 
 
 def arrival_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return health.arrival_delay_histogram(health.late_arrivals(deduplicated(spark, folder)))
+    return health.arrival_delay_histogram(health.delivery_delays(health_input(spark, folder)))
 
 
 def reconnect_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    return health.reconnect_bursts(health.late_arrivals(deduplicated(spark, folder)))
+    return health.reconnect_bursts(health.delivery_delays(health_input(spark, folder)))
 
 
 def high_impact_episodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +259,7 @@ def high_impact_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_health_report(spark: SparkSession, folder: str) -> DataFrame:
-    return health.sensor_health_report(deduplicated(spark, folder))
+    return health.sensor_health_report(health_input(spark, folder))
 
 
 def data_quality_daily(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,8 +60,18 @@ def fresh_lake(spark: SparkSession, purpose: str, fmt: str = "parquet") -> Lake:
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of a source table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """Batch read of a source table ``<folder>/<name>.parquet``.
+
+    A table stored in fewer splits than the cluster has cores (a small table
+    in one row group) is spread round-robin first, so per-row parsing runs on
+    every core; filters and column pruning still reach the scan.  Large
+    tables have many splits and are read as they are.
+    """
+    df = spark.read.parquet(f"{folder}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def stream_source_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,

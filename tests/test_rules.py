@@ -120,3 +120,16 @@ def test_refine_plan_pushes_filters_and_stays_in_jvm(spark, data_dir):
     assert "PushedFilters: [IsNotNull(co2_ppm), IsNotNull(noise_db)" in plan
     assert "ReadSchema: struct<timestamp:string,co2_ppm:double,noise_db:double,temperature_c:double" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_dashboard_panels_agree_with_their_queries(spark, data_dir):
+    from aerolake.plans import batch
+    folder = f"{data_dir}/sf0.001"
+    panels = batch.dashboard_refresh(spark, folder)
+    got = {r.panel: r for r in panels.groupBy("panel").count().collect()}
+    gold_rows = batch.gold(spark, folder).count()
+    assert got["kpis"]["count"] == 3
+    assert got["summary"]["count"] == 3 * gold_rows
+    assert got["map"]["count"] == 3 * batch.map_grid(spark, folder).count()
+    total = panels.filter("panel = 'kpis' AND metric = 'total_records'").first().value
+    assert total == batch.silver(spark, folder).count()
