@@ -53,8 +53,8 @@ def text_kind(text: Column, parsed: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one valid JSON object."""
-    return text_kind(text, parse_variant(text)) == "object"
+    """True when the text is one valid JSON object (keys are listed only for an object)."""
+    return F.json_object_keys(text).isNotNull()
 
 
 def field(value: Column, path: str) -> Column:

@@ -12,8 +12,7 @@ device object.  Reasons, in the order they are tested:
                    event-time rule
 ``missing_field``  a measure that refinement requires is absent or null
 
-A batch takes the reason of its first failing element, in array order.  The
-message is parsed once to VARIANT and every check reads that value.
+A batch takes the reason of its first failing element, in array order.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.config import BATCH_TOPIC, FLAT_TOPIC
-from aerolake.functions.json import field, is_absent_or_null, is_numeric_or_nan, json_kind, parse_variant, text_kind
+from aerolake.functions.json import FROM_JSON_OPTIONS, parse_variant
 from aerolake.functions.time import parse_event_time, utc_day
 
 REASONS = ("invalid_json", "not_an_object", "type_mismatch", "bad_timestamp", "missing_field")
@@ -43,72 +42,166 @@ def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def _kind_col(path: str) -> str:
-    return "_k" + path.replace("$", "").replace(".", "_")
+def _names(paths: tuple[str, ...]) -> list[str]:
+    return [p[2:] for p in paths]
 
 
-def _element_reason(e: Column) -> Column:
-    """Reason of one batch element (a VARIANT), evaluated inside ``transform``."""
-    def ok_number(path: str) -> Column:
-        sub = field(e, path)
-        return is_absent_or_null(sub) | is_numeric_or_nan(sub)
-
-    type_bad = _any([~ok_number(p) for p in BATCH_NUMERIC])
-    missing = _any([is_absent_or_null(field(e, p)) for p in BATCH_REQUIRED])
-    ts_ok = parse_event_time(F.try_variant_get(e, "$.timestamp", "string")).isNotNull()
-    return (F.when(json_kind(e) != "object", "not_an_object")
-            .when(type_bad, "type_mismatch")
+def _probe_schemas(fields: list[str], dtype: str) -> str:
+    """DDL of a struct holding ``fields`` (``a.b`` nested one level) as ``dtype``."""
+    top = [f for f in fields if "." not in f]
+    nested: dict[str, list[str]] = {}
+    for f in fields:
+        if "." in f:
+            parent, child = f.split(".", 1)
+            nested.setdefault(parent, []).append(child)
+    parts = [f"`{f}` {dtype}" for f in top]
+    parts += [f"`{p}` struct<" + ", ".join(f"`{c}`: {dtype}" for c in cs) + ">" for p, cs in nested.items()]
+    return ", ".join(parts)
+
+
+def _get(struct: Column, name: str) -> Column:
+    col = struct
+    for part in name.split("."):
+        col = col[part]
+    return col
+
+
+def _typed_reads(text: Column, numeric: tuple[str, ...], required: tuple[str, ...],
+                 location_is_object: bool, when: Column, prefix: str) -> list[Column]:
+    """Columns holding two typed reads of a JSON object (only where ``when`` holds).
+
+    Read as text, a field is NULL exactly when absent or null; read as a
+    number it is also NULL when it holds anything but a number or the string
+    "NaN".  They are separate columns so each read runs once per row.
+    """
+    numeric_names = _names(numeric)
+    text_names = sorted(set(numeric_names + _names(required) + ["timestamp"]))
+    reads = [
+        F.when(when, F.from_json(text, _probe_schemas(text_names, "string"), FROM_JSON_OPTIONS)).alias(prefix + "t"),
+        F.when(when, F.from_json(text, _probe_schemas(numeric_names, "double"), FROM_JSON_OPTIONS)).alias(prefix + "n"),
+    ]
+    if location_is_object:
+        reads.append(F.when(when, F.from_json(text, "`location` string", FROM_JSON_OPTIONS)["location"])
+                     .alias(prefix + "loc"))
+    return reads
+
+
+def _shape_reason(numeric: tuple[str, ...], required: tuple[str, ...], location_is_object: bool,
+                  prefix: str) -> Column:
+    """Reason from the typed reads: a field is mistyped when read as text but not as a number."""
+    as_text, as_number = F.col(prefix + "t"), F.col(prefix + "n")
+    numeric_names = _names(numeric)
+    bad = [_get(as_text, n).isNotNull() & _get(as_number, n).isNull() for n in numeric_names]
+    if location_is_object:
+        # Any non-null location reads as text; read as a struct it is NULL unless an object.
+        bad.append(F.col(prefix + "loc").isNotNull() & as_text["location"].isNull())
+    missing = [_get(as_text, n).isNull() for n in _names(required)]
+    ts_ok = parse_event_time(as_text["timestamp"]).isNotNull()
+    return (F.when(_any(bad), "type_mismatch")
             .when(~ts_ok, "bad_timestamp")
-            .when(missing, "missing_field"))
+            .when(_any(missing), "missing_field"))
+
+
+def _not_object_reason(text: Column) -> Column:
+    return F.when(parse_variant(text).isNull(), "invalid_json").otherwise("not_an_object")
+
+
+# Element reasons are folded per message as ``pos * 8 + code``, so the first
+# failing element wins in a plain (hash-aggregated) minimum.
+_CODES = {"not_an_object": 1, "type_mismatch": 2, "bad_timestamp": 3, "missing_field": 4}
+
+
+def _encode(reason: Column) -> Column:
+    expr = None
+    for name, k in _CODES.items():
+        expr = F.when(reason == name, k) if expr is None else expr.when(reason == name, k)
+    return expr
+
+
+def _decode(code: Column) -> Column:
+    c = F.pmod(code, F.lit(8))
+    expr = None
+    for name, k in _CODES.items():
+        expr = F.when(c == k, name) if expr is None else expr.when(c == k, name)
+    return F.when(code.isNotNull(), expr)
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Add ``reason`` to every message: the first reason it is unusable, else NULL.
 
-    The payload is parsed to VARIANT once and the kind of every inspected
-    field is computed once, in its own projection, so no check re-parses it.
+    Flat and device messages are judged in place with native JSON readers:
+    an object test, then two typed reads of the object.  Batch arrays are
+    split into element texts, each element judged the same way, and the first
+    failing element folded back per message; only batch messages take part in
+    that shuffle.  Validity of text that is not an object is only parsed for
+    those rare rows.
     """
-    paths = sorted(set(DEVICE_NUMERIC + DEVICE_REQUIRED + FLAT_NUMERIC + ("$.location",)))
-    parsed = messages.withColumn("_v", parse_variant(F.col("payload")))
-    kinds = [text_kind(F.col("payload"), F.col("_v")).alias("_kind")]
-    kinds += [json_kind(field(F.col("_v"), p)).alias(_kind_col(p)) for p in paths]
-    nan_string = [F.when(F.try_variant_get(F.col("_v"), p, "string") == "NaN", True)
-                  .otherwise(False).alias("_nan" + _kind_col(p)) for p in paths]
-    ts_ok = parse_event_time(F.try_variant_get(F.col("_v"), "$.timestamp", "string")).isNotNull()
-    staged = parsed.select("*", *kinds, *nan_string, ts_ok.alias("_ts_ok"))
-
-    def numeric_bad(p: str) -> Column:
-        k = F.col(_kind_col(p))
-        ok = k.isNull() | k.isin("null", "number") | ((k == "string") & F.col("_nan" + _kind_col(p)))
-        return ~ok
-
-    def missing(p: str) -> Column:
-        k = F.col(_kind_col(p))
-        return k.isNull() | (k == "null")
-
-    def object_reason(numeric, required, location_is_object=False) -> Column:
-        bad = [numeric_bad(p) for p in numeric]
-        if location_is_object:
-            loc = F.col(_kind_col("$.location"))
-            bad.append(loc.isNotNull() & (loc != "null") & (loc != "object"))
-        return (F.when(F.col("_kind") != "object", "not_an_object")
-                .when(_any(bad), "type_mismatch")
-                .when(~F.col("_ts_ok"), "bad_timestamp")
-                .when(_any([missing(p) for p in required]), "missing_field"))
-
-    elements = F.try_variant_get(F.col("_v"), "$", "array<variant>")
-    first_failure = F.get(F.filter(F.transform(elements, _element_reason), lambda r: r.isNotNull()), 0)
-    batch = F.when(F.col("_kind") != "array", "not_an_object").otherwise(first_failure)
-    reason = (
-        F.when(F.col("_v").isNull(), "invalid_json")
-        .when(F.col("topic") == FLAT_TOPIC, object_reason(FLAT_NUMERIC, FLAT_REQUIRED))
-        .when(F.col("topic") == BATCH_TOPIC, batch)
-        .otherwise(object_reason(DEVICE_NUMERIC, DEVICE_REQUIRED, location_is_object=True))
-    )
-    # ``reason`` leaves through a generator: a filter on it is never pushed
-    # below a generator's output, so it cannot inline the staged columns into
-    # its condition (which would re-parse the payload once per inspected field).
-    return staged.select(*messages.columns, F.inline(F.array(F.struct(reason.alias("reason")))))
+    cols = messages.columns
+    payload = F.col("payload")
+    single = (messages.filter(F.col("topic").isNull() | (F.col("topic") != BATCH_TOPIC))
+              .withColumn("_obj", F.json_object_keys(payload).isNotNull()))
+    flat = F.col("_obj") & (F.col("topic") == FLAT_TOPIC)
+    device = F.col("_obj") & ~(F.col("topic") == FLAT_TOPIC)
+    staged = single.select("*", *_typed_reads(payload, FLAT_NUMERIC, FLAT_REQUIRED, False, flat, "_f"),
+                           *_typed_reads(payload, DEVICE_NUMERIC, DEVICE_REQUIRED, True, device, "_d"))
+    reason = (F.when(~F.col("_obj"), _not_object_reason(payload))
+              .when(F.col("topic") == FLAT_TOPIC, _shape_reason(FLAT_NUMERIC, FLAT_REQUIRED, False, "_f"))
+              .otherwise(_shape_reason(DEVICE_NUMERIC, DEVICE_REQUIRED, True, "_d")))
+    judged_single = staged.select(*cols, reason.alias("reason"))
+
+    batches = messages.filter(F.col("topic") == BATCH_TOPIC)
+    if messages.isStreaming:
+        judged_batch = batches.select(*cols, _inline_batch_reason(payload).alias("reason"))
+        return _barrier(judged_single.unionByName(judged_batch))
+    # A message is named by its broker record; copies landed twice are
+    # identical, so they fold to the same reason and each copy keeps its row.
+    ident = [c for c in ("msg_id", "topic", "broker_partition", "broker_offset") if c in cols]
+    elements = F.from_json(payload, "array<string>", FROM_JSON_OPTIONS)
+    exploded = (batches.filter(F.json_array_length(payload).isNotNull())
+                .select(*ident, F.posexplode_outer(elements).alias("_pos", "_e")))
+    element = F.col("_e")
+    e_object = F.substring(element, 1, 1) == "{"
+    e_staged = exploded.select("*", *_typed_reads(element, BATCH_NUMERIC, BATCH_REQUIRED, False, e_object, "_b"))
+    e_reason = F.when(~e_object, "not_an_object").otherwise(
+        _shape_reason(BATCH_NUMERIC, BATCH_REQUIRED, False, "_b"))
+    code = F.when(F.col("_pos").isNotNull(), F.col("_pos").cast("long") * 8 + _encode(e_reason))
+    folded = e_staged.select(*ident, code.alias("_code")).groupBy(*ident).agg(F.min("_code").alias("_code"))
+    is_array = F.json_array_length(payload).isNotNull()
+    judged_batch = (batches.join(folded, ident, "left")
+                    .select(*cols, F.when(~is_array, _not_object_reason(payload))
+                            .otherwise(_decode(F.col("_code"))).alias("reason")))
+    return _barrier(judged_single.unionByName(judged_batch))
+
+
+def _element_reason(e: Column) -> Column:
+    """Reason of one batch element given as JSON text (used inside ``transform``)."""
+    names = _names(BATCH_NUMERIC)
+    text_names = sorted(set(names + _names(BATCH_REQUIRED) + ["timestamp"]))
+    as_text = F.from_json(e, _probe_schemas(text_names, "string"), FROM_JSON_OPTIONS)
+    as_number = F.from_json(e, _probe_schemas(names, "double"), FROM_JSON_OPTIONS)
+    bad = _any([as_text[n].isNotNull() & as_number[n].isNull() for n in names])
+    missing = _any([as_text[n].isNull() for n in _names(BATCH_REQUIRED)])
+    return (F.when(F.substring(e, 1, 1) != "{", "not_an_object")
+            .when(bad, "type_mismatch")
+            .when(parse_event_time(as_text["timestamp"]).isNull(), "bad_timestamp")
+            .when(missing, "missing_field"))
+
+
+def _inline_batch_reason(payload: Column) -> Column:
+    """Batch reason computed within the row: no shuffle, so it also runs on a stream."""
+    elements = F.from_json(payload, "array<string>", FROM_JSON_OPTIONS)
+    first = F.get(F.filter(F.transform(elements, _element_reason), lambda r: r.isNotNull()), 0)
+    return F.when(F.json_array_length(payload).isNull(), _not_object_reason(payload)).otherwise(first)
+
+
+def _barrier(judged: DataFrame) -> DataFrame:
+    """Pass ``reason`` through a generator.
+
+    A filter on ``reason`` is never pushed below a generator's output, so it
+    cannot copy the judging expressions into its condition and run them twice.
+    """
+    others = [c for c in judged.columns if c != "reason"]
+    return judged.select(*others, F.inline(F.array(F.struct(F.col("reason").alias("reason")))))
 
 
 def quarantine_payloads(messages: DataFrame) -> DataFrame:

@@ -110,3 +110,12 @@ def test_landing_duplicates(spark):
     rows = [(1, "t", 0, 5, T0, "{}"), (1, "t", 0, 5, T0, "{}"), (2, "t", 0, 6, T0, "{}"), (3, "t", 1, 5, T0, "{}")]
     df = spark.createDataFrame(rows, schemas.MESSAGES)
     assert [tuple(r) for r in landing.landing_duplicates(df).collect()] == [("t", 0, 5, 1, 2)]
+
+
+def test_inline_and_folded_batch_reasons_agree(spark, data_dir):
+    from pyspark.sql import functions as F
+    from aerolake.plans import batch
+    msgs = batch.messages(spark, f"{data_dir}/odd").filter(F.col("topic") == "readings.batch.v1")
+    folded = quarantine.judge_messages(msgs).select("msg_id", "reason")
+    inline = msgs.select("msg_id", quarantine._inline_batch_reason(F.col("payload")).alias("reason"))
+    assert sorted(map(tuple, folded.collect()), key=str) == sorted(map(tuple, inline.collect()), key=str)
