@@ -100,7 +100,7 @@ def explode_batch_payloads(messages: DataFrame) -> DataFrame:
 
     A lone JSON object counts as an array of one; any other payload gives no
     rows, and an element that is not an object gives a row of NULL fields.
-    Batch elements carry no CO2, noise or position, so those are NULL.
+    Batch elements carry no CO2 or noise, so those are NULL.
     """
     msgs = decode_messages(messages).filter(F.col("topic") == BATCH_TOPIC)
     as_array = F.from_json(F.col("payload"), T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
@@ -117,17 +117,16 @@ def explode_batch_payloads(messages: DataFrame) -> DataFrame:
         e["humidity"].alias("humidity"),
         null_double.alias("co2_ppm"),
         null_double.alias("noise_db"),
-        null_double.alias("latitude"),
-        null_double.alias("longitude"),
     )
 
 
 def batch_readings(messages: DataFrame) -> DataFrame:
-    """Batch elements under Bronze names (``temperature`` as ``temperature_c``)."""
+    """Batch elements under Bronze names (``temperature`` as ``temperature_c``), position NULL."""
+    null_double = F.lit(None).cast("double")
     return explode_batch_payloads(messages).select(
         "msg_id", "arrival_ts", "pos", "sensor_id", "timestamp",
         F.col("temperature").alias("temperature_c"), "humidity",
-        "co2_ppm", "noise_db", "latitude", "longitude",
+        "co2_ppm", "noise_db", null_double.alias("latitude"), null_double.alias("longitude"),
     )
 
 
@@ -161,3 +160,77 @@ def unified_bronze(messages: DataFrame) -> DataFrame:
 NORMALIZE_DEVICE_PAYLOADS_SQL = """SELECT msg_id, topic, arrival_ts, sensor_id, "timestamp", co2_ppm,
   noise_dba AS noise_db, temperature AS temperature_c, location.lat AS latitude, location.lon AS longitude,
   humidity, battery, fw FROM device_payloads"""
+
+
+def _duck_value(doc: str, path: str, kind: str) -> str:
+    """DuckDB read of one JSON field with the landing rules of this module."""
+    t = f"json_type({doc}, '{path}')"
+    s = f"json_extract_string({doc}, '{path}')"
+    if kind == "string":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN {s} WHEN {t} <> 'NULL' THEN CAST(json_extract({doc}, '{path}') AS VARCHAR) END"
+    if kind == "double":
+        return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST({s} AS DOUBLE) "
+                f"WHEN {t} = 'VARCHAR' AND {s} = 'NaN' THEN CAST('NaN' AS DOUBLE) END")
+    return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({s} AS INTEGER) END"
+
+
+def _duck_object(doc: str, fields: list[tuple[str, str, str]]) -> str:
+    return ",\n  ".join(f"{_duck_value(doc, path, kind)} AS {name}" for name, path, kind in fields)
+
+
+_VALID = "(SELECT *, CASE WHEN json_valid(payload) THEN payload END AS doc FROM sensor_messages)"
+_TS = '"timestamp"'
+_FLAT_FIELDS = [(_TS, "$.timestamp", "string"), ("co2_ppm", "$.co2_ppm", "double"),
+                ("noise_db", "$.noise_db", "double"), ("temperature_c", "$.temperature_c", "double"),
+                ("latitude", "$.latitude", "double"), ("longitude", "$.longitude", "double")]
+_DEVICE_FIELDS = [("sensor_id", "$.sensor_id", "string"), (_TS, "$.timestamp", "string"),
+                  ("co2_ppm", "$.co2_ppm", "double"), ("noise_db", "$.noise_dba", "double"),
+                  ("temperature_c", "$.temperature", "double"), ("latitude", "$.location.lat", "double"),
+                  ("longitude", "$.location.lon", "double"), ("humidity", "$.humidity", "double"),
+                  ("battery", "$.battery", "int"), ("fw", "$.fw", "string")]
+_ELEMENT_FIELDS = [("sensor_id", "$.sensor_id", "string"), (_TS, "$.timestamp", "string"),
+                   ("temperature", "$.temperature", "double"), ("humidity", "$.humidity", "double")]
+_FLAT_DOC = "CASE WHEN json_type(doc) = 'OBJECT' THEN doc END"
+
+def _flat_sql(where: str = "TRUE") -> str:
+    return f"""SELECT msg_id, topic, arrival_ts,
+  {_duck_object(_FLAT_DOC, _FLAT_FIELDS)}
+FROM {_VALID} WHERE {where}"""
+
+
+def _elements_sql(keep: str) -> str:
+    return f"""SELECT {keep}, CAST(pos AS INTEGER) AS pos,
+  {_duck_object("e", _ELEMENT_FIELDS)},
+  CAST(NULL AS DOUBLE) AS co2_ppm, CAST(NULL AS DOUBLE) AS noise_db
+FROM (SELECT {keep}, unnest(elems) AS e, unnest(range(len(elems))) AS pos FROM (
+  SELECT {keep}, CASE WHEN json_type(doc) = 'ARRAY' THEN CAST(doc AS JSON[])
+                      WHEN json_type(doc) = 'OBJECT' THEN [doc::JSON] END AS elems
+  FROM {_VALID} WHERE topic = 'readings.batch.v1'))"""
+
+
+# Flat-shape landing of every message, in DuckDB.
+BRONZE_INGEST_SQL = _flat_sql()
+
+# Device-topic object messages under Bronze names, in DuckDB.
+DEVICE_READINGS_SQL = f"""SELECT msg_id, arrival_ts,
+  {_duck_object("doc", _DEVICE_FIELDS)}
+FROM {_VALID} WHERE topic NOT IN ('readings.flat.v1', 'readings.batch.v1') AND json_type(doc) = 'OBJECT'"""
+
+# Batch-array elements, one row per element with its position, in DuckDB.
+EXPLODE_BATCH_PAYLOADS_SQL = _elements_sql("msg_id")
+
+# Batch elements under Bronze names, as the batch ingest stream lands them, in DuckDB.
+BATCH_READINGS_SQL = f"""SELECT msg_id, arrival_ts, pos, sensor_id, "timestamp", temperature AS temperature_c,
+  humidity, co2_ppm, noise_db, CAST(NULL AS DOUBLE) AS latitude, CAST(NULL AS DOUBLE) AS longitude
+FROM ({_elements_sql("msg_id, arrival_ts")})"""
+
+# All three shapes in one Bronze-shaped table, in DuckDB.
+UNIFIED_BRONZE_SQL = f"""SELECT 'flat' AS shape, msg_id, CAST(NULL AS INTEGER) AS pos, CAST(NULL AS VARCHAR) AS sensor_id,
+  "timestamp", co2_ppm, noise_db, temperature_c, latitude, longitude, CAST(NULL AS DOUBLE) AS humidity, arrival_ts
+FROM ({_flat_sql("topic = 'readings.flat.v1' AND json_type(doc) = 'OBJECT'")})
+UNION ALL
+SELECT 'device', msg_id, CAST(NULL AS INTEGER), sensor_id, "timestamp", co2_ppm, noise_db, temperature_c,
+  latitude, longitude, humidity, arrival_ts FROM ({DEVICE_READINGS_SQL})
+UNION ALL
+SELECT 'batch', msg_id, pos, sensor_id, "timestamp", co2_ppm, noise_db, temperature_c, latitude, longitude,
+  humidity, arrival_ts FROM ({BATCH_READINGS_SQL})"""

@@ -222,3 +222,46 @@ def quarantine_daily_counts(messages: DataFrame) -> DataFrame:
         .groupBy(utc_day("arrival_ts").alias("day"), "reason")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
+
+
+def _duck_reason(doc: str, numeric: tuple[str, ...], required: tuple[str, ...], location: bool) -> str:
+    """DuckDB statement of the reason for a document known to be valid JSON."""
+    from aerolake.operators.ingest import _duck_value
+    from aerolake.operators.refine import event_ts_sql
+
+    def t(p):
+        return f"json_type({doc}, '{p}')"
+
+    def ok(p):
+        return (f"({t(p)} IS NULL OR {t(p)} IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+                f"OR ({t(p)} = 'VARCHAR' AND json_extract_string({doc}, '{p}') = 'NaN'))")
+
+    bad = [f"NOT {ok(p)}" for p in numeric]
+    if location:
+        bad.append(f"coalesce({t('$.location')} NOT IN ('NULL', 'OBJECT'), false)")
+    missing = [f"coalesce({t(p)}, 'NULL') = 'NULL'" for p in required]
+    ts = event_ts_sql(_duck_value(doc, "$.timestamp", "string"))
+    return (f"CASE WHEN json_type({doc}) <> 'OBJECT' THEN 'not_an_object' WHEN {' OR '.join(bad)} THEN 'type_mismatch' "
+            f"WHEN ({ts}) IS NULL THEN 'bad_timestamp' WHEN {' OR '.join(missing)} THEN 'missing_field' END")
+
+
+# Every message with its reason, in DuckDB.
+QUARANTINE_PAYLOADS_SQL = f"""WITH m AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS doc FROM sensor_messages),
+el AS (SELECT msg_id, topic, broker_partition, broker_offset, unnest(elems) AS e, unnest(range(len(elems))) AS pos
+  FROM (SELECT *, CAST(doc AS JSON[]) AS elems FROM m WHERE topic = 'readings.batch.v1' AND json_type(doc) = 'ARRAY')),
+er AS (SELECT msg_id, topic, broker_partition, broker_offset, arg_min(r, pos) FILTER (WHERE r IS NOT NULL) AS r
+  FROM (SELECT *, {_duck_reason("e", BATCH_NUMERIC, BATCH_REQUIRED, False)} AS r FROM el)
+  GROUP BY msg_id, topic, broker_partition, broker_offset)
+SELECT m.msg_id, m.topic, m.payload, m.arrival_ts, CASE WHEN m.doc IS NULL THEN 'invalid_json'
+  WHEN m.topic = 'readings.flat.v1' THEN {_duck_reason("m.doc", FLAT_NUMERIC, FLAT_REQUIRED, False)}
+  WHEN m.topic = 'readings.batch.v1' THEN CASE WHEN json_type(m.doc) <> 'ARRAY' THEN 'not_an_object' ELSE er.r END
+  ELSE {_duck_reason("m.doc", DEVICE_NUMERIC, DEVICE_REQUIRED, True)} END AS reason
+FROM m LEFT JOIN er USING (msg_id, topic, broker_partition, broker_offset)"""
+_JUDGED_SQL = QUARANTINE_PAYLOADS_SQL
+QUARANTINE_PAYLOADS_SQL = f"SELECT msg_id, topic, payload, reason FROM ({_JUDGED_SQL})"
+
+QUARANTINE_DAILY_COUNTS_SQL = f"""SELECT CAST(timezone('UTC', arrival_ts) AS DATE) AS day, reason, count(*) AS messages
+FROM ({_JUDGED_SQL}) WHERE reason IS NOT NULL GROUP BY ALL"""
+
+REJECTED_MESSAGES_SQL = f"""SELECT msg_id, topic, arrival_ts, payload, reason
+FROM ({_JUDGED_SQL}) WHERE reason IS NOT NULL"""

@@ -87,7 +87,7 @@ def rejected_readings(bronze: DataFrame, rules: RefineRules = DEFAULT_RULES) ->
     )
 
 
-def _event_ts_sql(column: str = '"timestamp"') -> str:
+def event_ts_sql(column: str = '"timestamp"') -> str:
     """DuckDB statement of the event-time rule, from the same pattern."""
     pat = EVENT_TIME_PATTERN.replace("'", "''")
     part = [f"regexp_extract({column}, '{pat}', {i})" for i in range(1, 5)]
@@ -97,7 +97,7 @@ def _event_ts_sql(column: str = '"timestamp"') -> str:
 
 
 # DuckDB statement of the event-time rule over a column named "timestamp".
-EVENT_TS_SQL = _event_ts_sql()
+EVENT_TS_SQL = event_ts_sql()
 
 # Bronze rows with the parsed event time, in DuckDB.
 BRONZE_WITH_EVENT_TS_SQL = f"SELECT *, {EVENT_TS_SQL} AS event_ts FROM bronze_readings"

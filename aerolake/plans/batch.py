@@ -345,3 +345,7 @@ HIGH_IMPACT_EPISODES_SQL = over_layers(health.high_impact_episodes_sql("dedup_si
 SENSOR_HEALTH_REPORT_SQL = over_layers(health.SENSOR_HEALTH_REPORT_SQL)
 DATA_QUALITY_DAILY_SQL = over_layers(health.data_quality_daily_sql())
 SILVER_SQL = over_layers("SELECT * FROM silver")
+EXPLODE_BATCH_PAYLOADS_SQL = ingest.EXPLODE_BATCH_PAYLOADS_SQL
+UNIFIED_BRONZE_SQL = ingest.UNIFIED_BRONZE_SQL
+QUARANTINE_PAYLOADS_SQL = quarantine.QUARANTINE_PAYLOADS_SQL
+QUARANTINE_DAILY_COUNTS_SQL = quarantine.QUARANTINE_DAILY_COUNTS_SQL

@@ -22,6 +22,7 @@ from aerolake.sources.replay import land_as_files
 from aerolake.sources.tables import (Lake, ensure_folder, ensure_table, fresh_lake, load_table, read_table,
                                      stream_source_table, stream_table)
 from aerolake.streaming import jobs
+from aerolake.operators import ingest, quarantine, refine, summaries
 from aerolake.streaming.sinks import drain
 from aerolake.plans.batch import over_layers
 
@@ -256,3 +257,13 @@ LATEST_SENSOR_STATE_SQL = over_layers("""SELECT sensor_id,
   arg_max(longitude, (event_ts, msg_id)) AS longitude, arg_max(zone, (event_ts, msg_id)) AS zone,
   arg_max(pollution_category, (event_ts, msg_id)) AS pollution_category, count(*) AS readings
 FROM silver WHERE sensor_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY sensor_id""")
+
+
+# Reference statements of the streaming runs once drained, in DuckDB.
+INGEST_BRONZE_STREAM_SQL = ingest.BRONZE_INGEST_SQL
+INGEST_DEVICE_STREAM_SQL = ingest.DEVICE_READINGS_SQL
+INGEST_BATCH_STREAM_SQL = ingest.BATCH_READINGS_SQL
+CHAINED_LAYER_STREAMS_SQL = over_layers(summaries.ZONE_HOURLY_SUMMARY_SQL.replace(
+    "FROM silver", "FROM (" + refine.silver_sql(
+        "(SELECT *, " + refine.EVENT_TS_SQL + " AS event_ts FROM (" + ingest.BRONZE_INGEST_SQL + "))") + ")"))
+QUARANTINE_STREAM_SQL = quarantine.REJECTED_MESSAGES_SQL

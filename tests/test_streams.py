@@ -150,3 +150,11 @@ def test_latest_sensor_state_matches_reference_sql(spark, data_dir):
     from compare import assert_same_rows, duckdb_result
     path = f"{data_dir}/odd"
     assert_same_rows(streams.latest_sensor_state(spark, path), duckdb_result(path, streams.LATEST_SENSOR_STATE_SQL))
+
+
+@pytest.mark.parametrize("name", ["ingest_bronze_stream", "ingest_device_stream", "ingest_batch_stream",
+                                  "chained_layer_streams", "quarantine_stream"])
+def test_stream_matches_reference_sql(spark, data_dir, name):
+    from compare import assert_same_rows, duckdb_result
+    path = f"{data_dir}/odd"
+    assert_same_rows(getattr(streams, name)(spark, path), duckdb_result(path, getattr(streams, name.upper() + "_SQL")))
