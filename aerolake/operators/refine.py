@@ -79,9 +79,13 @@ def rejection_reason(rules: RefineRules = DEFAULT_RULES) -> Column:
 
 
 def rejected_readings(bronze: DataFrame, rules: RefineRules = DEFAULT_RULES) -> DataFrame:
-    """Bronze rows that refinement drops, each with the first rule it fails."""
+    """Bronze rows that refinement drops, each with the first rule it fails.
+
+    Flat-shape Bronze carries no sensor; its rejects have a NULL ``sensor_id``.
+    """
+    sensor = F.col("sensor_id") if "sensor_id" in bronze.columns else F.lit(None).cast("string")
     return (
-        bronze.select("msg_id", "sensor_id", "timestamp", "co2_ppm", "noise_db",
+        bronze.select("msg_id", sensor.alias("sensor_id"), "timestamp", "co2_ppm", "noise_db",
                       rejection_reason(rules).alias("reason"))
         .filter(F.col("reason").isNotNull())
     )

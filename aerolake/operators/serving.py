@@ -76,8 +76,13 @@ def summary_table(gold: DataFrame, zones: Sequence[str] | None = None) -> DataFr
 
 
 def co2_listing(silver: DataFrame) -> DataFrame:
-    """Zone, hour and CO2 of every Silver reading, sorted by zone then hour."""
-    return silver.select("msg_id", "zone", "hour", "co2_ppm").orderBy(*GOLD_KEYS)
+    """Zone, hour and CO2 of every Silver reading, sorted by zone then hour.
+
+    The order among readings of one zone and hour is free, so ``msg_id`` is
+    added as a last sort key: the range partitioner can then split a hot
+    (zone, hour) group over many tasks instead of sorting it in one.
+    """
+    return silver.select("msg_id", "zone", "hour", "co2_ppm").orderBy(*GOLD_KEYS, "msg_id")
 
 
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:

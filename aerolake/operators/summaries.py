@@ -54,6 +54,20 @@ def windowed_zone_summary(silver: DataFrame, size: str = "1 hour") -> DataFrame:
     )
 
 
+def zone_exceedance_hours(silver: DataFrame, co2_limit: float = 800.0, noise_limit: float = 70.0) -> DataFrame:
+    """Dated UTC hours in which a zone's mean CO2 or mean noise reached a limit.
+
+    Built on the dated zone windows, so one hour of high readings on average
+    raises an alert where a single loud or stuffy reading would not.  The
+    default limits are the bounds above which a reading is high impact.
+    """
+    windows = windowed_zone_summary(silver)
+    return (windows.filter((F.col("avg_co2") >= co2_limit) | (F.col("avg_noise") >= noise_limit))
+            .select("zone", "window_start", "window_end", "avg_co2", "avg_noise", "record_count",
+                    (F.col("avg_co2") >= co2_limit).alias("co2_exceeded"),
+                    (F.col("avg_noise") >= noise_limit).alias("noise_exceeded")))
+
+
 def zone_daily_summary(silver: DataFrame) -> DataFrame:
     """The Gold measures per zone and UTC calendar day of event time."""
     return (silver.filter(F.col("event_ts").isNotNull())
@@ -138,3 +152,5 @@ SENSOR_HOURLY_ROLLUP_SQL = """SELECT sensor_id,
   avg(co2_ppm) AS avg_co2, min(co2_ppm) AS min_co2, max(co2_ppm) AS max_co2,
   avg(noise_db) AS avg_noise, max(noise_db) AS max_noise, avg(temperature_c) AS avg_temperature
   FROM silver WHERE sensor_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY ALL"""
+ZONE_EXCEEDANCE_HOURS_SQL = f"""SELECT *, avg_co2 >= 800 AS co2_exceeded, avg_noise >= 70 AS noise_exceeded
+  FROM ({WINDOWED_ZONE_SUMMARY_SQL}) WHERE avg_co2 >= 800 OR avg_noise >= 70"""

@@ -58,6 +58,11 @@ def windowed_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.windowed_zone_summary(silver(spark, folder))
 
 
+def zone_exceedance_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated hours in which a zone's mean CO2 or noise reached the high-impact bounds."""
+    return summaries.zone_exceedance_hours(silver(spark, folder))
+
+
 def zone_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.zone_daily_summary(silver(spark, folder))
 
@@ -349,3 +354,4 @@ EXPLODE_BATCH_PAYLOADS_SQL = ingest.EXPLODE_BATCH_PAYLOADS_SQL
 UNIFIED_BRONZE_SQL = ingest.UNIFIED_BRONZE_SQL
 QUARANTINE_PAYLOADS_SQL = quarantine.QUARANTINE_PAYLOADS_SQL
 QUARANTINE_DAILY_COUNTS_SQL = quarantine.QUARANTINE_DAILY_COUNTS_SQL
+ZONE_EXCEEDANCE_HOURS_SQL = over_layers(summaries.ZONE_EXCEEDANCE_HOURS_SQL)

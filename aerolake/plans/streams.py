@@ -24,6 +24,7 @@ from aerolake.sources.tables import (Lake, ensure_folder, ensure_table, fresh_la
 from aerolake.streaming import jobs
 from aerolake.operators import ingest, quarantine, refine, summaries
 from aerolake.streaming.sinks import drain
+from aerolake.plans.pipeline import start_pipeline
 from aerolake.plans.batch import over_layers
 
 CONTINUOUS = {"processingTime": "1 second"}
@@ -77,14 +78,12 @@ def gold_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
 def chained_layer_streams(spark: SparkSession, folder: str) -> DataFrame:
     """Messages to Bronze to Silver to Gold as three concurrent queries chained by tables."""
     lake = fresh_lake(spark, "chained")
-    for layer in ("bronze", "silver"):
-        ensure_folder(spark, lake.table(layer))
-    silver_schema = schemas.silver_schema_for(schemas.BRONZE_INGEST)
-    q1 = jobs.ingest_bronze(_messages(spark, folder), lake)
-    q2 = jobs.refine_silver(stream_table(spark, lake, "bronze", schemas.BRONZE_INGEST), lake, trigger=CONTINUOUS)
-    q3 = jobs.summarize_gold(stream_table(spark, lake, "silver", silver_schema), lake, trigger=CONTINUOUS)
-    _finish(q1)
-    drain(q2, q3)
+    # The source is finite: ingest runs to its end while the downstream jobs
+    # keep polling, then each layer drains in turn.
+    ingest_q, *downstream = start_pipeline(spark, lake, _messages(spark, folder), trigger=CONTINUOUS,
+                                           with_quarantine=False, ingest_trigger={"availableNow": True})
+    _finish(ingest_q)
+    drain(*downstream)
     ensure_table(spark, lake, "gold", schemas.GOLD, snapshots=True)
     return read_table(spark, lake, "gold", schemas.GOLD)
 

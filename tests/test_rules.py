@@ -133,3 +133,26 @@ def test_dashboard_panels_agree_with_their_queries(spark, data_dir):
     assert got["map"]["count"] == 3 * batch.map_grid(spark, folder).count()
     total = panels.filter("panel = 'kpis' AND metric = 'total_records'").first().value
     assert total == batch.silver(spark, folder).count()
+
+
+def test_layer_invariants(spark, data_dir):
+    from aerolake.plans import batch
+    folder = f"{data_dir}/odd"
+    silver_rows = batch.silver(spark, folder).count()
+    gold = batch.gold(spark, folder)
+    assert gold.agg(F.sum("record_count")).first()[0] == silver_rows
+    counts = {(r.zone, r.hour): r["count"] for r in batch.zone_hour_counts(spark, folder).collect()}
+    assert counts == {(r.zone, r.hour): r.record_count for r in gold.collect()}
+    by_zone = {r.zone: r["count"] for r in batch.zone_counts(spark, folder).collect()}
+    assert by_zone == {r.zone: r.records for r in batch.records_by_zone(spark, folder).collect()}
+    assert silver_rows + batch.rejected_readings(spark, folder).count() == batch.bronze(spark, folder).count()
+
+
+def test_flagship_shuffles_once_on_a_split_table(spark, data_dir, tmp_path):
+    from aerolake.plans import batch
+    src = spark.read.parquet(f"{data_dir}/sf0.01/bronze_readings.parquet")
+    src.repartition(16).write.parquet(str(tmp_path / "bronze_readings.parquet"))
+    df = batch.zone_hourly_summary(spark, str(tmp_path))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "RoundRobinPartitioning" not in plan
+    assert "PushedFilters: [IsNotNull(co2_ppm)" in plan
