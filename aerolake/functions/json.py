@@ -1,10 +1,8 @@
 """JSON helpers on top of Spark's native parsers.
 
-Two native parsers are used for two jobs.  ``from_json`` with a declared
-schema is the fast path for landing rows; it yields NULL for an absent, null
-or mistyped field without disturbing its neighbours.  ``try_parse_json``
-gives a VARIANT whose value types can be inspected, which is what judging a
-message (quarantine) needs.
+``from_json`` with a declared schema is the path for landing rows: it yields
+NULL for an absent, null or mistyped field without disturbing its neighbours.
+``try_parse_json`` only answers whether text is valid JSON at all.
 """
 
 from __future__ import annotations
@@ -27,48 +25,6 @@ def parse_variant(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-# White space JSON allows around a value.
-JSON_WHITESPACE = " \t\r\n"
-
-
-def _kind_of_first_char(first: Column) -> Column:
-    return (F.when(first == '"', "string").when(first == "{", "object").when(first == "[", "array")
-            .when(first == "n", "null").when(first.isin("t", "f"), "boolean").otherwise("number"))
-
-
-def json_kind(value: Column) -> Column:
-    """Kind of a VARIANT value: number, string, boolean, null, object or array.
-
-    Read from the first character of the value's JSON text, which names the
-    kind exactly and costs far less than building the value's schema.  A SQL
-    NULL (an absent field) gives NULL.
-    """
-    return F.when(value.isNotNull(), _kind_of_first_char(F.substring(F.to_json(value), 1, 1)))
-
-
-def text_kind(text: Column, parsed: Column) -> Column:
-    """Kind of a JSON document from its text, given its VARIANT parse (NULL when invalid)."""
-    first = F.substring(F.btrim(text, F.lit(JSON_WHITESPACE)), 1, 1)
-    return F.when(parsed.isNotNull(), _kind_of_first_char(first))
-
-
 def is_json_object(text: Column) -> Column:
     """True when the text is one valid JSON object (keys are listed only for an object)."""
     return F.json_object_keys(text).isNotNull()
-
-
-def field(value: Column, path: str) -> Column:
-    """Sub-value of a VARIANT at a JSON path, as VARIANT (NULL when absent)."""
-    return F.try_variant_get(value, path, "variant")
-
-
-def is_numeric_or_nan(value: Column) -> Column:
-    """True when a VARIANT value is a number or the string "NaN"."""
-    kind = json_kind(value)
-    return (kind == "number") | (
-        (kind == "string") & (F.try_variant_get(value, "$", "string") == "NaN")
-    )
-
-
-def is_absent_or_null(value: Column) -> Column:
-    return value.isNull() | (json_kind(value) == "null")

@@ -79,8 +79,3 @@ def utc_hour_start(ts: Column | str) -> Column:
     """Timestamp truncated to the whole UTC hour."""
     us = epoch_micros(ts)
     return F.timestamp_micros(us - F.pmod(us, F.lit(MICROS_PER_HOUR)))
-
-
-def seconds_between(later: Column | str, earlier: Column | str) -> Column:
-    """``later - earlier`` in seconds as DOUBLE, exact to the microsecond."""
-    return (epoch_micros(later) - epoch_micros(earlier)) / F.lit(float(MICROS_PER_SECOND))

@@ -170,10 +170,6 @@ def ensure_table(spark: SparkSession, lake: Lake, name: str, schema: T.StructTyp
         spark.createDataFrame([], schema).write.parquet(path)
 
 
-def table_exists(spark: SparkSession, lake: Lake, name: str) -> bool:
-    return _exists(spark, lake.table(name))
-
-
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` if missing, so a stream can watch it before anything lands."""
     fs, p = _fs(spark, path)

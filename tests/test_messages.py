@@ -119,3 +119,13 @@ def test_inline_and_folded_batch_reasons_agree(spark, data_dir):
     folded = quarantine.judge_messages(msgs).select("msg_id", "reason")
     inline = msgs.select("msg_id", quarantine._inline_batch_reason(F.col("payload")).alias("reason"))
     assert sorted(map(tuple, folded.collect()), key=str) == sorted(map(tuple, inline.collect()), key=str)
+
+
+def test_kafka_options_and_message_frame(spark, tmp_path):
+    from aerolake.sources.replay import kafka_options, message_source
+    opts = kafka_options("broker:9092", "readings.flat.v1", group="ingest")
+    assert opts["subscribe"] == "readings.flat.v1" and opts["startingOffsets"] == "earliest"
+    assert opts["kafka.fetch.max.bytes"] == str(50 * 1024 * 1024) and opts["kafka.group.id"] == "ingest"
+    (tmp_path / "landing").mkdir()
+    stream = message_source(spark, schemas.MESSAGES, path=str(tmp_path / "landing"), max_messages_per_trigger=10)
+    assert stream.isStreaming and stream.schema == schemas.MESSAGES
