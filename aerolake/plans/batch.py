@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import devices as devices_ops
 from aerolake.operators import health, ingest, landing, quarantine, refine, serving, summaries
-from aerolake.sources.tables import load_table, shared_scratch_root
+from aerolake.sources.tables import load_table, materialize
 
 # Zones the dashboard's zone filter is set to in the filtered views.
 DEFAULT_ZONE_CHOICE = ("residential", "construction")
@@ -207,15 +207,13 @@ def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def health_input(spark: SparkSession, folder: str) -> DataFrame:
-    """De-duplicated Bronze, computed once and checkpointed for multi-branch health plans.
+    """De-duplicated Bronze, written once for multi-branch health plans.
 
     The health reports read the de-duplicated readings in many branches (skew,
-    ordering, runs, gaps); a reliable checkpoint in the shared checkpoint
-    folder computes them once and cuts the lineage, instead of repeating the
-    de-duplication shuffle in every branch.
+    ordering, runs, gaps); writing them once to the shared scratch folder cuts
+    the lineage, instead of repeating the de-duplication shuffle per branch.
     """
-    shared_scratch_root(spark)
-    return deduplicated(spark, folder).checkpoint()
+    return materialize(deduplicated(spark, folder), "dedup")
 
 
 def deduplicate_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from aerolake.sources.replay import land_as_files
 from aerolake.sources.tables import (Lake, ensure_folder, ensure_table, fresh_lake, load_table, read_table,
                                      stream_source_table, stream_table)
 from aerolake.streaming import jobs
-from aerolake.operators import ingest, quarantine, refine, summaries
+from aerolake.operators import ingest, landing, quarantine, refine, summaries
 from aerolake.streaming.sinks import drain
 from aerolake.plans.pipeline import start_pipeline
 from aerolake.plans.batch import over_layers
@@ -266,3 +266,11 @@ CHAINED_LAYER_STREAMS_SQL = over_layers(summaries.ZONE_HOURLY_SUMMARY_SQL.replac
     "FROM silver", "FROM (" + refine.silver_sql(
         "(SELECT *, " + refine.EVENT_TS_SQL + " AS event_ts FROM (" + ingest.BRONZE_INGEST_SQL + "))") + ")"))
 QUARANTINE_STREAM_SQL = quarantine.REJECTED_MESSAGES_SQL
+LAYER_RECONCILIATION_SQL = over_layers(f"""SELECT b.n AS bronze_rows, s.n AS silver_rows, r.n AS rejected_rows,
+  g.n AS gold_records, (s.n + r.n = b.n AND g.n = s.n) AS consistent
+FROM (SELECT count(*) AS n FROM bronze_readings) b, (SELECT count(*) AS n FROM silver) s,
+  (SELECT count(*) AS n FROM ({refine.REJECTED_READINGS_SQL})) r,
+  (SELECT CAST(coalesce(sum(record_count), 0) AS BIGINT) AS n FROM gold) g""")
+ROUTE_DOMAIN_STREAMS_SQL = f"""SELECT msg_id, site, domain, sensor_id, arrival_ts, payload
+FROM ({landing.ROUTE_TOPICS_SQL.replace("SELECT msg_id, topic,", "SELECT msg_id, arrival_ts, payload,")})
+WHERE domain IS NOT NULL"""

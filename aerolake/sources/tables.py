@@ -175,3 +175,18 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         fs.mkdirs(p)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared scratch folder and read it back.
+
+    Cuts the lineage of an intermediate result that several branches of a
+    plan read: it is computed in one job, survives the loss of executors, and
+    the read-back is a plain scan with column pruning and filter pushdown.
+    The folder is new for each call and is left in place for the returned
+    frame to read.
+    """
+    spark = df.sparkSession
+    path = fresh_lake(spark, purpose).table(purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
