@@ -68,10 +68,13 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     tables have many splits and are read as they are.
     """
     df = spark.read.parquet(f"{folder}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) read the table as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def stream_source_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,

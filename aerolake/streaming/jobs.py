@@ -154,9 +154,13 @@ def _dedup_group(horizon_us: int):
                     last = int(arrivals[i])
                     i = int(np.searchsorted(arrivals, last + horizon_us, side="right"))
                 remembered[(sid, int(ev))] = last
-        items = list(remembered.items())
-        state.update(([k[0] for k, _ in items], [k[1] for k, _ in items], [v for _, v in items]))
-        state.setTimeoutTimestamp(max(v for _, v in items) // 1000 + horizon_us // 1000)
+        items = [(k, v) for k, v in remembered.items() if v + horizon_us >= watermark_us]
+        if items:
+            state.update(([k[0] for k, _ in items], [k[1] for k, _ in items], [v for _, v in items]))
+            expiry_ms = max(v for _, v in items) // 1000 + horizon_us // 1000
+            state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
+        elif state.exists:
+            state.remove()
         yield rows.loc[keep].drop(columns=["_a", "_e", "_group"])
 
     return step

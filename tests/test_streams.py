@@ -159,3 +159,28 @@ def test_stream_matches_reference_sql(spark, data_dir, name):
     from compare import assert_same_rows, duckdb_result
     path = f"{data_dir}/odd"
     assert_same_rows(getattr(streams, name)(spark, path), duckdb_result(path, getattr(streams, name.upper() + "_SQL")))
+
+
+def test_gold_over_many_micro_batches_with_restart(spark, data_dir):
+    from aerolake.sources.replay import land_as_files
+    from aerolake.sources.tables import stream_table
+    folder = f"{data_dir}/sf0.001"
+    lake = fresh_lake(spark, "multi-batch")
+    bronze = batch.bronze(spark, folder)
+    land_as_files(bronze, lake.table("bronze"), rows_per_file=-(-bronze.count() // 4))
+    src = spark.readStream.schema(schemas.BRONZE).option("maxFilesPerTrigger", 1).parquet(lake.table("bronze"))
+    q = jobs.refine_silver(src, lake)
+    q.awaitTermination()
+    assert sum(1 for p in q.recentProgress if p["numInputRows"] > 0) == 4
+
+    def silver_stream():
+        return stream_table(spark, lake, "silver", schemas.SILVER, max_files_per_trigger=1)
+
+    first = jobs.summarize_gold(silver_stream(), lake, trigger={"processingTime": "1 hour"})
+    streams._wait_first_commit(first)
+    first.stop()
+    partial = read_table(spark, lake, "gold", schemas.GOLD)
+    assert partial.agg(F.sum("record_count")).first()[0] < batch.silver(spark, folder).count()
+    again = jobs.summarize_gold(silver_stream(), lake)
+    again.awaitTermination()
+    same(read_table(spark, lake, "gold", schemas.GOLD), batch.gold(spark, folder))
