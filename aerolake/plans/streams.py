@@ -19,13 +19,13 @@ from aerolake import schemas
 from aerolake.config import DEFAULT_STREAM
 from aerolake.functions.topics import topic_part
 from aerolake.sources.replay import land_as_files
-from aerolake.sources.tables import (Lake, ensure_folder, ensure_table, fresh_lake, load_table, read_table,
+from aerolake.sources.tables import (Lake, ensure_table, fresh_lake, load_table, read_table,
                                      stream_source_table, stream_table)
-from aerolake.streaming import jobs
 from aerolake.operators import ingest, landing, quarantine, refine, summaries
-from aerolake.streaming.sinks import drain
-from aerolake.plans.pipeline import start_pipeline
 from aerolake.plans.batch import over_layers
+from aerolake.plans.pipeline import start_pipeline
+from aerolake.streaming import jobs
+from aerolake.streaming.sinks import drain
 
 CONTINUOUS = {"processingTime": "1 second"}
 

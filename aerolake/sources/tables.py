@@ -120,22 +120,35 @@ def read_table(spark: SparkSession, lake: Lake, name: str, schema: T.StructType
     return spark.createDataFrame([], schema)
 
 
-def write_snapshot(df: DataFrame, lake: Lake, name: str, version: int) -> None:
+def snapshot_path(lake: Lake, name: str, version: int) -> str:
+    return f"{lake.table(name)}/{SNAPSHOT_PREFIX}{version:020d}"
+
+
+def remove_own_snapshot(spark: SparkSession, path: str) -> None:
+    """Delete a snapshot folder that the calling query run wrote itself."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def write_snapshot(df: DataFrame, lake: Lake, name: str, version: int) -> bool:
     """Write ``df`` as snapshot ``version`` of a replaced-whole layer.
 
     Version 0 is the empty bootstrap of a layer; micro-batch ``b`` writes
     version ``b + 1``.  A snapshot that is already complete is left as it is,
-    so replaying a micro-batch after a failure is harmless.
+    so replaying a micro-batch after a failure is harmless.  Returns whether
+    this call wrote the snapshot.
     """
     path = lake.table(name)
     if lake.fmt == "delta":
         df.write.format("delta").mode("overwrite").save(path)
-        return
+        return True
     spark = df.sparkSession
-    target = f"{path}/{SNAPSHOT_PREFIX}{version:020d}"
+    target = snapshot_path(lake, name, version)
     if _exists(spark, f"{target}/_SUCCESS"):
-        return
+        return False
     df.write.mode("overwrite").parquet(target)
+    return True
 
 
 def _fs(spark: SparkSession, path: str):
@@ -193,3 +206,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_lake(spark, purpose).table(purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def local_snapshot_count(spark: SparkSession, lake: Lake, name: str) -> int:
+    """Number of complete snapshots a replaced-whole layer holds."""
+    return len(_complete_snapshots(spark, lake.table(name)))

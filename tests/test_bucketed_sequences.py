@@ -7,7 +7,7 @@ so runs, gaps and running maxima must be stitched across bucket boundaries.
 import pytest
 
 from aerolake.config import HealthRules
-from aerolake.operators import health, landing, refine
+from aerolake.operators import health, landing
 from aerolake.plans import batch
 from compare import assert_same_rows, duckdb_result
 

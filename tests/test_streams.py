@@ -184,3 +184,18 @@ def test_gold_over_many_micro_batches_with_restart(spark, data_dir):
     again = jobs.summarize_gold(silver_stream(), lake)
     again.awaitTermination()
     same(read_table(spark, lake, "gold", schemas.GOLD), batch.gold(spark, folder))
+
+
+def test_snapshot_layers_keep_only_recent_snapshots(spark, data_dir):
+    from aerolake.sources.replay import land_as_files
+    from aerolake.sources.tables import local_snapshot_count
+    folder = f"{data_dir}/sf0.001"
+    lake = fresh_lake(spark, "retention")
+    bronze = batch.bronze(spark, folder)
+    land_as_files(bronze, lake.table("bronze"), rows_per_file=-(-bronze.count() // 6))
+    src = spark.readStream.schema(schemas.BRONZE).option("maxFilesPerTrigger", 1).parquet(lake.table("bronze"))
+    q = jobs.latest_sensor_state(src, lake)
+    q.awaitTermination()
+    assert sum(1 for p in q.recentProgress if p["numInputRows"] > 0) == 6
+    assert local_snapshot_count(spark, lake, "sensor_state") <= 3
+    same(read_table(spark, lake, "sensor_state", schemas.SENSOR_STATE), streams.latest_sensor_state(spark, folder))
