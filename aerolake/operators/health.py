@@ -257,13 +257,14 @@ def sensor_health_report(dedup: DataFrame, rules: HealthRules = DEFAULT_HEALTH)
 
 
 def data_quality_daily(bronze: DataFrame, refine_rules: RefineRules = DEFAULT_RULES,
-                       rules: HealthRules = DEFAULT_HEALTH) -> DataFrame:
+                       rules: HealthRules = DEFAULT_HEALTH, dedup: DataFrame | None = None) -> DataFrame:
     """Per UTC arrival day: readings, rejects, unparseable times, resends and late arrivals.
 
     Resends per day are the day's rows minus the day's rows kept by
     de-duplication, so no row-level join against the de-duplicated table is
     needed; late rows are counted from the late-arrival flags by their own
-    arrival day.  All parts are one row per day.
+    arrival day.  All parts are one row per day.  ``dedup`` may pass the
+    de-duplicated readings when they are already at hand.
     """
     flagged = refine.with_event_time(bronze).select(
         utc_day("arrival_ts").alias("day"),
@@ -271,7 +272,7 @@ def data_quality_daily(bronze: DataFrame, refine_rules: RefineRules = DEFAULT_RU
         F.col("event_ts").isNull().cast("long").alias("_unparsed"))
     base = flagged.groupBy("day").agg(F.count(F.lit(1)).alias("readings"), F.sum("_rej").alias("rejected"),
                                       F.sum("_unparsed").alias("unparsed_time"))
-    dedup = deduplicate_readings(bronze)
+    dedup = deduplicate_readings(bronze) if dedup is None else dedup
     kept = dedup.groupBy(utc_day("arrival_ts").alias("day")).agg(F.count(F.lit(1)).alias("_kept"))
     late = (delivery_delays(dedup, rules).filter(F.col("is_late"))
             .groupBy(utc_day("arrival_ts").alias("day")).agg(F.count(F.lit(1)).alias("_late")))

@@ -266,7 +266,7 @@ def sensor_health_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return health.data_quality_daily(bronze(spark, folder))
+    return health.data_quality_daily(bronze(spark, folder), dedup=health_input(spark, folder))
 
 
 # Devices -------------------------------------------------------------------------

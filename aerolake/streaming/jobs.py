@@ -134,11 +134,12 @@ def _dedup_group(horizon_us: int):
         rows = rows.sort_values(["sensor_id", "_e", "_a", "msg_id"], kind="stable").reset_index(drop=True)
         first = ~rows.duplicated(["sensor_id", "_e"], keep="first")
         single = first & ~rows.duplicated(["sensor_id", "_e"], keep=False)
-        seen = pd.Series([(s, e) in remembered for s, e in zip(rows["sensor_id"], rows["_e"])], dtype=bool) \
-            if remembered else pd.Series(False, index=rows.index)
-        keep = (single & ~seen).to_numpy().copy()
-        for k in rows.index[single & ~seen]:
-            remembered[(rows.at[k, "sensor_id"], int(rows.at[k, "_e"]))] = int(rows.at[k, "_a"])
+        sids, evs, arrs = rows["sensor_id"].to_numpy(), rows["_e"].to_numpy(), rows["_a"].to_numpy()
+        seen = (pd.Series([(s, int(e)) in remembered for s, e in zip(sids, evs)], index=rows.index, dtype=bool)
+                if remembered else pd.Series(False, index=rows.index))
+        fresh = (single & ~seen).to_numpy()
+        keep = fresh.copy()
+        remembered.update(zip(zip(sids[fresh].tolist(), evs[fresh].tolist()), arrs[fresh].tolist()))
         # Keys with several rows in this batch, or already remembered: greedy in arrival
         # order, jumping straight to the first row beyond the horizon of the last kept one.
         slow = rows.index[~(single & ~seen)]
