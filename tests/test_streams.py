@@ -199,3 +199,31 @@ def test_snapshot_layers_keep_only_recent_snapshots(spark, data_dir):
     assert sum(1 for p in q.recentProgress if p["numInputRows"] > 0) == 6
     assert local_snapshot_count(spark, lake, "sensor_state") <= 3
     same(read_table(spark, lake, "sensor_state", schemas.SENSOR_STATE), streams.latest_sensor_state(spark, folder))
+
+
+def test_health_alerts_on_built_readings(spark, tmp_path):
+    # Made-up readings of one sensor: a 10 s cadence, a 60 s hole, then six
+    # identical readings, and one reading delivered five minutes late.
+    base = dt.datetime(2026, 3, 2, 6, 0)
+    rows, mid = [], 0
+
+    def add(sec, co2, delay_s=1.0):
+        nonlocal mid
+        mid += 1
+        ev = base + dt.timedelta(seconds=sec)
+        rows.append((mid, "snr-1", ev.strftime("%Y-%m-%dT%H:%M:%SZ"), co2, 50.0, 20.0, 51.7, 5.3, 60.0,
+                     ev + dt.timedelta(seconds=delay_s)))
+
+    for i in range(60):
+        add(10 * i, 500.0 + i)
+    add(660, 400.0)                       # 60 s after the previous reading: a gap
+    for i in range(6):
+        add(670 + 10 * i, 777.0)          # frozen measures: a stuck run of six
+    add(730, 401.0, delay_s=300.0)        # late delivery, on cadence
+    spark.createDataFrame(rows, schemas.BRONZE).coalesce(1).write.parquet(str(tmp_path / "bronze"))
+    lake = fresh_lake(spark, "alerts-test")
+    src = spark.readStream.schema(schemas.BRONZE).parquet(str(tmp_path / "bronze"))
+    q = jobs.sensor_health_alerts(src, lake)
+    q.awaitTermination()
+    alerts = sorted((r.alert, r.msg_id) for r in read_table(spark, lake, "health_alerts", jobs.ALERT_OUT).collect())
+    assert alerts == [("gap", 61), ("late", 68), ("stuck", 66)]
