@@ -68,13 +68,8 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     tables have many splits and are read as they are.
     """
     df = spark.read.parquet(f"{folder}/{name}.parquet")
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) read the table as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    cores = _spread_to(spark, f"{folder}/{name}.parquet")
+    return df.repartition(cores) if cores else df
 
 
 def stream_source_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -90,6 +85,17 @@ def stream_source_table(spark: SparkSession, folder: str, name: str, schema: T.S
     return reader.parquet(folder)
 
 
+def _spread_to(spark: SparkSession, path: str) -> int | None:
+    """Core count to spread a table over when it has fewer splits than cores, else None."""
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = spark.read.parquet(path).rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) read the table as it is.
+        return None
+    return cores if splits < cores else None
+
+
 def stream_table(spark: SparkSession, lake: Lake, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read an append layer as a stream: its existing rows, then every later append."""
