@@ -27,9 +27,13 @@ BUCKET = "_bucket"
 def add_time_buckets(df: DataFrame, key: str, ts: str, bucket_rows: int) -> DataFrame:
     """Add ``_bucket``: a per-key time bucket holding about ``bucket_rows`` rows.
 
-    Per-key statistics are one aggregated row per key; adaptive execution
-    measures that table at run time and broadcasts it when it is small, and
-    otherwise plans a shuffle join whose skewed partitions it splits.
+    A key's span is cut into ``ceil(rows / bucket_rows)`` equal intervals, so a
+    key with many rows gets proportionally more buckets; buckets hold about
+    ``bucket_rows`` rows when a key's readings are spread over time, and more
+    when a burst falls into one interval.  Per-key statistics are one
+    aggregated row per key; adaptive execution measures that table at run
+    time and broadcasts it when it is small, and otherwise plans a shuffle
+    join whose skewed partitions it splits.
     """
     us = F.unix_micros(F.col(ts))
     stats = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"),
