@@ -274,3 +274,19 @@ FROM (SELECT count(*) AS n FROM bronze_readings) b, (SELECT count(*) AS n FROM s
 ROUTE_DOMAIN_STREAMS_SQL = f"""SELECT msg_id, site, domain, sensor_id, arrival_ts, payload
 FROM ({landing.ROUTE_TOPICS_SQL.replace("SELECT msg_id, topic,", "SELECT msg_id, arrival_ts, payload,")})
 WHERE domain IS NOT NULL"""
+
+# Copies judged in arrival order, kept again once more than the 10-minute
+# horizon has passed since the last kept copy: a recursive chain per reading.
+DEDUP_STREAM_SQL = over_layers("""WITH RECURSIVE ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id, event_ts ORDER BY arrival_ts, msg_id) AS rn
+  FROM bronze_with_event_ts WHERE sensor_id IS NOT NULL AND event_ts IS NOT NULL),
+chain(sensor_id, event_ts, rn, msg_id, last_kept, kept) AS (
+  SELECT sensor_id, event_ts, rn, msg_id, arrival_ts, true FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT o.sensor_id, o.event_ts, o.rn, o.msg_id,
+    CASE WHEN o.arrival_ts > c.last_kept + INTERVAL 10 MINUTE THEN o.arrival_ts ELSE c.last_kept END,
+    o.arrival_ts > c.last_kept + INTERVAL 10 MINUTE
+  FROM ordered o JOIN chain c ON o.sensor_id = c.sensor_id AND o.event_ts = c.event_ts AND o.rn = c.rn + 1)
+SELECT b.* FROM bronze_with_event_ts b JOIN chain c USING (msg_id) WHERE c.kept
+UNION ALL
+SELECT * FROM bronze_with_event_ts WHERE sensor_id IS NULL OR event_ts IS NULL""")

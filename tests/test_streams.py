@@ -154,7 +154,7 @@ def test_latest_sensor_state_matches_reference_sql(spark, data_dir):
 
 @pytest.mark.parametrize("name", ["ingest_bronze_stream", "ingest_device_stream", "ingest_batch_stream",
                                   "chained_layer_streams", "quarantine_stream", "layer_reconciliation",
-                                  "route_domain_streams"])
+                                  "route_domain_streams", "dedup_stream"])
 def test_stream_matches_reference_sql(spark, data_dir, name):
     from compare import assert_same_rows, duckdb_result
     path = f"{data_dir}/odd"
