@@ -129,3 +129,9 @@ def test_kafka_options_and_message_frame(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     stream = message_source(spark, schemas.MESSAGES, path=str(tmp_path / "landing"), max_messages_per_trigger=10)
     assert stream.isStreaming and stream.schema == schemas.MESSAGES
+
+
+def test_reasons_on_odd_tables_are_known(spark, data_dir):
+    from aerolake.plans import batch
+    got = {r.reason for r in batch.quarantine_payloads(spark, f"{data_dir}/odd").select("reason").distinct().collect()}
+    assert None in got and (got - {None}) <= set(quarantine.REASONS) and len(got) == 6
