@@ -68,7 +68,7 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     tables have many splits and are read as they are.
     """
     df = spark.read.parquet(f"{folder}/{name}.parquet")
-    cores = _spread_to(spark, f"{folder}/{name}.parquet")
+    cores = _spread_to(spark, df)
     return df.repartition(cores) if cores else df
 
 
@@ -85,11 +85,11 @@ def stream_source_table(spark: SparkSession, folder: str, name: str, schema: T.S
     return reader.parquet(folder)
 
 
-def _spread_to(spark: SparkSession, path: str) -> int | None:
+def _spread_to(spark: SparkSession, df: DataFrame) -> int | None:
     """Core count to spread a table over when it has fewer splits than cores, else None."""
     try:
         cores = spark.sparkContext.defaultParallelism
-        splits = spark.read.parquet(path).rdd.getNumPartitions()
+        splits = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (remote clients) read the table as it is.
         return None
