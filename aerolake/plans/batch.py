@@ -19,14 +19,17 @@ DEFAULT_ZONE_CHOICE = ("residential", "construction")
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The Bronze readings table."""
     return load_table(spark, folder, "bronze_readings")
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed broker messages."""
     return load_table(spark, folder, "sensor_messages")
 
 
 def devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Device-shape messages parsed to columns."""
     return load_table(spark, folder, "device_payloads")
 
 
@@ -36,6 +39,7 @@ def silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold computed from the Bronze table: the zone and hour-of-day summary."""
     return summaries.zone_hourly_summary(silver(spark, folder))
 
 
@@ -47,14 +51,17 @@ def zone_hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver readings per zone and hour of day, sorted: the inspection report."""
     return summaries.zone_hour_counts(silver(spark, folder))
 
 
 def zone_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver readings per zone."""
     return summaries.zone_counts(silver(spark, folder))
 
 
 def windowed_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The Gold measures per zone and dated one-hour window of event time."""
     return summaries.windowed_zone_summary(silver(spark, folder))
 
 
@@ -64,26 +71,32 @@ def zone_exceedance_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The Gold measures per zone and UTC day of event time."""
     return summaries.zone_daily_summary(silver(spark, folder))
 
 
 def zone_time_of_day_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The Gold measures per zone and part of day."""
     return summaries.zone_time_of_day_summary(silver(spark, folder))
 
 
 def pollution_mix_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and share of readings per pollution category within each zone."""
     return summaries.pollution_mix_by_zone(silver(spark, folder))
 
 
 def sensor_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-sensor statistics for each dated UTC hour of event time."""
     return summaries.sensor_hourly_rollup(silver(spark, folder))
 
 
 def co2_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, p90 and p99 CO2 per zone and hour of day."""
     return summaries.co2_quantiles_approx(silver(spark, folder))
 
 
 def distinct_sensors_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct reporting sensors per zone and UTC day."""
     return summaries.distinct_sensors_approx(silver(spark, folder))
 
 
@@ -96,58 +109,72 @@ def device_zone_hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
 # Dashboard and inspection ------------------------------------------------------
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's headline metrics: total records, zones and hours in Gold."""
     return serving.overview_kpis(gold(spark, folder))
 
 
 def distinct_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The zones present in Gold: the choices of the dashboard's zone filter."""
     return serving.distinct_zones(gold(spark, folder))
 
 
 def records_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Total Gold records per zone: the dashboard's bar chart."""
     return serving.records_by_zone(gold(spark, folder))
 
 
 def summary_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold sorted by zone and hour: the dashboard's summary table."""
     return serving.summary_table(gold(spark, folder))
 
 
 def filter_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold rows of the dashboard's chosen zones (residential and construction)."""
     return serving.filter_zones(gold(spark, folder), DEFAULT_ZONE_CHOICE)
 
 
 def gold_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 Gold rows in zone and hour order: the console preview."""
     return serving.preview(gold(spark, folder), 20, order_by=summaries.GOLD_KEYS)
 
 
 def hourly_co2_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean CO2 by hour per zone: the dashboard's first line chart."""
     return serving.hourly_series(gold(spark, folder), "avg_co2")
 
 
 def hourly_noise_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean noise by hour per zone: the dashboard's second line chart."""
     return serving.hourly_series(gold(spark, folder), "avg_noise")
 
 
 def co2_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone, hour and CO2 of every Silver reading, sorted by zone and hour."""
     return serving.co2_listing(silver(spark, folder))
 
 
 def map_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver readings with position, category and measures: the dashboard map's points."""
     return serving.map_points(silver(spark, folder))
 
 
 def raw_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw position and time text of every Bronze row: the Bronze sanity check."""
     return serving.raw_positions(bronze(spark, folder))
 
 
 def map_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings, mean CO2 and mean noise per zone and 0.001-degree grid cell."""
     return serving.map_grid(silver(spark, folder))
 
 
 def top_grid_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten grid cells with the highest mean CO2, ranked."""
     return serving.top_grid_cells(serving.map_grid(silver(spark, folder)))
 
 
 def busiest_sensors_top(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten sensors with the most Bronze rows, ranked."""
     return serving.busiest_sensors_top(bronze(spark, folder))
 
 
@@ -158,44 +185,54 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows that refinement drops, each with the first rule it fails."""
     return refine.rejected_readings(bronze(spark, folder))
 
 
 # Messages ---------------------------------------------------------------------
 
 def normalize_device_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed device payloads under Bronze column names."""
     return ingest.normalize_device_payloads(devices(spark, folder))
 
 
 def explode_batch_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """One reading per element of every batch-array message, with its position."""
     return ingest.explode_batch_payloads(messages(spark, folder)).drop("arrival_ts")
 
 
 def unified_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """All three wire shapes landed in one Bronze-shaped table, tagged by shape."""
     return ingest.unified_bronze(messages(spark, folder))
 
 
 def quarantine_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw message with the first reason it is unusable, or NULL."""
     return quarantine.quarantine_payloads(messages(spark, folder))
 
 
 def quarantine_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable raw messages per arrival day and reason."""
     return quarantine.quarantine_daily_counts(messages(spark, folder))
 
 
 def route_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Site, domain and sensor of every message topic."""
     return landing.route_topics(messages(spark, folder))
 
 
 def landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker records that landed more than once, with their number of copies."""
     return landing.landing_duplicates(messages(spark, folder))
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges of broker offsets missing from each topic partition."""
     return landing.offset_gaps(messages(spark, folder))
 
 
 def topic_volume_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and distinct sensors per sensor domain and arrival hour."""
     return landing.topic_volume_hourly(messages(spark, folder))
 
 
@@ -217,6 +254,7 @@ def health_input(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze without resent copies: the first arrival of each reading."""
     return deduplicated(spark, folder)
 
 
@@ -226,56 +264,69 @@ def dedup_zone_hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stuck_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of five or more consecutive readings with identical measures per sensor."""
     return health.stuck_runs(deduplicated(spark, folder))
 
 
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps between a sensor's consecutive readings, with the readings missed."""
     return health.reporting_gaps(deduplicated(spark, folder))
 
 
 def clock_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's clock offset: the exact median of event minus arrival time."""
     return health.clock_skew(health_input(spark, folder))
 
 
 def clock_skew_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's clock offset from a mergeable quantile sketch, for long histories."""
     return health.clock_skew_approx(deduplicated(spark, folder))
 
 
 def skew_corrected_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading's event time corrected by its sensor's clock offset."""
     return health.skew_corrected_times(health_input(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading's corrected delivery delay, lateness and out-of-order flag."""
     return health.late_arrivals(health_input(spark, folder))
 
 
 def arrival_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per clock-corrected delivery-delay bucket (six fixed buckets, empty ones included)."""
     return health.arrival_delay_histogram(health.delivery_delays(health_input(spark, folder)))
 
 
 def reconnect_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Late readings of a sensor that arrive together after a reconnect."""
     return health.reconnect_bursts(health.delivery_delays(health_input(spark, folder)))
 
 
 def high_impact_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of at least three consecutive high-impact readings per sensor, for alerting."""
     return health.high_impact_episodes(deduplicated(spark, folder))
 
 
 def sensor_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One health line per sensor: volume, gaps, stuck runs, skew, late and out-of-order."""
     return health.sensor_health_report(health_input(spark, folder))
 
 
 def data_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day: readings, rejects, unparseable times, resends and late arrivals."""
     return health.data_quality_daily(bronze(spark, folder), dedup=health_input(spark, folder))
 
 
 # Devices -------------------------------------------------------------------------
 
 def firmware_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sensors and messages per firmware version."""
     return devices_ops.firmware_inventory(devices(spark, folder))
 
 
 def battery_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Last contact, latest and lowest battery level, and message count per device sensor."""
     return devices_ops.battery_status(devices(spark, folder))
 
 
