@@ -271,7 +271,8 @@ def _alert_group(rules: HealthRules):
             delay = (a - e) + (skew or 0.0)
             if delay > late_us:
                 out.append((sensor, "late", r.event_ts, r.msg_id, delay / 1e6))
-            if last_us is not None and e < last_us:
+            if last_us is not None and e <= last_us:
+                # Older than the last reading seen, or a resend of it: lateness only.
                 continue
             if last_us is not None and e - last_us > gap_us:
                 out.append((sensor, "gap", r.event_ts, r.msg_id, (e - last_us) / 1e6))
@@ -293,7 +294,8 @@ def sensor_health_alerts(bronze: DataFrame, lake: Lake, rules: HealthRules = DEF
 
     Per-sensor state holds the last event time, the current run of identical
     measures and a clock-skew estimate (median offset of the first readings).
-    A reading older than the last one seen is checked for lateness only.
+    A reading not newer than the last one seen (a late reading, or a resend
+    of the last one) is checked for lateness only.
     State per sensor is a handful of values, and the per-sensor work of a
     micro-batch is bounded by the trigger's rate limit.
     """

@@ -227,3 +227,24 @@ def test_health_alerts_on_built_readings(spark, tmp_path):
     q.awaitTermination()
     alerts = sorted((r.alert, r.msg_id) for r in read_table(spark, lake, "health_alerts", jobs.ALERT_OUT).collect())
     assert alerts == [("gap", 61), ("late", 68), ("stuck", 66)]
+
+
+def test_health_stream_gaps_equal_batch_gaps_in_one_batch(spark, data_dir):
+    # One micro-batch holds every reading, sorted by event time inside each
+    # sensor, so the stream sees each sensor's readings in order.
+    folder = f"{data_dir}/sf0.001"
+    alerts = streams.sensor_health_stream(spark, folder).filter(F.col("alert") == "gap")
+    got = sorted((r.sensor_id, r.event_ts, round(r.value, 6)) for r in alerts.collect())
+    gaps = batch.reporting_gaps(spark, folder)
+    want = sorted((r.sensor_id, r.gap_end, round(r.gap_s, 6)) for r in gaps.collect())
+    assert got == want
+
+
+def test_health_stream_stuck_alerts_match_batch_runs(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    alerts = [(r.sensor_id, r.event_ts) for r in
+              streams.sensor_health_stream(spark, folder).filter(F.col("alert") == "stuck").collect()]
+    runs = batch.stuck_runs(spark, folder).collect()
+    assert len(alerts) == len(runs) > 0
+    for sensor, ts in alerts:
+        assert any(r.sensor_id == sensor and r.start_ts <= ts <= r.end_ts for r in runs)
