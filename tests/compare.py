@@ -38,7 +38,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -61,7 +61,15 @@ def rows_of_spark(df) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    # Floats sort by a coarse rendering, so rows that differ only in the last
+    # bits of a sum still line up; the pairwise comparison then uses a tolerance.
+    return tuple((x is None, str(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(g, w) -> bool:
+    if isinstance(g, float) and isinstance(w, float):
+        return math.isclose(g, w, rel_tol=1e-9, abs_tol=1e-12)
+    return g == w
 
 
 def assert_same_rows(spark_df, expected: Result, ordered: bool = False):
@@ -72,4 +80,4 @@ def assert_same_rows(spark_df, expected: Result, ordered: bool = False):
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"{g} != {w}"

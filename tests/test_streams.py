@@ -11,15 +11,16 @@ from aerolake.operators import health, ingest, quarantine, refine, summaries
 from aerolake.plans import batch, streams
 from aerolake.sources.tables import fresh_lake, read_table
 from aerolake.streaming import jobs
-from compare import rows_of_spark
+from compare import _key, _same, rows_of_spark
 
 
 def same(a, b):
-    key = lambda r: tuple((x is None, str(x)) for x in r)
-    ra, rb = sorted(rows_of_spark(a), key=key), sorted(rows_of_spark(b), key=key)
+    """Both frames hold the same rows, in any order; floats compared with a tolerance."""
+    ra, rb = sorted(rows_of_spark(a), key=_key), sorted(rows_of_spark(b), key=_key)
     assert list(a.columns) == list(b.columns)
     assert len(ra) == len(rb)
-    assert ra == rb
+    for x, y in zip(ra, rb):
+        assert all(_same(p, q) for p, q in zip(x, y)), f"{x} != {y}"
 
 
 @pytest.fixture(scope="module")
