@@ -60,13 +60,13 @@ def rows_of_spark(df) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
-def _key(row):
+def row_sort_key(row):
     # Floats sort by a coarse rendering, so rows that differ only in the last
     # bits of a sum still line up; the pairwise comparison then uses a tolerance.
     return tuple((x is None, str(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
 
 
-def _same(g, w) -> bool:
+def values_match(g, w) -> bool:
     if isinstance(g, float) and isinstance(w, float):
         return math.isclose(g, w, rel_tol=1e-9, abs_tol=1e-12)
     return g == w
@@ -77,7 +77,7 @@ def assert_same_rows(spark_df, expected: Result, ordered: bool = False):
     want = rows_of_result(expected)
     assert list(spark_df.columns) == list(expected.columns), (spark_df.columns, list(expected.columns))
     if not ordered:
-        got, want = sorted(got, key=_key), sorted(want, key=_key)
+        got, want = sorted(got, key=row_sort_key), sorted(want, key=row_sort_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"{g} != {w}"
+        assert len(g) == len(w) and all(values_match(a, b) for a, b in zip(g, w)), f"{g} != {w}"

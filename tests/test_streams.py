@@ -11,16 +11,16 @@ from aerolake.operators import health, ingest, quarantine, refine, summaries
 from aerolake.plans import batch, streams
 from aerolake.sources.tables import fresh_lake, read_table
 from aerolake.streaming import jobs
-from compare import _key, _same, rows_of_spark
+from compare import row_sort_key, values_match, rows_of_spark
 
 
 def same(a, b):
     """Both frames hold the same rows, in any order; floats compared with a tolerance."""
-    ra, rb = sorted(rows_of_spark(a), key=_key), sorted(rows_of_spark(b), key=_key)
+    ra, rb = sorted(rows_of_spark(a), key=row_sort_key), sorted(rows_of_spark(b), key=row_sort_key)
     assert list(a.columns) == list(b.columns)
     assert len(ra) == len(rb)
     for x, y in zip(ra, rb):
-        assert all(_same(p, q) for p, q in zip(x, y)), f"{x} != {y}"
+        assert all(values_match(p, q) for p, q in zip(x, y)), f"{x} != {y}"
 
 
 @pytest.fixture(scope="module")
