@@ -157,13 +157,15 @@ def skew_corrected_times(dedup: DataFrame) -> DataFrame:
                     F.timestamp_micros(half_away).alias("corrected_ts")))
 
 
-def delivery_delays(dedup: DataFrame, rules: HealthRules = DEFAULT_HEALTH) -> DataFrame:
+def delivery_delays(dedup: DataFrame, rules: HealthRules = DEFAULT_HEALTH,
+                    skew: DataFrame | None = None) -> DataFrame:
     """Each keyed reading's clock-corrected delivery delay and whether it is late.
 
     ``delay_s`` is arrival minus event time plus the sensor's skew, computed
-    on whole microseconds (twice the median keeps it an integer).
+    on whole microseconds (twice the median keeps it an integer).  ``skew``
+    may pass :func:`clock_skew_exact`'s result when it is already at hand.
     """
-    skew = clock_skew_exact(dedup).select("sensor_id", "skew_s", "_m2_us")
+    skew = (clock_skew_exact(dedup) if skew is None else skew).select("sensor_id", "skew_s", "_m2_us")
     delay2 = F.lit(2) * (F.unix_micros("arrival_ts") - F.unix_micros("event_ts")) + F.col("_m2_us")
     return (_keyed(dedup).select("msg_id", "sensor_id", "event_ts", "arrival_ts").join(skew, "sensor_id")
             .select("msg_id", "sensor_id", "event_ts", "arrival_ts",
@@ -171,7 +173,8 @@ def delivery_delays(dedup: DataFrame, rules: HealthRules = DEFAULT_HEALTH) -> Da
                     (delay2 > F.lit(int(2 * rules.late_threshold_s * MICROS_PER_SECOND))).alias("is_late")))
 
 
-def late_arrivals(dedup: DataFrame, rules: HealthRules = DEFAULT_HEALTH) -> DataFrame:
+def late_arrivals(dedup: DataFrame, rules: HealthRules = DEFAULT_HEALTH,
+                  skew: DataFrame | None = None) -> DataFrame:
     """Delivery delay after clock correction, lateness and out-of-order flags per reading.
 
     A reading is out of order when some reading of the same sensor that
@@ -179,7 +182,7 @@ def late_arrivals(dedup: DataFrame, rules: HealthRules = DEFAULT_HEALTH) -> Data
     a running maximum over the arrival order, split into buckets for skew
     safety.
     """
-    delays = delivery_delays(dedup, rules)
+    delays = delivery_delays(dedup, rules, skew)
     ordered = exclusive_prefix_max(delays, "sensor_id", ["arrival_ts", "msg_id"], "event_ts",
                                    rules.bucket_rows, "_max_before")
     return ordered.select("msg_id", "sensor_id", "event_ts", "arrival_ts", "delay_s", "is_late",
@@ -242,8 +245,9 @@ def sensor_health_report(dedup: DataFrame, rules: HealthRules = DEFAULT_HEALTH)
     gaps = reporting_gaps(dedup, rules).groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("gaps"), F.sum("missed").alias("missed"))
     stuck = stuck_runs(dedup, rules).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("stuck_runs"))
-    skew = clock_skew(dedup).select("sensor_id", "skew_s")
-    late = late_arrivals(dedup, rules).groupBy("sensor_id").agg(
+    exact_skew = clock_skew_exact(dedup)
+    skew = exact_skew.select("sensor_id", "skew_s")
+    late = late_arrivals(dedup, rules, exact_skew).groupBy("sensor_id").agg(
         F.sum(F.col("is_late").cast("long")).alias("late"),
         F.sum(F.col("is_out_of_order").cast("long")).alias("out_of_order"))
     zero = F.lit(0).cast("bigint")
