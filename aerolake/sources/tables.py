@@ -8,9 +8,9 @@ new root without touching the old one.
 Append layers (Bronze, Silver, quarantine) use Spark's file sink, which commits
 exactly once per micro-batch through its own log.  Layers that are replaced
 whole on every micro-batch (Gold) or upserted (latest sensor state) are kept as
-numbered snapshots ``v=<batch id>``, each completed by a ``_SUCCESS`` marker; a
-reader takes the newest complete snapshot, so a failed write is never seen and
-a replayed batch rewrites only its own snapshot.  With Delta Lake on the
+numbered snapshots ``v=<version>.<attempt>``, each completed by a ``_SUCCESS``
+marker; a reader takes the newest complete snapshot, so a failed write is
+never seen, and no write ever replaces files in place.  With Delta Lake on the
 classpath, ``fmt="delta"`` stores every layer as a Delta table instead.
 """
 
@@ -117,7 +117,7 @@ def read_table(spark: SparkSession, lake: Lake, name: str, schema: T.StructType
         return spark.read.format("delta").load(path)
     snapshots = _complete_snapshots(spark, path)
     if snapshots:
-        return spark.read.parquet(f"{path}/{SNAPSHOT_PREFIX}{snapshots[-1]}")
+        return spark.read.parquet(f"{path}/{snapshots[-1]}")
     if _exists(spark, path):
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
@@ -126,8 +126,9 @@ def read_table(spark: SparkSession, lake: Lake, name: str, schema: T.StructType
     return spark.createDataFrame([], schema)
 
 
-def snapshot_path(lake: Lake, name: str, version: int) -> str:
-    return f"{lake.table(name)}/{SNAPSHOT_PREFIX}{version:020d}"
+def snapshot_path(lake: Lake, name: str, version: int, attempt: str) -> str:
+    """Folder of one write attempt of a snapshot version: ``v=<version>.<attempt>``."""
+    return f"{lake.table(name)}/{SNAPSHOT_PREFIX}{version:020d}.{attempt}"
 
 
 def remove_own_snapshot(spark: SparkSession, path: str) -> None:
@@ -137,24 +138,26 @@ def remove_own_snapshot(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def write_snapshot(df: DataFrame, lake: Lake, name: str, version: int) -> bool:
+def write_snapshot(df: DataFrame, lake: Lake, name: str, version: int) -> str | None:
     """Write ``df`` as snapshot ``version`` of a replaced-whole layer.
 
     Version 0 is the empty bootstrap of a layer; micro-batch ``b`` writes
-    version ``b + 1``.  A snapshot that is already complete is left as it is,
-    so replaying a micro-batch after a failure is harmless.  Returns whether
-    this call wrote the snapshot.
+    version ``b + 1``.  Each attempt writes a folder of its own, so nothing is
+    ever overwritten, and an attempt that failed half-way is simply never
+    complete.  A version that already has a complete snapshot is left as it
+    is, so replaying a micro-batch after a failure is harmless.  Returns the
+    folder written, or None.
     """
     path = lake.table(name)
     if lake.fmt == "delta":
         df.write.format("delta").mode("overwrite").save(path)
-        return True
+        return None
     spark = df.sparkSession
-    target = snapshot_path(lake, name, version)
-    if _exists(spark, f"{target}/_SUCCESS"):
-        return False
-    df.write.mode("overwrite").parquet(target)
-    return True
+    if any(v == version for v, _ in _complete_snapshot_dirs(spark, path)):
+        return None
+    target = snapshot_path(lake, name, version, uuid.uuid4().hex[:12])
+    df.write.parquet(target)
+    return target
 
 
 def _fs(spark: SparkSession, path: str):
@@ -168,17 +171,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _complete_snapshots(spark: SparkSession, path: str) -> list[str]:
+def _complete_snapshot_dirs(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """(version, folder name) of every complete snapshot, oldest first."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    versions = []
+    found = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
             if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(name[len(SNAPSHOT_PREFIX):])
-    return sorted(versions)
+                found.append((int(name[len(SNAPSHOT_PREFIX):].split(".")[0]), name))
+    return sorted(found)
+
+
+def _complete_snapshots(spark: SparkSession, path: str) -> list[str]:
+    return [name for _, name in _complete_snapshot_dirs(spark, path)]
 
 
 def ensure_table(spark: SparkSession, lake: Lake, name: str, schema: T.StructType,

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolake.sources.tables import Lake, read_table, remove_own_snapshot, snapshot_path, write_snapshot
+from aerolake.sources.tables import Lake, read_table, remove_own_snapshot, write_snapshot
 
 # Snapshots of a replaced-whole layer kept by a running query; older ones that
 # the same run wrote are removed, so readers never list an ever-growing folder.
@@ -20,15 +20,17 @@ KEEP_SNAPSHOTS = 3
 
 
 class _OwnSnapshots:
-    """Snapshot versions one query run has written, oldest first."""
+    """Snapshot folders one query run has written, oldest first."""
 
-    def __init__(self, lake: Lake, name: str, keep: int = KEEP_SNAPSHOTS):
-        self.lake, self.name, self.keep, self.written = lake, name, keep, []
+    def __init__(self, keep: int = KEEP_SNAPSHOTS):
+        self.keep, self.written = keep, []
 
-    def wrote(self, spark, version: int) -> None:
-        self.written.append(version)
+    def wrote(self, spark, folder: str | None) -> None:
+        if folder is None:
+            return
+        self.written.append(folder)
         while len(self.written) > self.keep:
-            remove_own_snapshot(spark, snapshot_path(self.lake, self.name, self.written.pop(0)))
+            remove_own_snapshot(spark, self.written.pop(0))
 
 
 def _trigger(writer, trigger: dict | None):
@@ -53,11 +55,10 @@ def start_snapshot(df: DataFrame, lake: Lake, name: str, trigger: dict | None =
     the checkpoint.  Parquet has no atomic overwrite, so each micro-batch is
     written as a new numbered snapshot that readers pick up once complete.
     """
-    own = _OwnSnapshots(lake, name)
+    own = _OwnSnapshots()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if write_snapshot(batch, lake, name, batch_id + 1) and lake.fmt != "delta":
-            own.wrote(batch.sparkSession, batch_id + 1)
+        own.wrote(batch.sparkSession, write_snapshot(batch, lake, name, batch_id + 1))
 
     writer = (df.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", lake.checkpoint(name)))
@@ -76,14 +77,13 @@ def start_upsert(updates: DataFrame, lake: Lake, name: str, keys: Sequence[str],
     snapshot, so a failed batch leaves the previous one in place.
     """
     schema = updates.schema
-    own = _OwnSnapshots(lake, name)
+    own = _OwnSnapshots()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = read_table(spark, lake, name, schema)
         kept = current.join(batch.select(*keys), list(keys), "left_anti")
-        if write_snapshot(kept.unionByName(batch), lake, name, batch_id + 1) and lake.fmt != "delta":
-            own.wrote(spark, batch_id + 1)
+        own.wrote(spark, write_snapshot(kept.unionByName(batch), lake, name, batch_id + 1))
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", lake.checkpoint(name)))
