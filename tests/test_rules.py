@@ -86,6 +86,7 @@ BRONZE_DDL = ("msg_id bigint, sensor_id string, timestamp string, co2_ppm double
 
 
 def _bronze(spark, rows):
+    # Readings made up for the test around each rule's boundaries.
     now = dt.datetime(2026, 3, 2, 6, 0)
     full = [(i, "snr-1", ts, c, n, t, 51.7, 5.3, 50.0, now) for i, (ts, c, n, t) in enumerate(rows)]
     return spark.createDataFrame(full, BRONZE_DDL)

@@ -108,7 +108,7 @@ def test_dedup_stream_keeps_copies_beyond_horizon_across_batches(spark, tmp_path
                 base + dt.timedelta(minutes=minutes))
 
     landing = tmp_path / "bronze"
-    # copies at 0, 5, 12 and 13 minutes, landed as three files in arrival order
+    # Made-up copies of one reading at 0, 5, 12 and 13 minutes, landed as three files in arrival order.
     for i, chunk in enumerate([[rows(1, 0), rows(2, 5)], [rows(3, 12)], [rows(4, 13), (5, None, "x", 1.0, 1.0,
                                                                                        1.0, 1.0, 1.0, 1.0, base)]]):
         spark.createDataFrame(chunk, ddl).coalesce(1).write.mode("append").parquet(str(landing))
