@@ -160,7 +160,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     exploded = (batches.filter(F.json_array_length(payload).isNotNull())
                 .select(*ident, F.posexplode_outer(elements).alias("_pos", "_e")))
     element = F.col("_e")
-    e_object = F.substring(element, 1, 1) == "{"
+    e_object = F.json_object_keys(element).isNotNull()
     e_staged = exploded.select("*", *_typed_reads(element, BATCH_NUMERIC, BATCH_REQUIRED, False, e_object, "_b"))
     e_reason = F.when(~e_object, "not_an_object").otherwise(
         _shape_reason(BATCH_NUMERIC, BATCH_REQUIRED, False, "_b"))
@@ -181,7 +181,7 @@ def _element_reason(e: Column) -> Column:
     as_number = F.from_json(e, _probe_schemas(names, "double"), FROM_JSON_OPTIONS)
     bad = _any([as_text[n].isNotNull() & as_number[n].isNull() for n in names])
     missing = _any([as_text[n].isNull() for n in _names(BATCH_REQUIRED)])
-    return (F.when(F.substring(e, 1, 1) != "{", "not_an_object")
+    return (F.when(F.json_object_keys(e).isNull(), "not_an_object")
             .when(bad, "type_mismatch")
             .when(parse_event_time(as_text["timestamp"]).isNull(), "bad_timestamp")
             .when(missing, "missing_field"))
