@@ -53,10 +53,11 @@ def rake(cells: DataFrame, temperature: float, tolerance: float = 0.001, max_rou
 
 
 def sample_to_mix(docs: DataFrame, keep: list[str], temperature: float = 0.7, seed: int = 7) -> DataFrame:
-    """``row`` (the ``keep`` columns), margins, ``n_tokens``, ``probability`` and ``sampled`` per document.
+    """``row`` (the ``keep`` columns), margins, ``n_tokens``, ``probability``, ``weight`` and ``sampled``.
 
-    A cell's probability is its raked weight over its word count, scaled so
-    that the most wanted cell is kept whole.  The draw is a hash of
+    A cell with more words than its raked total is thinned to that total; the
+    others are kept whole, and ``weight`` (1 or more) says how often their
+    documents should count to reach it.  The draw is a hash of
     ``doc_id`` and text, so reruns agree.  Null source or language is a value
     of its own; documents without words count as one word.
     """
@@ -68,7 +69,7 @@ def sample_to_mix(docs: DataFrame, keep: list[str], temperature: float = 0.7, se
         F.xxhash64("doc_id", text, F.lit(seed)).alias("draw")), "mix")
     cells = rake(df.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), temperature)
     rate = F.col("weight") / F.col("tokens")
-    rates = cells.select(*MARGINS, (rate / F.max(rate).over(Window.partitionBy())).alias("probability"))
+    rates = cells.select(*MARGINS, F.least(rate, F.lit(1.0)).alias("probability"), F.greatest(rate, F.lit(1.0)).alias("weight"))
     uniform = F.pmod("draw", F.lit(2**40)) / F.lit(float(2**40))
     return df.join(rates, list(MARGINS)).select(
-        "row", *MARGINS, "n_tokens", "probability", (uniform < F.col("probability")).alias("sampled"))
+        "row", *MARGINS, "n_tokens", "probability", "weight", (uniform < F.col("probability")).alias("sampled"))

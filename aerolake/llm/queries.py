@@ -50,7 +50,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling probability and draw of each document under the target mix."""
     return mixing.sample_to_mix(_read(spark, folder, "documents"), ["doc_id"]).select(
-        "row.doc_id", *mixing.MARGINS, "n_tokens", "probability", "sampled")
+        "row.doc_id", *mixing.MARGINS, "n_tokens", "probability", "weight", "sampled")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
