@@ -116,8 +116,8 @@ class HealthRules:
     burst_gap_s: float = 1.0
     burst_min_size: int = 2
     episode_min_len: int = 3
-    # Rows per time bucket when a per-sensor sequence is split for skew safety.
-    bucket_rows: int = 2_000_000
+    # Length of the time buckets that split a per-sensor sequence for skew safety.
+    bucket_seconds: int = 3600
 
 
 @dataclass(frozen=True)

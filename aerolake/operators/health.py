@@ -61,14 +61,14 @@ def stuck_runs(dedup: DataFrame, rules: HealthRules = DEFAULT_HEALTH) -> DataFra
     runs = maximal_runs(
         _keyed(dedup), "sensor_id", ["event_ts", "msg_id"], measures, joins,
         [RunAgg("start_ts", F.min("event_ts"), F.min), RunAgg("end_ts", F.max("event_ts"), F.max)],
-        rules.bucket_rows, rules.stuck_min_run)
+        rules.bucket_seconds, rules.stuck_min_run)
     return runs.select("sensor_id", "start_ts", "end_ts", F.col("_len").alias("readings"))
 
 
 def reporting_gaps(dedup: DataFrame, rules: HealthRules = DEFAULT_HEALTH) -> DataFrame:
     """Consecutive readings more than ``max_gap_s`` apart, with the readings missed."""
     pairs = consecutive_pairs(_keyed(dedup).select("sensor_id", "event_ts", "msg_id"),
-                              "sensor_id", ["event_ts", "msg_id"], ["event_ts"], rules.bucket_rows)
+                              "sensor_id", ["event_ts", "msg_id"], ["event_ts"], rules.bucket_seconds)
     gap_us = F.unix_micros("event_ts") - F.unix_micros("prev_event_ts")
     gap_s = gap_us / F.lit(float(MICROS_PER_SECOND))
     return (pairs.filter(gap_us > F.lit(int(rules.max_gap_s * MICROS_PER_SECOND)))
@@ -184,7 +184,7 @@ def late_arrivals(dedup: DataFrame, rules: HealthRules = DEFAULT_HEALTH,
     """
     delays = delivery_delays(dedup, rules, skew)
     ordered = exclusive_prefix_max(delays, "sensor_id", ["arrival_ts", "msg_id"], "event_ts",
-                                   rules.bucket_rows, "_max_before")
+                                   rules.bucket_seconds, "_max_before")
     return ordered.select("msg_id", "sensor_id", "event_ts", "arrival_ts", "delay_s", "is_late",
                           F.coalesce(F.col("_max_before") > F.col("event_ts"), F.lit(False)).alias("is_out_of_order"))
 
@@ -214,7 +214,7 @@ def reconnect_bursts(late: DataFrame, rules: HealthRules = DEFAULT_HEALTH) -> Da
     runs = maximal_runs(
         rows, "sensor_id", ["arrival_ts", "msg_id"], ["_a"], lambda p, c: (c["_a"] - p["_a"]) < limit,
         [RunAgg("burst_start", F.min("arrival_ts"), F.min), RunAgg("burst_end", F.max("arrival_ts"), F.max)],
-        rules.bucket_rows, rules.burst_min_size)
+        rules.bucket_seconds, rules.burst_min_size)
     return runs.select("sensor_id", "burst_start", "burst_end", F.col("_len").alias("size"))
 
 
@@ -227,7 +227,7 @@ def high_impact_episodes(dedup: DataFrame, refine_rules: RefineRules = DEFAULT_R
         rows, "sensor_id", ["event_ts", "msg_id"], ["_hi"], lambda p, c: c["_hi"] & p["_hi"],
         [RunAgg("start_ts", F.min("event_ts"), F.min), RunAgg("end_ts", F.max("event_ts"), F.max),
          RunAgg("max_co2", F.max("co2_ppm"), F.max), RunAgg("_all_hi", F.min(F.col("_hi").cast("int")), F.min)],
-        rules.bucket_rows, rules.episode_min_len)
+        rules.bucket_seconds, rules.episode_min_len)
     return (runs.filter(F.col("_all_hi") == 1)
             .select("sensor_id", "start_ts", "end_ts", F.col("_len").alias("readings"), "max_co2"))
 

@@ -36,7 +36,9 @@ def parse_readings(df: DataFrame, schema: T.StructType = schemas.FLAT_PAYLOAD,
     One row per input row.  A payload that is not a JSON object gives NULL in
     every parsed field; an absent, null or mistyped field is NULL alone.
     """
-    parsed = parse_struct(F.col("payload"), schema)
+    # As an array element, text is checked to its end and bare NaN is refused.
+    single = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    parsed = F.when(single, parse_struct(F.col("payload"), schema))
     return df.select(*[F.col(c) for c in keep if c in df.columns],
                      *[parsed[f.name].alias(f.name) for f in schema.fields])
 

@@ -2,9 +2,8 @@
 
 A window partitioned only by sensor puts all of a sensor's history into one
 task; a single hot sensor can hold a large share of all rows.  Every helper
-here therefore splits each key's sequence into time buckets of about
-``bucket_rows`` rows (the width is chosen per key from its row count and time
-span), runs the ordinary window inside each (key, bucket), and stitches the
+here therefore splits each key's sequence into time buckets of
+``bucket_seconds``, runs the ordinary window inside each (key, bucket), and stitches the
 bucket boundaries through small per-bucket tables, whose windows see one row
 or two per bucket.  Results are exact: they equal a single window over the
 whole key.
@@ -24,26 +23,16 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
-def add_time_buckets(df: DataFrame, key: str, ts: str, bucket_rows: int) -> DataFrame:
-    """Add ``_bucket``: a per-key time bucket holding about ``bucket_rows`` rows.
+def add_time_buckets(df: DataFrame, key: str, ts: str, bucket_seconds: int) -> DataFrame:
+    """Add ``_bucket``, the interval of ``bucket_seconds`` that ``ts`` falls in, and deal rows by it.
 
-    A key's span is cut into ``ceil(rows / bucket_rows)`` equal intervals, so a
-    key with many rows gets proportionally more buckets; buckets hold about
-    ``bucket_rows`` rows when a key's readings are spread over time, and more
-    when a burst falls into one interval.  Per-key statistics are one
-    aggregated row per key; adaptive execution measures that table at run
-    time and broadcasts it when it is small, and otherwise plans a shuffle
-    join whose skewed partitions it splits.
+    The bucket depends on the time alone, so one stray timestamp does not widen
+    the others.  The explicit repartition matters: rows that arrive dealt by
+    ``key`` would satisfy a window over key and bucket as they are, and leave a
+    hot key in one task.
     """
-    us = F.unix_micros(F.col(ts))
-    stats = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"),
-                                 F.max(us).alias("_hi"))
-             .select(key, "_lo",
-                     F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1)
-                                                 / F.ceil(F.col("_n") / F.lit(bucket_rows)))).alias("_w")))
-    return (df.join(stats, key)
-            .withColumn(BUCKET, F.floor((us - F.col("_lo")) / F.col("_w")))
-            .drop("_lo", "_w"))
+    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000))
+    return df.withColumn(BUCKET, bucket).repartition(key, BUCKET)
 
 
 def _bucket_window(key: str, order: Sequence[str]):
@@ -51,14 +40,14 @@ def _bucket_window(key: str, order: Sequence[str]):
 
 
 def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str],
-                      bucket_rows: int) -> DataFrame:
+                      bucket_seconds: int) -> DataFrame:
     """Every pair of consecutive rows of a key, as ``key, prev_<c>..., <c>...``.
 
     Pairs inside a bucket come from ``lag``; the pair that straddles two
     buckets joins the last row of one with the first row of the next non-empty
     bucket, found from a table of two rows per bucket.
     """
-    b = add_time_buckets(df, key, order[0], bucket_rows)
+    b = add_time_buckets(df, key, order[0], bucket_seconds)
     w = _bucket_window(key, order)
     marked = b.select(key, BUCKET, *cols,
                       *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols],
@@ -87,7 +76,7 @@ class RunAgg:
 
 def maximal_runs(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
                  joins_previous: Callable[[dict, dict], Column], aggs: Sequence[RunAgg],
-                 bucket_rows: int, min_len: int = 1) -> DataFrame:
+                 bucket_seconds: int, min_len: int = 1) -> DataFrame:
     """Maximal runs of consecutive rows of a key in which each row joins the previous one.
 
     ``joins_previous(prev, cur)`` gets dicts of the ``carry`` columns of the
@@ -100,7 +89,7 @@ def maximal_runs(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[
     window over at most two rows per bucket.  Output: ``key`` and the
     ``aggs``, for runs of at least ``min_len`` rows (``_len``).
     """
-    b = add_time_buckets(df, key, order[0], bucket_rows)
+    b = add_time_buckets(df, key, order[0], bucket_seconds)
     w = _bucket_window(key, order)
     whole = Window.partitionBy(key, BUCKET)
     prev = {c: F.lag(c).over(w) for c in carry}
@@ -137,14 +126,14 @@ def maximal_runs(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[
 
 
 def exclusive_prefix_max(df: DataFrame, key: str, order: Sequence[str], value: str,
-                         bucket_rows: int, out: str) -> DataFrame:
+                         bucket_seconds: int, out: str) -> DataFrame:
     """Add ``out``: the greatest ``value`` among earlier rows of the key (NULL if none).
 
     Inside a bucket a running ``max`` over the preceding rows; across buckets
     the running maximum of earlier buckets' maxima, from a table of one row
     per bucket joined back on (key, bucket).
     """
-    b = add_time_buckets(df, key, order[0], bucket_rows)
+    b = add_time_buckets(df, key, order[0], bucket_seconds)
     w = _bucket_window(key, order)
     local = b.withColumn("_local", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
     per_bucket = b.groupBy(key, BUCKET).agg(F.max(value).alias("_bmax"))

@@ -96,10 +96,11 @@ def map_grid(silver: DataFrame, zones: Sequence[str] | None = None) -> DataFrame
     """Count, mean CO2 and mean noise per zone and 0.001-degree grid cell.
 
     Positions are rounded to whole microdegrees (halves away from zero) and
-    the cell is that integer divided by 1000, rounded down.
+    the cell is that integer divided by 1000, rounded down.  Infinite positions
+    share a null cell.
     """
     def cell(c: str):
-        micro = F.round(F.col(c) * F.lit(float(MICRODEGREES))).cast("bigint")
+        micro = F.round(F.col(c) * F.lit(float(MICRODEGREES))).try_cast("bigint")
         return F.floor(micro / F.lit(CELL_MICRODEGREES)).cast("bigint")
 
     return (filter_zones(silver, zones)

@@ -116,17 +116,17 @@ def co2_quantiles_approx(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[1].alias("p90_co2"), F.col("q")[2].alias("p99_co2")))
 
 
-def distinct_sensors_approx(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct sensors per zone and UTC day, by HyperLogLog++ sketches.
+def distinct_sensors_approx(silver: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct sensors per zone and UTC day, by HyperLogLog sketches.
 
-    With ``rsd=0.01`` the standard error is 1%, so estimates stay well inside
-    5% of the exact count; small counts are exact.
+    ``precision`` is the base-2 logarithm of a sketch's size; 14 gives a standard
+    error under 1%, and small groups are counted almost exactly.
     """
     return (
         silver.filter(F.col("sensor_id").isNotNull() & F.col("event_ts").isNotNull())
         .groupBy("zone", utc_day("event_ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("readings"),
-             F.greatest(F.approx_count_distinct("sensor_id", rsd), F.lit(1)).alias("sensors"))
+             F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", precision)).alias("sensors"))
     )
 
 

@@ -49,6 +49,8 @@ def shared_scratch_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="aerolake-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -60,16 +62,8 @@ def fresh_lake(spark: SparkSession, purpose: str, fmt: str = "parquet") -> Lake:
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of a source table ``<folder>/<name>.parquet``.
-
-    A table stored in fewer splits than the cluster has cores (a small table
-    in one row group) is spread round-robin first, so per-row parsing runs on
-    every core; filters and column pruning still reach the scan.  Large
-    tables have many splits and are read as they are.
-    """
-    df = spark.read.parquet(f"{folder}/{name}.parquet")
-    cores = _spread_to(spark, df)
-    return df.repartition(cores) if cores else df
+    """Batch read of a source table ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def stream_source_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -85,17 +79,6 @@ def stream_source_table(spark: SparkSession, folder: str, name: str, schema: T.S
     return reader.parquet(folder)
 
 
-def _spread_to(spark: SparkSession, df: DataFrame) -> int | None:
-    """Core count to spread a table over when it has fewer splits than cores, else None."""
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) read the table as it is.
-        return None
-    return cores if splits < cores else None
-
-
 def stream_table(spark: SparkSession, lake: Lake, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read an append layer as a stream: its existing rows, then every later append."""

@@ -4,6 +4,8 @@ With a handful of rows per bucket every sensor's history spans many buckets,
 so runs, gaps and running maxima must be stitched across bucket boundaries.
 """
 
+import re
+
 import pytest
 
 from aerolake.config import HealthRules
@@ -11,7 +13,7 @@ from aerolake.operators import health, landing
 from aerolake.plans import batch
 from compare import assert_same_rows, duckdb_result
 
-TINY = HealthRules(bucket_rows=3)
+TINY = HealthRules(bucket_seconds=30)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -78,5 +80,18 @@ def test_stuck_runs_nan_and_null_match(spark):
     rows.append((7, "s", base + dt.timedelta(seconds=70), 5.0, None, 1.0, 2.0))
     df = spark.createDataFrame(rows, "msg_id bigint, sensor_id string, event_ts timestamp, co2_ppm double, "
                                      "noise_db double, temperature_c double, humidity double")
-    got = health.stuck_runs(df, HealthRules(bucket_rows=2)).collect()
+    got = health.stuck_runs(df, HealthRules(bucket_seconds=20)).collect()
     assert [(r.sensor_id, r.readings) for r in got] == [("s", 7)]
+
+
+def test_hot_sensor_is_dealt_by_time(spark):
+    """A join by sensor before the window must not leave a sensor in one task."""
+    from pyspark.sql import functions as F
+
+    from aerolake.operators.sequence import BUCKET, add_time_buckets
+    df = spark.range(5000).select(F.lit("s").alias("sensor_id"), F.when(F.col("id") == 0, F.timestamp_seconds(F.lit(0)))
+                                  .otherwise(F.timestamp_seconds(F.col("id") * 60 + 1_770_000_000)).alias("event_ts"))
+    dealt = add_time_buckets(df.repartition("sensor_id"), "sensor_id", "event_ts", 3600)
+    assert dealt.groupBy(BUCKET).count().agg(F.max("count")).first()[0] <= 60
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(sensor_id#\d+, _bucket#", plan)

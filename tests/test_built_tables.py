@@ -70,7 +70,7 @@ def test_built_table_matches_reference_sql(spark, folder, name):
 
 
 def test_built_table_with_tiny_buckets(spark, folder):
-    tiny = HealthRules(bucket_rows=2)
+    tiny = HealthRules(bucket_seconds=20)
     dedup = health.deduplicate_readings(batch.bronze(spark, folder))
     assert_same_rows(health.stuck_runs(dedup, tiny), duckdb_result(folder, batch.STUCK_RUNS_SQL))
     assert_same_rows(health.reconnect_bursts(health.delivery_delays(dedup, tiny), tiny),

@@ -135,3 +135,19 @@ def test_reasons_on_odd_tables_are_known(spark, data_dir):
     from aerolake.plans import batch
     got = {r.reason for r in batch.quarantine_payloads(spark, f"{data_dir}/odd").select("reason").distinct().collect()}
     assert None in got and (got - {None}) <= set(quarantine.REASONS) and len(got) == 6
+
+
+def test_payload_must_be_one_whole_json_value(spark):
+    """Payloads made up for the test: trailing text and a bare NaN are not JSON."""
+    from aerolake.operators import ingest
+    good, tail, bare = '{"co2_ppm": "NaN"}', '{"co2_ppm": 1} x', '{"co2_ppm": NaN}'
+    df = spark.createDataFrame([(1, good), (2, tail), (3, bare)], "msg_id long, payload string")
+    got = {r.msg_id: r.co2_ppm for r in ingest.parse_readings(df).collect()}
+    assert got[1] != got[1] and got[2] is None and got[3] is None
+
+
+def test_grid_survives_infinite_position(spark):
+    from aerolake.operators import serving
+    df = spark.createDataFrame([("z", float("inf"), 1.0, 400.0, 50.0)],
+                               "zone string, latitude double, longitude double, co2_ppm double, noise_db double")
+    assert serving.map_grid(df).first().cell_lat is None
