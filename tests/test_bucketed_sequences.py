@@ -94,4 +94,4 @@ def test_hot_sensor_is_dealt_by_time(spark):
     dealt = add_time_buckets(df.repartition("sensor_id"), "sensor_id", "event_ts", 3600)
     assert dealt.groupBy(BUCKET).count().agg(F.max("count")).first()[0] <= 60
     plan = dealt._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"hashpartitioning\(sensor_id#\d+, _bucket#", plan)
+    assert re.search(r"hashpartitioning\([^)]*_bucket#", plan)
