@@ -2,8 +2,9 @@
 
 For one hash function, the shingle with the smallest hash in a span stays the
 same for all spans inside a compact window around it; the windows of a text are
-the nodes of the Cartesian tree over its hashes.  Two passages are alike when
-windows with equal minima overlap, once aligned, for enough hash functions.
+the nodes of the Cartesian tree over its hashes.  Where the windows of all hash
+functions overlap, all 50-word spans share one signature.  Spans of different
+texts with equal signatures are then compared word by word.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from aerolake.llm.text import ship_package, stored
 
 SPAN = 50
 WIDTH = 5
-HASHES = 5
-NEEDED = 4
+HASHES = 3
+#: Shingles in a span.
+LENGTH = SPAN - WIDTH + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,44 +55,98 @@ def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]
     return out
 
 
-def _windows(docs: DataFrame) -> DataFrame:
+def signatures(h: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of span starts with one signature: ``sig, lo, hi, centre`` (all inclusive positions).
+
+    ``centre`` is where the first hash function has its minimum, which aligns
+    spans of different texts.
+    """
+    n = len(h) - LENGTH + 1
+    if n <= 0:
+        return (np.empty(0, np.int64),) * 4
+    sig, anchor = np.zeros(n, np.uint64), None
+    for k in range(HASHES):
+        x = (h ^ np.uint64(k * 0x5851F42D4C957F2D % 2**64)) * MIX
+        x ^= x >> np.uint64(29)
+        x *= np.uint64(0xBF58476D1CE4E5B9)
+        a, c, b = np.array(compact_windows(x, LENGTH), np.int64).T
+        # The spans around each centre; together they cover every start once.
+        first, last = np.maximum(a, c - LENGTH + 1), np.minimum(c, b - LENGTH + 1)
+        order = np.argsort(first)
+        centre = np.repeat(c[order], (last - first + 1)[order])
+        anchor = centre if anchor is None else anchor
+        sig = (sig ^ (sig >> np.uint64(31))) * MIX + x[centre]
+    lo = np.flatnonzero(np.r_[True, sig[1:] != sig[:-1]])
+    return sig[lo].view(np.int64), lo, np.r_[lo[1:], n] - 1, anchor[lo]
+
+
+def matching_stretches(left: np.ndarray, right: np.ndarray, shift: int, lo: int, hi: int) -> list[tuple[int, int]]:
+    """First and last start, in ``left``, of each run of spans that are at least 80% alike.
+
+    Looks at the starts from ``lo`` to ``hi``; ``shift`` is the distance of the two texts.
+    """
+    lo, hi = max(lo, shift, 0), min(hi, len(left) - LENGTH, len(right) - LENGTH + shift)
+    if lo > hi:
+        return []
+    same = left[lo:hi + LENGTH] == right[lo - shift:hi - shift + LENGTH]
+    total = np.r_[0, np.cumsum(same)]
+    both = total[LENGTH:] - total[:-LENGTH]
+    good = np.r_[False, 100 * both >= 80 * (2 * LENGTH - both), False]
+    turns = np.flatnonzero(good[1:] != good[:-1])
+    return [(lo + int(a), lo + int(b) - 1) for a, b in zip(turns[::2], turns[1::2])]
+
+
+def _windows(docs: DataFrame, kind: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for row_no, text in zip(batch["row_no"], batch["text"]):
-                h = shingle_hashes(text)
-                for k in range(HASHES):
-                    x = (h ^ np.uint64(k * 0x5851F42D4C957F2D % 2**64)) * MIX
-                    x ^= x >> np.uint64(29)
-                    x = (x * np.uint64(0xBF58476D1CE4E5B9)).view(np.int64)
-                    rows += [(k, int(x[c]), row_no, a, c, b) for a, c, b in compact_windows(x, SPAN - WIDTH + 1)]
-            yield pd.DataFrame(rows, columns=["k", "value", "row_no", "a", "c", "b"])
+            found = [signatures(shingle_hashes(t)) for t in batch.pop("text")]
+            if found:
+                rows = batch.loc[batch.index.repeat([len(f[0]) for f in found])].reset_index(drop=True)
+                yield rows.assign(**{n: np.concatenate(x) for n, x in zip(("sig", "lo", "hi", "c"), zip(*found))})
 
-    return docs.select("row_no", "text").mapInPandas(run, "k int, value long, row_no long, a int, c int, b int")
+    return docs.select("doc_id", "at", "text").mapInPandas(run, f"doc_id {kind}, at int, sig long, lo int, hi int, c int")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, end, like_doc_id, like_start, n_hashes`` per repeated passage.
+    """``doc_id, start, end, like_doc_id, like_start`` per passage that another text holds too.
 
-    ``start`` and ``end`` (exclusive) count words.  Each window is matched with
-    the first window that has the same minimum, not with all, so a passage in
-    many documents gives one row in each but the first.  Texts under 50 words
-    and nulls hold no passage; repeated rows match each other.
+    ``start`` and ``end`` (exclusive) count words.  Spans with one signature
+    are compared with the first and the last of them, not with each other, so
+    every document with a common passage gets a row while the work stays
+    linear.  Texts under 50 words and nulls hold no passage; rows with equal
+    ``doc_id`` and text are one document; an empty table gives no rows.
     """
     ship_package(docs.sparkSession)
-    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "text"), "numbered")
-    windows = stored(_windows(numbered), "windows")
-    where = F.struct("row_no", "c", "a", "b")
-    firsts = windows.groupBy("k", "value").agg(F.min(where).alias("o"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    hits = windows.join(firsts, ["k", "value"]).filter((F.col("row_no") != F.col("o.row_no")) | (F.col("c") != F.col("o.c")))
-    # Overlap of both windows in this text's positions, aligned at the minimum.
+    text = F.coalesce(F.col("text"), F.lit(""))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    located = docs.select("doc_id", F.xxhash64(text).bitwiseAND(2**31 - 1).cast("int").alias("at"), text.alias("text"))
+    windows = stored(_windows(located, kind), "windows")
+    often = windows.groupBy("sig").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("sig")
+    windows = stored(windows.join(often, "sig", "left_semi").withColumn("doc", F.struct("doc_id", "at")), "repeated")
+    place = F.struct("doc", "lo", "hi", "c")
+    ends = windows.groupBy("sig").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first.doc != last.doc")
     shift = F.col("c") - F.col("o.c")
-    hits = hits.select("k", "row_no", F.col("o.row_no").alias("like"), shift.alias("shift"),
-                       F.greatest("a", F.col("o.a") + shift).alias("lo"), F.least("b", F.col("o.b") + shift).alias("hi"))
-    hits = hits.filter(F.col("hi") - F.col("lo") + 1 >= SPAN - WIDTH + 1)
-    found = hits.groupBy("row_no", "like", "shift").agg(
-        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.count_distinct("k").alias("n_hashes")).filter(F.col("n_hashes") >= NEEDED)
-    ids = numbered.select("row_no", "doc_id")
-    return (found.join(ids, "row_no").join(ids.select(F.col("row_no").alias("like"), F.col("doc_id").alias("like_doc_id")), "like")
-            .select("doc_id", F.col("lo").alias("start"), (F.col("hi") + WIDTH).alias("end"), "like_doc_id",
-                    (F.col("lo") - F.col("shift")).alias("like_start"), "n_hashes"))
+    pairs = (windows.join(ends, "sig").select("doc", "lo", "hi", "c", F.explode(F.array("first", "last")).alias("o"))
+             .filter(F.col("doc") != F.col("o.doc"))
+             .groupBy("doc", F.col("o.doc").alias("like"), shift.alias("shift"))
+             .agg(F.min(F.greatest("lo", F.col("o.lo") + shift)).alias("lo"), F.max(F.least("hi", F.col("o.hi") + shift)).alias("hi")))
+    pairs = stored(pairs.filter("lo <= hi"), "pairs")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, right = None, None
+        for batch in batches:
+            found = []
+            for t, u, shift, lo, hi in zip(*[batch[c] for c in ("text", "like_text", "shift", "lo", "hi")]):
+                if u != last:
+                    last, right = u, shingle_hashes(u)
+                found.append([(a, b + SPAN, a - shift) for a, b in matching_stretches(shingle_hashes(t), right, shift, lo, hi)])
+            rows = batch[["doc_id", "like_doc_id"]].loc[batch.index.repeat([len(f) for f in found])].reset_index(drop=True)
+            spans = np.array([x for f in found for x in f], np.int64).reshape(-1, 3)
+            yield rows.assign(start=spans[:, 0], end=spans[:, 1], like_start=spans[:, 2])
+
+    texts = located.select(F.struct("doc_id", "at").alias("doc"), "text")
+    needed = pairs.select("doc").union(pairs.select("like")).distinct()
+    texts = stored(texts.join(needed, "doc", "left_semi").dropDuplicates(["doc"]), "texts")
+    return (pairs.join(texts, "doc").join(texts.select(F.col("doc").alias("like"), F.col("text").alias("like_text")), "like")
+            .select("doc.doc_id", F.col("like.doc_id").alias("like_doc_id"), "text", "like_text", "shift", "lo", "hi")
+            .mapInPandas(compare, f"doc_id {kind}, start int, end int, like_doc_id {kind}, like_start int"))

@@ -174,8 +174,8 @@ def test_repeated_passage_is_found(spark, nothing):
     passage = _words(rng, 70)
     texts = [" ".join(_words(rng, 80) + passage + _words(rng, 30 * i)) for i in range(4)] + [" ".join(_words(rng, 300)), None, "x"]
     got = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.doc_id for r in got} == {1, 2, 3} and {r.like_doc_id for r in got} == {0}
-    assert all(r.start <= 80 and r.end >= 150 for r in got)
+    assert {r.doc_id for r in got} == {r.like_doc_id for r in got} | {1, 2} == {0, 1, 2, 3}
+    assert all(70 <= r.start <= 80 and 150 <= r.end <= 160 and r.like_start == r.start for r in got)
     assert passages.repeated_passages(nothing).count() == 0
 
 
