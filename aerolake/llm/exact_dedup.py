@@ -14,22 +14,28 @@ from pyspark.sql import functions as F
 from aerolake.llm.text import write_scratch
 from aerolake.sources.tables import fresh_lake
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else every partition reserves several MB of disk, however small its state.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def _settle(spark, path: str, schema) -> DataFrame:
     """Run all waiting rows of ``path`` through the keyed state; one row per digest."""
     checkpoint = fresh_lake(spark, "copies").checkpoint("copies")
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_STORE}
+    for k, v in STATE_STORE.items():
+        spark.conf.set(k, v)
     try:
         (spark.readStream.schema(schema).parquet(path)
          .groupBy("digest").agg(F.max("locator").alias("keep"), F.count(F.lit(1)).alias("group_size"))
          .writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     state = spark.read.format("statestore").load(checkpoint)
     keep, size = [F.col("value")[f.name] for f in state.schema["value"].dataType.fields][-2:]
     return state.select(F.col("key.digest").alias("digest"), keep.alias("keep"), size.alias("group_size"))
