@@ -39,19 +39,34 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     return out
 
 
+def _sliding(pick: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every run of ``length`` neighbours."""
+    done = 1
+    while done < length:
+        step = min(done, length - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
 def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """``(left, centre, right)`` of all Cartesian-tree nodes spanning ``least`` values or more.
 
-    The leftmost of equal values is the minimum.
+    ``values`` are unsigned; the leftmost of equal values is the minimum.  Only
+    a value that is the minimum of some ``least`` neighbours has such a node,
+    and so have the smaller values next to it, so the tree is built of those.
     """
-    out, stack, v = [], [], values.tolist()
-    for i in range(len(v) + 1):
-        while stack and (i == len(v) or v[stack[-1]] > v[i]):
-            centre = stack.pop()
-            left = stack[-1] + 1 if stack else 0
+    n = len(values)
+    lows = np.pad(_sliding(np.minimum, values, least), least - 1)
+    spots = np.flatnonzero(values == _sliding(np.maximum, lows, least))
+    out, stack = [], []
+    for i, v in [*zip(spots.tolist(), values[spots].tolist()), (n, -1)]:
+        while stack and stack[-1][1] > v:
+            centre, _ = stack.pop()
+            left = stack[-1][0] + 1 if stack else 0
             if i - left >= least:
                 out.append((left, centre, i - 1))
-        stack.append(i)
+        stack.append((i, v))
     return out
 
 
@@ -80,16 +95,15 @@ def signatures(h: np.ndarray) -> tuple[np.ndarray, ...]:
     return sig[lo].view(np.int64), lo, np.r_[lo[1:], n] - 1, anchor[lo]
 
 
-def matching_stretches(left: np.ndarray, right: np.ndarray, shift: int, lo: int, hi: int) -> list[tuple[int, int]]:
+def matching_stretches(left: np.ndarray, right: np.ndarray, shift: int) -> list[tuple[int, int]]:
     """First and last start, in ``left``, of each run of spans that are at least 80% alike.
 
-    Looks at the starts from ``lo`` to ``hi``; ``shift`` is the distance of the two texts.
+    ``shift`` is how much later a span starts in ``left`` than in ``right``.
     """
-    lo, hi = max(lo, shift, 0), min(hi, len(left) - LENGTH, len(right) - LENGTH + shift)
-    if lo > hi:
+    lo, hi = max(shift, 0), min(len(left), len(right) + shift)
+    if hi - lo < LENGTH:
         return []
-    same = left[lo:hi + LENGTH] == right[lo - shift:hi - shift + LENGTH]
-    total = np.r_[0, np.cumsum(same)]
+    total = np.r_[0, np.cumsum(left[lo:hi] == right[lo - shift:hi - shift])]
     both = total[LENGTH:] - total[:-LENGTH]
     good = np.r_[False, 100 * both >= 80 * (2 * LENGTH - both), False]
     turns = np.flatnonzero(good[1:] != good[:-1])
@@ -128,18 +142,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shift = F.col("c") - F.col("o.c")
     pairs = (windows.join(ends, "sig").select("doc", "lo", "hi", "c", F.explode(F.array("first", "last")).alias("o"))
              .filter(F.col("doc") != F.col("o.doc"))
-             .groupBy("doc", F.col("o.doc").alias("like"), shift.alias("shift"))
-             .agg(F.min(F.greatest("lo", F.col("o.lo") + shift)).alias("lo"), F.max(F.least("hi", F.col("o.hi") + shift)).alias("hi")))
-    pairs = stored(pairs.filter("lo <= hi"), "pairs")
+             .filter(F.greatest("lo", F.col("o.lo") + shift) <= F.least("hi", F.col("o.hi") + shift))
+             .select("doc", F.col("o.doc").alias("like"), shift.alias("shift")).distinct())
+    pairs = stored(pairs, "pairs")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, right = None, None
         for batch in batches:
             found = []
-            for t, u, shift, lo, hi in zip(*[batch[c] for c in ("text", "like_text", "shift", "lo", "hi")]):
+            for t, u, shift in zip(batch["text"], batch["like_text"], batch["shift"]):
                 if u != last:
                     last, right = u, shingle_hashes(u)
-                found.append([(a, b + SPAN, a - shift) for a, b in matching_stretches(shingle_hashes(t), right, shift, lo, hi)])
+                found.append([(a, b + SPAN, a - shift) for a, b in matching_stretches(shingle_hashes(t), right, shift)])
             rows = batch[["doc_id", "like_doc_id"]].loc[batch.index.repeat([len(f) for f in found])].reset_index(drop=True)
             spans = np.array([x for f in found for x in f], np.int64).reshape(-1, 3)
             yield rows.assign(start=spans[:, 0], end=spans[:, 1], like_start=spans[:, 2])
@@ -148,5 +162,5 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     needed = pairs.select("doc").union(pairs.select("like")).distinct()
     texts = stored(texts.join(needed, "doc", "left_semi").dropDuplicates(["doc"]), "texts")
     return (pairs.join(texts, "doc").join(texts.select(F.col("doc").alias("like"), F.col("text").alias("like_text")), "like")
-            .select("doc.doc_id", F.col("like.doc_id").alias("like_doc_id"), "text", "like_text", "shift", "lo", "hi")
+            .select("doc.doc_id", F.col("like.doc_id").alias("like_doc_id"), "text", "like_text", "shift")
             .mapInPandas(compare, f"doc_id {kind}, start int, end int, like_doc_id {kind}, like_start int"))

@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,11 +175,23 @@ def test_repeated_passage_is_found(spark, nothing):
     passage = _words(rng, 70)
     texts = [" ".join(_words(rng, 80) + passage + _words(rng, 30 * i)) for i in range(4)] + [" ".join(_words(rng, 300)), None, "x"]
     got = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.doc_id for r in got} == {r.like_doc_id for r in got} | {1, 2} == {0, 1, 2, 3}
+    assert {r.doc_id for r in got} == {0, 1, 2, 3} and all(r.doc_id != r.like_doc_id for r in got)
     assert all(70 <= r.start <= 80 and 150 <= r.end <= 160 and r.like_start == r.start for r in got)
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_compact_windows_match_brute_force():
+    rng = random.Random(6)
+    for n, top in ((3, 9), (40, 3), (200, 10**6)):
+        v = [rng.randrange(top) for _ in range(n)]
+        want = set()
+        for c in range(n):
+            a = next((i + 1 for i in range(c - 1, -1, -1) if v[i] <= v[c]), 0)
+            b = next((i - 1 for i in range(c + 1, n) if v[i] < v[c]), n - 1)
+            want |= {(a, c, b)} if b - a + 1 >= 4 else set()
+        assert set(passages.compact_windows(np.array(v, np.uint64), 4)) == want
+
+
 def test_language_model_beats_single_words_on_held_out_text(spark, docs, rows, nothing):
     rng = random.Random(8)
     chain = {w: [rng.randrange(60) for _ in range(3)] for w in range(60)}
