@@ -126,10 +126,8 @@ class StreamSettings:
 
     max_messages_per_trigger: int = 200_000
     dedup_horizon: str = "10 minutes"
-    # Keys of the streaming de-duplication are hashed into this many state
-    # groups; each Python call judges one group's keys together.  Size it so a
-    # group's keys within the horizon stay in the thousands.
-    dedup_state_groups: int = 64
+    #: Clock time without rows after which a group of de-duplication state goes.
+    dedup_idle: str = "1 hour"
     window_size: str = "1 hour"
     window_lateness: str = "1 hour"
 

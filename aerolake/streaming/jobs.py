@@ -100,6 +100,7 @@ DEDUP_STATE = T.StructType([
     T.StructField("sensor_id", T.ArrayType(T.StringType())),
     T.StructField("event_us", T.ArrayType(T.LongType())),
     T.StructField("last_kept_us", T.ArrayType(T.LongType())),
+    T.StructField("newest_us", T.LongType()),
 ])
 DEDUP_OUT = T.StructType(list(schemas.BRONZE.fields) + [T.StructField("event_ts", T.TimestampType())])
 _DOUBLES = [f.name for f in schemas.BRONZE.fields if isinstance(f.dataType, T.DoubleType)]
@@ -119,18 +120,19 @@ def _restore_nan(df: DataFrame, cols: list[str]) -> DataFrame:
         df = df.withColumn(c, F.when((F.col("_nan").bitwiseAND(1 << i)) != 0, F.lit(float("nan"))).otherwise(F.col(c)))
     return df.drop("_nan")
 
-def _dedup_group(horizon_us: int):
+def _dedup_group(horizon_us: int, idle_ms: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         frames = list(batches)
         rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
+        newest_us = int(rows["_a"].max())
         remembered: dict = {}
         if state.exists:
-            sids, evs, lasts = state.get
-            remembered = {(s, e): a for s, e, a in zip(sids, evs, lasts) if a + horizon_us >= watermark_us}
+            sids, evs, lasts, newest_before = state.get
+            remembered = {(s, e): a for s, e, a in zip(sids, evs, lasts)}
+            newest_us = max(newest_us, newest_before)
         rows = rows.sort_values(["sensor_id", "_e", "_a", "msg_id"], kind="stable").reset_index(drop=True)
         first = ~rows.duplicated(["sensor_id", "_e"], keep="first")
         single = first & ~rows.duplicated(["sensor_id", "_e"], keep=False)
@@ -149,20 +151,21 @@ def _dedup_group(horizon_us: int):
                 arrivals = grp["_a"].to_numpy()
                 idx = grp.index.to_numpy()
                 last = remembered.get((sid, int(ev)))
-                i = 0 if last is None else int(np.searchsorted(arrivals, last + horizon_us, side="right"))
+                i = 0
                 while i < len(arrivals):
-                    keep[idx[i]] = True
-                    last = int(arrivals[i])
-                    i = int(np.searchsorted(arrivals, last + horizon_us, side="right"))
+                    at = int(arrivals[i])
+                    if last is not None and abs(at - last) <= horizon_us:
+                        at = last
+                    else:
+                        # Files can come out of order, so this may have arrived long before the last kept copy.
+                        keep[idx[i]] = True
+                        last = at if last is None else max(last, at)
+                    i = int(np.searchsorted(arrivals, at + horizon_us, side="right"))
                 remembered[(sid, int(ev))] = last
-        items = [(k, v) for k, v in remembered.items() if v + horizon_us >= watermark_us]
-        if items:
-            state.update(([k[0] for k, _ in items], [k[1] for k, _ in items], [v for _, v in items]))
-            expiry_ms = max(v for _, v in items) // 1000 + horizon_us // 1000
-            state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-        elif state.exists:
-            state.remove()
-        yield rows.loc[keep].drop(columns=["_a", "_e", "_group"])
+        items = [(k, v) for k, v in remembered.items() if v + horizon_us >= newest_us]
+        state.update(([k[0] for k, _ in items], [k[1] for k, _ in items], [v for _, v in items], newest_us))
+        state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + idle_ms)
+        yield rows.loc[keep].drop(columns=["_a", "_e", "_hour", "_clock"])
 
     return step
 
@@ -173,22 +176,24 @@ def deduplicate_stream(bronze: DataFrame, lake: Lake, settings: StreamSettings =
 
     Copies share a non-NULL sensor and event time.  Taken in order of arrival
     (then ``msg_id``), a copy is dropped when a kept copy arrived at most the
-    horizon earlier.  Keys are hashed into a fixed number of state groups, so
-    each Python call judges many keys at once with vectorised pandas; a
-    group's state holds only keys whose last kept copy is within the horizon
-    of the arrival watermark, and is removed once all have expired.  Rows
-    without a key bypass the state and are all kept.
+    horizon earlier.  Each sensor and hour of event time is one state group, so
+    groups stay small however much data there is.  A group remembers only keys
+    kept within the horizon before its newest arrival, and goes once it gets no
+    rows for ``dedup_idle`` of clock time.  No reading is dropped for being
+    late.  Rows without a key bypass the state and are all kept.
     """
     horizon_us = int(pd.Timedelta(settings.dedup_horizon).total_seconds() * 1_000_000)
     rows = refine.with_event_time(bronze)
     keyed = F.col("sensor_id").isNotNull() & F.col("event_ts").isNotNull()
-    stateful = (rows.filter(keyed).withWatermark("arrival_ts", settings.dedup_horizon)
+    idle_ms = int(pd.Timedelta(settings.dedup_idle).total_seconds() * 1000)
+    # A watermark on the clock lets idle groups expire but makes no reading late.
+    stateful = (rows.filter(keyed).withColumn("_clock", F.current_timestamp()).withWatermark("_clock", "1 second")
                 .withColumn("_a", F.unix_micros("arrival_ts"))
                 .withColumn("_e", F.unix_micros("event_ts"))
                 .withColumn("_nan", _nan_mask(_DOUBLES))
-                .withColumn("_group", F.pmod(F.xxhash64("sensor_id", "event_ts"), F.lit(settings.dedup_state_groups)))
-                .groupBy("_group")
-                .applyInPandasWithState(_dedup_group(horizon_us), _DEDUP_CARRY, DEDUP_STATE, "append",
+                .withColumn("_hour", F.floor(F.col("_e") / 3_600_000_000))
+                .groupBy("sensor_id", "_hour")
+                .applyInPandasWithState(_dedup_group(horizon_us, idle_ms), _DEDUP_CARRY, DEDUP_STATE, "append",
                                         GroupStateTimeout.EventTimeTimeout))
     stateful = _restore_nan(stateful, _DOUBLES)
     passthrough = rows.filter(~keyed).select(*DEDUP_OUT.fieldNames())
@@ -239,36 +244,35 @@ ALERT_STATE = T.StructType([
     T.StructField("last_us", T.LongType()),
     T.StructField("run_len", T.LongType()),
     T.StructField("run_key", T.StringType()),
-    T.StructField("offsets_seen", T.LongType()),
-    T.StructField("skew_us", T.DoubleType()),
+    T.StructField("offsets", T.ArrayType(T.LongType())),
 ])
 
-# Readings whose offsets seed a sensor's clock-skew estimate in the alert stream.
-SKEW_SEED_READINGS = 51
+# Device clocks are at most this many seconds off; larger offsets are late arrivals.
+MAX_SKEW_S = 60
 
 
 def _alert_group(rules: HealthRules):
     gap_us = int(rules.max_gap_s * 1_000_000)
     late_us = rules.late_threshold_s * 1_000_000
-    measures = list(rules.stuck_measures)
+    measures, min_run, reach = list(rules.stuck_measures), rules.stuck_min_run, MAX_SKEW_S
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values(["event_us", "msg_id"], kind="stable")
         if state.exists:
-            last_us, run_len, run_key, seen, skew = state.get
+            last_us, run_len, run_key, offsets = state.get
         else:
-            last_us, run_len, run_key, seen, skew = None, 0, None, 0, None
-        seeds = [] if seen >= SKEW_SEED_READINGS else list((rows["event_us"] - rows["arrival_us"]).tolist())
-        if seeds:
-            seeds = seeds[: SKEW_SEED_READINGS - seen]
-            seeds.sort()
-            skew = float(seeds[len(seeds) // 2]) if skew is None else skew
-            seen += len(seeds)
+            last_us, run_len, run_key, offsets = None, 0, None, [0] * (2 * reach + 1)
+        # One counter per whole second of offset, so the median follows all readings seen.
+        ahead = ((rows["event_us"] - rows["arrival_us"]) / 1e6).round()
+        counts = np.array(offsets) + np.bincount(
+            (ahead[ahead.abs() <= reach] + reach).astype(int), minlength=2 * reach + 1)
+        seen = np.cumsum(counts)
+        skew = (int(np.searchsorted(seen, seen[-1] / 2)) - reach) * 1e6 if seen[-1] else 0.0
         out = []
         sensor = key[0]
         for r in rows.itertuples(index=False):
             e, a = r.event_us, r.arrival_us
-            delay = (a - e) + (skew or 0.0)
+            delay = (a - e) + skew
             if delay > late_us:
                 out.append((sensor, "late", r.event_ts, r.msg_id, delay / 1e6))
             if last_us is not None and e <= last_us:
@@ -279,10 +283,10 @@ def _alert_group(rules: HealthRules):
             mkey = "|".join(repr(getattr(r, m)) for m in measures) + f"|{r.nan_mask}"
             run_len = run_len + 1 if mkey == run_key else 1
             run_key = mkey
-            if run_len == rules.stuck_min_run:
+            if run_len == min_run:
                 out.append((sensor, "stuck", r.event_ts, r.msg_id, float(run_len)))
             last_us = e
-        state.update((last_us, run_len, run_key, seen, skew))
+        state.update((last_us, run_len, run_key, counts.tolist()))
         yield pd.DataFrame(out, columns=ALERT_OUT.fieldNames())
 
     return step
@@ -293,7 +297,7 @@ def sensor_health_alerts(bronze: DataFrame, lake: Lake, rules: HealthRules = DEF
     """Raise stuck, gap and late alerts per sensor as readings arrive.
 
     Per-sensor state holds the last event time, the current run of identical
-    measures and a clock-skew estimate (median offset of the first readings).
+    measures and counts of clock offsets, whose median is the skew.
     A reading not newer than the last one seen (a late reading, or a resend
     of the last one) is checked for lateness only.
     State per sensor is a handful of values, and the per-sensor work of a

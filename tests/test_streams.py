@@ -120,6 +120,33 @@ def test_dedup_stream_keeps_copies_beyond_horizon_across_batches(spark, tmp_path
     assert kept == [1, 3, 5]
 
 
+def test_dedup_stream_keeps_unique_readings_whatever_the_order_of_files(spark, tmp_path):
+    start = dt.datetime(2026, 3, 2, 6, 0)
+    landing = tmp_path / "bronze"
+    # Made-up unique readings, half an hour apart, the newest landed first.
+    for i in (2, 1, 0):
+        row = (i, "snr-1", f"2026-03-02T06:0{i}:00Z", 500.0, 60.0, 20.0, 51.7, 5.3, 50.0, start + dt.timedelta(minutes=30 * i))
+        spark.createDataFrame([row], schemas.BRONZE).coalesce(1).write.mode("append").parquet(str(landing))
+    lake = fresh_lake(spark, "dedup-order")
+    jobs.deduplicate_stream(spark.readStream.schema(schemas.BRONZE).option("maxFilesPerTrigger", 1).parquet(str(landing)),
+                            lake).awaitTermination()
+    assert {r.msg_id for r in read_table(spark, lake, "bronze_dedup", jobs.DEDUP_OUT).collect()} == {0, 1, 2}
+
+
+def test_late_first_reading_does_not_hide_later_ones(spark, tmp_path):
+    landing = tmp_path / "bronze"
+    # Made-up readings that arrive 300, 0 and 300 seconds late, one in each micro-batch.
+    for i, late in enumerate((300, 0, 300)):
+        sent = dt.datetime(2026, 3, 2, 6, 0, 10 * i)
+        row = (i, "snr-1", f"{sent:%Y-%m-%dT%H:%M:%SZ}", 500.0 + i, 60.0, 20.0, 51.7, 5.3, 50.0, sent + dt.timedelta(seconds=late))
+        spark.createDataFrame([row], schemas.BRONZE).coalesce(1).write.mode("append").parquet(str(landing))
+    lake = fresh_lake(spark, "alerts")
+    jobs.sensor_health_alerts(spark.readStream.schema(schemas.BRONZE).option("maxFilesPerTrigger", 1).parquet(str(landing)),
+                              lake).awaitTermination()
+    alerts = read_table(spark, lake, "health_alerts", jobs.ALERT_OUT).collect()
+    assert {r.msg_id for r in alerts if r.alert == "late"} == {0, 2}
+
+
 def test_windowed_zone_stream_emits_only_final_windows(spark, folder):
     got = {(r.zone, r.window_start): r for r in streams.windowed_zone_stream(spark, folder).collect()}
     silver = batch.silver(spark, folder).filter(F.col("event_ts").isNotNull())
