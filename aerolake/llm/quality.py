@@ -3,10 +3,11 @@
 Every document gets counts of symbols, repeated lines and repeated word
 windows.  A labelled holdout then decides, per stratum (language), how strict
 each rule may be: a cutoff is allowed only if an exact binomial test shows
-that it rejects at most ``alpha / rules`` of the good documents, at a
-confidence corrected for every cutoff tried (Bonferroni).  The strictest
-allowed cutoff is used; a stratum with too few labels gets none, so nothing
-of it is rejected on unproven grounds.
+that it rejects at most ``alpha / rules`` of the good documents.  Cutoffs are
+tested from the loosest to the strictest up to the first that fails, so the
+confidence is corrected for strata and rules (Bonferroni) but not for the
+number of cutoffs.  The strictest allowed cutoff is used; a stratum with too
+few labels gets none, so nothing of it is rejected on unproven grounds.
 """
 
 from __future__ import annotations
@@ -84,7 +85,9 @@ def fit_cutoffs(holdout: DataFrame, alpha: float, delta: float) -> DataFrame:
         *[F.count_if(_share(r) > c).alias(f"{r}_{c}") for r in RULES for c in CUTOFFS])
     strata = counts.agg(F.count(F.lit(1)).alias("n_strata"))
     risk = alpha / len(RULES)
-    tries = F.col("n_strata") * len(RULES) * len(CUTOFFS)
+    # A stricter cutoff rejects no fewer documents, so its test passes only if
+    # those of all looser ones do: the strictest that passes ends the sequence.
+    tries = F.col("n_strata") * len(RULES)
     tests = counts.join(F.broadcast(strata)).select("stratum", "n", tries.alias("tries"), F.explode(F.array(*[
         F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff"), F.col(f"{r}_{c}").alias("k"))
         for r in RULES for c in CUTOFFS])).alias("t")).select("stratum", "n", "tries", "t.*")
@@ -95,7 +98,7 @@ def fit_cutoffs(holdout: DataFrame, alpha: float, delta: float) -> DataFrame:
         *[F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"cut_{r}") for r in RULES])
 
 
-def judge(docs: DataFrame, labels: DataFrame, keep: list[str], alpha: float = 0.01,
+def judge(docs: DataFrame, labels: DataFrame, keep: list[str], alpha: float = 0.05,
           delta: float = 0.05) -> DataFrame:
     """``row`` (the ``keep`` columns), the counts, ``base_failed`` and ``kept`` for every document.
 
@@ -110,8 +113,8 @@ def judge(docs: DataFrame, labels: DataFrame, keep: list[str], alpha: float = 0.
     stratum = F.coalesce(F.col("row.lang"), F.lit(""))
     holdout = judged.select(F.col("row.doc_id").alias("id"), stratum.alias("stratum"), *FEATURES).join(
         good, F.col("id") == F.col("good_id"), "left_semi")
-    # A stratum needs log(tries / delta) / risk good labels (over a thousand by
-    # default) to get a row, so this table stays far below the holdout's size.
+    # A stratum needs log(tries / delta) / risk good labels (over 300 for four
+    # languages) to get a row, so this table stays far below the holdout's size.
     cuts = F.broadcast(fit_cutoffs(holdout, alpha, delta))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     over = [F.coalesce(_share(r) > F.col(f"cut_{r}"), F.lit(False)) for r in RULES]

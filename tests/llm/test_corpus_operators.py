@@ -140,6 +140,16 @@ def test_cutoffs_reject_few_good_documents(spark):
     assert cuts["large"].cut_symbols == 100 and cuts["large"].cut_repeats == 20 and "small" not in cuts
 
 
+def test_a_few_hundred_labels_a_language_reject_symbols(spark):
+    plain = " ".join(f"word{i}" for i in range(30))
+    docs = spark.range(4 * 350).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("l"), F.col("id") % 4).alias("lang"),
+        F.when(F.col("id") < 40, plain + " " + " ".join(f"#{i}" for i in range(20))).otherwise(plain).alias("text"))
+    labels = docs.select("doc_id", F.when(F.col("doc_id") < 40, 0).otherwise(1).alias("quality"))
+    got = quality.judge(docs, labels, ["doc_id"]).select("row.doc_id", "base_failed", "kept").collect()
+    assert len(got) == 1400 and all(r.kept == (r.doc_id >= 40) and not r.base_failed for r in got)
+
+
 def test_shards_are_even_and_slots_gapless(spark, nothing):
     df = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 97 + 1).alias("size"), F.col("id").alias("text_crc32"))
     got = sharding.shard_rows(df, 16).groupBy("shard").agg(
