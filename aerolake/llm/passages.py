@@ -1,10 +1,14 @@
-"""Near-repeated passages found through compact windows of min-hashes.
+"""Near-repeated passages found through the rarest shingles of every span.
 
-For one hash function, the shingle with the smallest hash in a span stays the
-same for all spans inside a compact window around it; the windows of a text are
-the nodes of the Cartesian tree over its hashes.  Where the windows of all hash
-functions overlap, all 50-word spans share one signature.  Spans of different
-texts with equal signatures are then compared word by word.
+Two 50-word spans repeat each other when the sets of their 5-word shingles have
+a Jaccard similarity of 0.8 or more.  Such spans have 41 of 46 shingles in
+common, so in any fixed order of all shingles they share one of their first six
+(the prefix).  Rare shingles come first, so a passage that many texts quote is
+in the prefix only of spans that lie almost wholly inside it.
+
+Texts with a common prefix shingle are first compared with one of them, which
+settles widely copied passages in linear work.  Spans that this leaves without
+a match are then compared with all other texts that share their shingle.
 """
 
 from __future__ import annotations
@@ -17,14 +21,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.llm.similarity_join import CELLS, shingle_frequencies
 from aerolake.llm.text import ship_package, stored
 
 SPAN = 50
 WIDTH = 5
-HASHES = 3
 #: Shingles in a span.
 LENGTH = SPAN - WIDTH + 1
+#: Spans of 46 shingles each are alike from 41 common ones on.
+PREFIX = LENGTH - 41 + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
+LAST = np.uint64(2**64 - 1)
+#: Spans ranked at a time, which bounds memory for long texts.
+CHUNK = 16_384
 
 
 def shingle_hashes(text: str | None) -> np.ndarray:
@@ -33,134 +42,160 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     if len(found) < WIDTH:
         return np.empty(0, np.uint64)
     h = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
-    out = np.zeros(len(h) - WIDTH + 1, np.uint64)
+    out = np.full(len(h) - WIDTH + 1, WIDTH, np.uint64)
     for i in range(WIDTH):
         out = (out ^ (out >> np.uint64(31))) * MIX + h[i:len(h) - WIDTH + 1 + i]
     return out
 
 
-def _sliding(pick: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every run of ``length`` neighbours."""
-    done = 1
-    while done < length:
-        step = min(done, length - done)
-        values = pick(values[:-step], values[step:])
-        done += step
-    return values
+def prefixes(h: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``sig, lo, hi``: each shingle in the prefix of some span, and the first and last start of such spans.
 
+    ``often`` holds the frequency of each cell of shingles.
+    """
+    n = len(h) - LENGTH + 1
+    if n <= 0:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    count = np.minimum(often[(h % np.uint64(CELLS)).astype(np.int64)], 2**24 - 2).astype(np.uint64)
+    rank = (count << np.uint64(40)) | (h >> np.uint64(24))
+    order = np.argsort(h, kind="stable")
+    before = np.full(len(h), -1)
+    again = np.flatnonzero(h[order[1:]] == h[order[:-1]])
+    before[order[again + 1]] = order[again]
+    lo, hi = np.full(len(h), -1), np.full(len(h), -1)
+    for at in range(0, n, CHUNK):
+        starts = np.arange(at, min(n, at + CHUNK))[:, None]
+        part = slice(at, int(starts[-1, 0]) + LENGTH)
+        ranks = np.lib.stride_tricks.sliding_window_view(rank[part], LENGTH)
+        if len(again):  # a shingle counts once in a span
+            ranks = np.where(np.lib.stride_tricks.sliding_window_view(before[part], LENGTH) >= starts, LAST, ranks)
+        spots = np.argpartition(ranks, PREFIX - 1, axis=1)[:, :PREFIX]
+        real = np.take_along_axis(ranks, spots, 1) != LAST
+        spots, starts = (spots + starts)[real], np.broadcast_to(starts, spots.shape)[real]
+        hi[spots] = starts  # of repeated indices the last one is written
+        first = np.full(len(h), -1)
+        first[spots[::-1]] = starts[::-1]
+        lo = np.where(lo < 0, first, lo)
+    used = np.flatnonzero(lo >= 0)
+    return h[used].view(np.int64), lo[used], hi[used]
+
+
+def _holders(h: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Shingles in order, each with a run ``lo`` to ``hi`` of starts whose spans hold it, and all spans' set sizes."""
+    order = np.argsort(h, kind="stable")
+    s = h[order]
+    new = (s[1:] != s[:-1]) | (np.diff(order) > LENGTH)
+    first, last = np.flatnonzero(np.r_[True, new]), np.flatnonzero(np.r_[new, True])
+    n = len(h) - LENGTH + 1
+    lo, hi = np.maximum(order[first] - LENGTH + 1, 0), np.minimum(order[last], n - 1)
+    return s[first], order[first] - LENGTH + 1, order[last], _covering(lo, hi, n)
 
-def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """``(left, centre, right)`` of all Cartesian-tree nodes spanning ``least`` values or more.
 
-    ``values`` are unsigned; the leftmost of equal values is the minimum.  Only
-    a value that is the minimum of some ``least`` neighbours has such a node,
-    and so have the smaller values next to it, so the tree is built of those.
-    """
-    n = len(values)
-    lows = np.pad(_sliding(np.minimum, values, least), least - 1)
-    spots = np.flatnonzero(values == _sliding(np.maximum, lows, least))
-    out, stack = [], []
-    for i, v in [*zip(spots.tolist(), values[spots].tolist()), (n, -1)]:
-        while stack and stack[-1][1] > v:
-            centre, _ = stack.pop()
-            left = stack[-1][0] + 1 if stack else 0
-            if i - left >= least:
-                out.append((left, centre, i - 1))
-        stack.append((i, v))
-    return out
+def _covering(lo: np.ndarray, hi: np.ndarray, n: int) -> np.ndarray:
+    """How many of the ranges ``lo`` to ``hi`` cover each of ``n`` places."""
+    return np.cumsum(np.bincount(lo, minlength=n + 1) - np.bincount(hi + 1, minlength=n + 1))[:n]
 
 
-def signatures(h: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of span starts with one signature: ``sig, lo, hi, centre`` (all inclusive positions).
+def matching_stretches(left: np.ndarray, right: np.ndarray) -> list[tuple[int, int, int]]:
+    """First and last start, in ``left``, of each run of spans that ``right`` repeats, and where in ``right``.
 
-    ``centre`` is where the first hash function has its minimum, which aligns
-    spans of different texts.
-    """
-    n = len(h) - LENGTH + 1
-    if n <= 0:
-        return (np.empty(0, np.int64),) * 4
-    sig, anchor = np.zeros(n, np.uint64), None
-    for k in range(HASHES):
-        x = (h ^ np.uint64(k * 0x5851F42D4C957F2D % 2**64)) * MIX
-        x ^= x >> np.uint64(29)
-        x *= np.uint64(0xBF58476D1CE4E5B9)
-        a, c, b = np.array(compact_windows(x, LENGTH), np.int64).T
-        # The spans around each centre; together they cover every start once.
-        first, last = np.maximum(a, c - LENGTH + 1), np.minimum(c, b - LENGTH + 1)
-        order = np.argsort(first)
-        centre = np.repeat(c[order], (last - first + 1)[order])
-        anchor = centre if anchor is None else anchor
-        sig = (sig ^ (sig >> np.uint64(31))) * MIX + x[centre]
-    lo = np.flatnonzero(np.r_[True, sig[1:] != sig[:-1]])
-    return sig[lo].view(np.int64), lo, np.r_[lo[1:], n] - 1, anchor[lo]
-
-
-def matching_stretches(left: np.ndarray, right: np.ndarray, shift: int) -> list[tuple[int, int]]:
-    """First and last start, in ``left``, of each run of spans that are at least 80% alike.
-
-    ``shift`` is how much later a span starts in ``left`` than in ``right``.
+    Spans are compared as sets of shingles at every shift that can give the most
+    common shingles, so words may be inserted, left out or moved.
     """
-    lo, hi = max(shift, 0), min(len(left), len(right) + shift)
-    if hi - lo < LENGTH:
+    if min(len(left), len(right)) < LENGTH:
+        return []
+    (s, a, b, sizes), (r, c, d, others) = _holders(left), _holders(right)
+    low, high = np.searchsorted(r, s), np.searchsorted(r, s, "right")
+    times = high - low
+    i = np.repeat(np.arange(len(s)), times)
+    j = np.arange(len(i)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
+    need = -(-4 * int(sizes.min()) // 5)
+    if len(i) < need:
+        return []
+    a, b, c, d = a[i], b[i], c[j], d[j]
+    # The best shift lies between the shifts of the shingles that both spans hold.
+    spots = np.unique(np.r_[a - c, b - d])
+    near = np.diff(spots) <= 2 * LENGTH
+    shifts = np.unique(np.concatenate([spots, *[np.arange(x, y) for x, y in zip(spots[:-1][near], spots[1:][near])]]))
+    base = int((a - d).min())
+    common = _covering(a - d - base, b - c - base, int((b - c).max()) - base + 1)
+    most, shift = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+    for t in shifts[common[shifts - base] >= need].tolist():
+        first, end = max(t, 0), min(len(sizes), len(others) + t)
+        lo, hi = np.maximum(np.maximum(a, c + t), first), np.minimum(np.minimum(b, d + t), end - 1)
+        ok = lo <= hi
+        if ok.any():
+            both = _covering(lo[ok] - first, hi[ok] - first, end - first)
+            alike = 100 * both >= 80 * (sizes[first:end] + others[first - t:end - t] - both)
+            better = first + np.flatnonzero(alike & (both > most[first:end]))
+            most[better], shift[better] = both[better - first], t
+    good = np.flatnonzero(most)
+    if not len(good):
         return []
-    total = np.r_[0, np.cumsum(left[lo:hi] == right[lo - shift:hi - shift])]
-    both = total[LENGTH:] - total[:-LENGTH]
-    good = np.r_[False, 100 * both >= 80 * (2 * LENGTH - both), False]
-    turns = np.flatnonzero(good[1:] != good[:-1])
-    return [(lo + int(a), lo + int(b) - 1) for a, b in zip(turns[::2], turns[1::2])]
+    cut = np.flatnonzero((np.diff(good) > 1) | (np.abs(np.diff(shift[good])) >= SPAN)) + 1
+    return [(int(x[0]), int(x[-1]), int(x[0] - shift[x[0]])) for x in np.split(good, cut)]
 
 
-def _windows(docs: DataFrame, kind: str) -> DataFrame:
+def _prefix_rows(docs: DataFrame, kind: str) -> DataFrame:
+    often = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [signatures(shingle_hashes(t)) for t in batch.pop("text")]
+            found = [prefixes(shingle_hashes(t), often.value) for t in batch.pop("text")]
             if found:
                 rows = batch.loc[batch.index.repeat([len(f[0]) for f in found])].reset_index(drop=True)
-                yield rows.assign(**{n: np.concatenate(x) for n, x in zip(("sig", "lo", "hi", "c"), zip(*found))})
-
-    return docs.select("doc_id", "at", "text").mapInPandas(run, f"doc_id {kind}, at int, sig long, lo int, hi int, c int")
+                yield rows.assign(**{n: np.concatenate(x) for n, x in zip(("sig", "lo", "hi"), zip(*found))})
 
+    return docs.select("doc_id", "at", "text").mapInPandas(run, f"doc_id {kind}, at int, sig long, lo int, hi int")
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, end, like_doc_id, like_start`` per passage that another text holds too.
 
-    ``start`` and ``end`` (exclusive) count words.  Spans with one signature
-    are compared with the first and the last of them, not with each other, so
-    every document with a common passage gets a row while the work stays
-    linear.  Texts under 50 words and nulls hold no passage; rows with equal
-    ``doc_id`` and text are one document; an empty table gives no rows.
-    """
-    ship_package(docs.sparkSession)
-    text = F.coalesce(F.col("text"), F.lit(""))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    located = docs.select("doc_id", F.xxhash64(text).bitwiseAND(2**31 - 1).cast("int").alias("at"), text.alias("text"))
-    windows = stored(_windows(located, kind), "windows")
-    often = windows.groupBy("sig").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("sig")
-    windows = stored(windows.join(often, "sig", "left_semi").withColumn("doc", F.struct("doc_id", "at")), "repeated")
-    place = F.struct("doc", "lo", "hi", "c")
-    ends = windows.groupBy("sig").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first.doc != last.doc")
-    shift = F.col("c") - F.col("o.c")
-    pairs = (windows.join(ends, "sig").select("doc", "lo", "hi", "c", F.explode(F.array("first", "last")).alias("o"))
-             .filter(F.col("doc") != F.col("o.doc"))
-             .filter(F.greatest("lo", F.col("o.lo") + shift) <= F.least("hi", F.col("o.hi") + shift))
-             .select("doc", F.col("o.doc").alias("like"), shift.alias("shift")).distinct())
-    pairs = stored(pairs, "pairs")
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _compare(pairs: DataFrame, located: DataFrame, kind: str) -> DataFrame:
+    """``doc, like, start, last, like_start`` per run of spans of ``doc`` that ``like`` repeats."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, right = None, None
         for batch in batches:
             found = []
-            for t, u, shift in zip(batch["text"], batch["like_text"], batch["shift"]):
+            for t, u in zip(batch.pop("text"), batch.pop("like_text")):
                 if u != last:
                     last, right = u, shingle_hashes(u)
-                found.append([(a, b + SPAN, a - shift) for a, b in matching_stretches(shingle_hashes(t), right, shift)])
-            rows = batch[["doc_id", "like_doc_id"]].loc[batch.index.repeat([len(f) for f in found])].reset_index(drop=True)
+                found.append(matching_stretches(shingle_hashes(t), right))
+            rows = batch.loc[batch.index.repeat([len(f) for f in found])].reset_index(drop=True)
             spans = np.array([x for f in found for x in f], np.int64).reshape(-1, 3)
-            yield rows.assign(start=spans[:, 0], end=spans[:, 1], like_start=spans[:, 2])
+            yield rows.assign(start=spans[:, 0], last=spans[:, 1], like_start=spans[:, 2])
 
     texts = located.select(F.struct("doc_id", "at").alias("doc"), "text")
     needed = pairs.select("doc").union(pairs.select("like")).distinct()
     texts = stored(texts.join(needed, "doc", "left_semi").dropDuplicates(["doc"]), "texts")
-    return (pairs.join(texts, "doc").join(texts.select(F.col("doc").alias("like"), F.col("text").alias("like_text")), "like")
-            .select("doc.doc_id", F.col("like.doc_id").alias("like_doc_id"), "text", "like_text", "shift")
-            .mapInPandas(compare, f"doc_id {kind}, start int, end int, like_doc_id {kind}, like_start int"))
+    found = (pairs.join(texts, "doc").join(texts.select(F.col("doc").alias("like"), F.col("text").alias("like_text")), "like")
+             .select("doc.doc_id", "doc.at", F.col("like.doc_id").alias("like_id"), F.col("like.at").alias("like_at"), "text", "like_text")
+             .mapInPandas(run, f"doc_id {kind}, at int, like_id {kind}, like_at int, start int, last int, like_start int"))
+    return stored(found.select(F.struct("doc_id", "at").alias("doc"), F.col("like_id").alias("like_doc_id"),
+                               "start", "last", "like_start"), "passages")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """``doc_id, start, end, like_doc_id, like_start`` per passage that another text holds too.
+
+    ``start`` and ``end`` (exclusive) count words.  Every passage is listed with
+    at least one text that repeats it, not with all of them.  Texts under 50
+    words and nulls hold no passage; rows with equal ``doc_id`` and text are one
+    document; an empty table gives no rows.
+    """
+    ship_package(docs.sparkSession)
+    text = F.coalesce(F.col("text"), F.lit(""))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    located = docs.select("doc_id", F.xxhash64(text).bitwiseAND(2**31 - 1).cast("int").alias("at"), text.alias("text"))
+    rows = stored(_prefix_rows(located, kind), "prefixes").withColumn("doc", F.struct("doc_id", "at")).drop("doc_id", "at")
+    hubs = rows.groupBy("sig").agg(F.min("doc").alias("hub"), F.max("doc").alias("top"), F.count(F.lit(1)).alias("size"))
+    shared = stored(rows.join(hubs.filter("hub != top"), "sig"), "shared")
+    first = stored(shared.select("doc", F.when(F.col("doc") == F.col("hub"), F.col("top")).otherwise(F.col("hub")).alias("like"))
+                   .distinct(), "pairs")
+    found = _compare(first, located, kind)
+    # With two rows a shingle has no other text to offer.
+    more = shared.filter("size > 2")
+    done = found.select(F.col("doc").alias("d"), "start", "last")
+    alone = more.join(done, (F.col("doc") == F.col("d")) & (F.col("start") <= F.col("lo")) & (F.col("last") >= F.col("hi")), "left_anti")
+    rest = (alone.select("sig", "doc").join(more.select("sig", F.col("doc").alias("like")), "sig").filter("doc != like")
+            .select("doc", "like").distinct().join(first, ["doc", "like"], "left_anti"))
+    found = found.unionByName(_compare(stored(rest, "pairs"), located, kind))
+    return found.select("doc.doc_id", "start", (F.col("last") + SPAN).alias("end"), "like_doc_id", "like_start")

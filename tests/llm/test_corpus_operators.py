@@ -8,7 +8,6 @@ import os
 import random
 import re
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -190,16 +189,34 @@ def test_repeated_passage_is_found(spark, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
-def test_compact_windows_match_brute_force():
-    rng = random.Random(6)
-    for n, top in ((3, 9), (40, 3), (200, 10**6)):
-        v = [rng.randrange(top) for _ in range(n)]
-        want = set()
-        for c in range(n):
-            a = next((i + 1 for i in range(c - 1, -1, -1) if v[i] <= v[c]), 0)
-            b = next((i - 1 for i in range(c + 1, n) if v[i] < v[c]), n - 1)
-            want |= {(a, c, b)} if b - a + 1 >= 4 else set()
-        assert set(passages.compact_windows(np.array(v, np.uint64), 4)) == want
+def _alike_spans(a, b):
+    """Starts of the 50-word spans of ``a`` that ``b`` repeats, by brute force."""
+    def spans(text):
+        w = text.split()
+        return [{tuple(w[k:k + 5]) for k in range(i, i + 46)} for i in range(len(w) - 49)]
+
+    others = spans(b)
+    known = set().union(*others)
+    return {i for i, x in enumerate(spans(a)) if len(x & known) > 0.8 * len(x) - 1 and any(100 * len(x & y) >= 80 * len(x | y) for y in others)}
+
+
+def test_passages_match_brute_force(spark):
+    """Copies with words changed, inserted and left out; a quote of part of them comes first and last."""
+    rng = random.Random(11)
+    texts = []
+    for _ in range(3):
+        passage = _words(rng, 60)
+        quote = passage[10:45]
+        texts.append(" ".join(_words(rng, 40) + quote + _words(rng, 40)))
+        for edit in ("change", "insert", "delete", "none"):
+            w, at = list(passage), rng.randrange(20, 40)
+            w[at:at + (edit in ("change", "delete"))] = ["new"] * (edit in ("change", "insert"))
+            texts.append(" ".join(_words(rng, 30) + w + _words(rng, 30)))
+    texts += texts[::5]
+    texts += ["again and again " * 40, "again and again " * 30 + "x"]
+    want = {(i, s) for i, a in enumerate(texts) for j, b in enumerate(texts) if i != j for s in _alike_spans(a, b)}
+    got = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, s) for r in got for s in range(r.start, r.end - 49)} == want
 
 
 def test_language_model_beats_single_words_on_held_out_text(spark, docs, rows, nothing):
