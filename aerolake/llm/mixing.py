@@ -1,8 +1,8 @@
 """Mixing sources to target weights by iterative proportional fitting.
 
 Word counts per (source, language, topic) cell are raked until their totals
-match the targets of all three margins.  Documents are then sampled with the
-probability their cell was given.
+match the targets of all three margins.  Documents are then sampled, or
+repeated, at the rate their cell was given.
 """
 
 from __future__ import annotations
@@ -53,11 +53,13 @@ def rake(cells: DataFrame, temperature: float, tolerance: float = 0.001, max_rou
 
 
 def sample_to_mix(docs: DataFrame, keep: list[str], temperature: float = 0.7, seed: int = 7) -> DataFrame:
-    """``row`` (the ``keep`` columns), margins, ``n_tokens``, ``probability``, ``weight`` and ``sampled``.
+    """``row`` (the ``keep`` columns), margins, ``n_tokens``, ``probability``, ``weight``, ``sampled`` and ``copies``.
 
     A cell with more words than its raked total is thinned to that total; the
     others are kept whole, and ``weight`` (1 or more) says how often their
-    documents should count to reach it.  The draw is a hash of
+    documents should count to reach it.  ``copies`` is how often a document
+    enters the mix: 0 if not sampled, else the whole part of its weight, plus
+    one as often as the rest of the weight says.  The draw is a hash of
     ``doc_id`` and text, so reruns agree.  Null source or language is a value
     of its own; documents without words count as one word.
     """
@@ -72,4 +74,13 @@ def sample_to_mix(docs: DataFrame, keep: list[str], temperature: float = 0.7, se
     rates = cells.select(*MARGINS, F.least(rate, F.lit(1.0)).alias("probability"), F.greatest(rate, F.lit(1.0)).alias("weight"))
     uniform = F.pmod("draw", F.lit(2**40)) / F.lit(float(2**40))
     return df.join(rates, list(MARGINS)).select(
-        "row", *MARGINS, "n_tokens", "probability", "weight", (uniform < F.col("probability")).alias("sampled"))
+        "row", *MARGINS, "n_tokens", "probability", "weight", (uniform < F.col("probability")).alias("sampled"),
+        F.when(uniform >= F.col("probability"), 0).otherwise(
+            F.floor("weight") + F.when((F.col("weight") > 1) & (uniform < F.col("weight") - F.floor("weight")), 1).otherwise(0))
+        .cast("int").alias("copies"))
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """``docs`` with every row dropped, kept or repeated so that word counts follow the target mix."""
+    drawn = sample_to_mix(docs, docs.columns).filter("copies > 0")
+    return drawn.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

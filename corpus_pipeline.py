@@ -29,8 +29,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A sample whose source, language and topic shares follow the target mix."""
-    return mixing.sample_to_mix(docs, docs.columns).filter("sampled").select("row.*")
+    """Documents sampled or repeated so that source, language and topic shares follow the target mix."""
+    return mixing.mixed(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

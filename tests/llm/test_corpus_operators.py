@@ -164,6 +164,19 @@ def test_mix_reaches_its_margins(docs, rows, nothing):
     assert mixing.sample_to_mix(nothing, ["doc_id"]).count() == 0
 
 
+def test_mixed_documents_have_the_target_shares(spark):
+    docs = spark.range(6000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 20 == 0, "small").otherwise("large").alias("source"),
+        F.when(F.col("id") % 7 < 2, "de").otherwise("en").alias("lang"), F.lit("ten words of text " * 5).alias("text"))
+    out = mixing.mixed(docs)
+    assert out.columns == docs.columns
+    for margin in ("source", "lang"):
+        before, after = ({r[0]: r[1] for r in d.groupBy(margin).count().collect()} for d in (docs, out))
+        goal = {k: n ** 0.7 for k, n in before.items()}
+        for k in goal:
+            assert abs(after[k] / sum(after.values()) - goal[k] / sum(goal.values())) < 0.02
+
+
 def test_chat_examples_read_back_exactly(spark):
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "a<||b<|"), (1, 2, "user", None),
              (1, 3, "assistant", "<"), (1, 4, "us\ner", "tail"), (2, 0, None, "x"), (None, None, "assistant", "")]
