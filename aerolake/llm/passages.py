@@ -193,7 +193,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     found = _compare(first, located, kind)
     # With two rows a shingle has no other text to offer.
     more = shared.filter("size > 2")
-    done = found.select(F.col("doc").alias("d"), "start", "last")
+    done = found.select(F.col("doc").alias("d"), "start", "last").distinct()
     alone = more.join(done, (F.col("doc") == F.col("d")) & (F.col("start") <= F.col("lo")) & (F.col("last") >= F.col("hi")), "left_anti")
     rest = (alone.select("sig", "doc").join(more.select("sig", F.col("doc").alias("like")), "sig").filter("doc != like")
             .select("doc", "like").distinct().join(first, ["doc", "like"], "left_anti"))
