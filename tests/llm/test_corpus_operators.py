@@ -65,6 +65,13 @@ def test_near_duplicates_match_brute_force(docs, rows, nothing):
     want = sorted(map(str, ((r[0], len(s), least.get(g) if s else r[0]) for r, s, g in zip(rows, sets, group))))
     assert sorted(map(str, map(tuple, similarity_join.near_duplicates(docs).collect()))) == want
     assert similarity_join.near_duplicates(nothing).count() == 0
+    best = {}
+    for g, r, s in zip(group, rows, sets):
+        if s:
+            best[g] = min(best.get(g, (True, 0)), (r[0] is None, r[0] or 0))
+    kept = similarity_join.drop_near_duplicates(docs)
+    said = [(r.doc_id is None, r.doc_id or 0) for r in kept.collect() if (r.text or "").strip()]
+    assert kept.columns == docs.columns and sorted(said) == sorted(best.values())
 
 
 def test_exact_copies_keep_the_largest_id(docs, rows, nothing):
