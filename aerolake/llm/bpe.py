@@ -12,7 +12,10 @@ import hashlib
 import heapq
 import json
 import os
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +27,12 @@ from aerolake.llm.text import ship_package
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 FAR = 2**31
-MAX_CACHED = 500_000
+#: Text of the words remembered by a worker, in characters.
+MAX_CACHED = 4_000_000
+#: Documents are encoded together until they hold this many characters.
+STRETCH = 500_000
+#: Longer words are merged over a heap.
+SHORT = 64
 
 
 def _byte_letters() -> dict[str, int]:
@@ -60,11 +68,17 @@ class Codec:
         order = np.argsort(keys)
         self.pairs, self.ranks = keys[order], np.array([r for r, _ in self.merge.values()], np.int64)[order]
         self.vocab = {t: i for t, i in vocab.items() if t in made}
-        self.longest = max(map(len, self.vocab))
+        # Length of the longest token that starts with two given bytes.
+        self.reach: dict[bytes, int] = {}
+        for t in self.vocab:
+            self.reach[t[:2]] = max(len(t), self.reach.get(t[:2], 1))
         self.bytes = {i: t for t, i in vocab.items()} | {i: t.encode() for t, i in self.special.items()}
         self.words = regex.compile(PATTERN)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str, tuple] = {}
+        self.joined = {pair: rank << 32 | new for pair, (rank, new) in self.merge.items()}
+        self.single = [self.vocab[bytes([b])] for b in range(256)]
+        self.known: dict[str, bytes] = {}  # ids as 32-bit integers
+        self.held = 0
 
     def compatible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether tokens ``a[i]`` and ``b[i]`` stay apart when their joint text is merged.
@@ -93,13 +107,13 @@ class Codec:
         return fine
 
     def greedy(self, word: bytes) -> list[int]:
-        out, at = [], 0
+        out, at, find, reach = [], 0, self.vocab.get, self.reach.get
         while at < len(word):
-            end = min(len(word), at + self.longest)
-            while word[at:end] not in self.vocab:
-                end -= 1
-            out.append(self.vocab[word[at:end]])
-            at = end
+            piece = word[at:at + reach(word[at:at + 2], 1)]
+            while (i := find(piece)) is None:
+                piece = piece[:-1]
+            out.append(i)
+            at += len(piece)
         return out
 
     def exact(self, word: bytes) -> list[int]:
@@ -107,7 +121,9 @@ class Codec:
 
         A heap over a linked list keeps very long words at n log n.
         """
-        ids = [self.vocab[word[i:i + 1]] for i in range(len(word))]
+        ids = [self.single[b] for b in word]
+        if len(ids) <= SHORT:
+            return self.merged(ids)
         after, before = [*range(1, len(ids)), -1], [-1, *range(len(ids) - 1)]
         heap = [(m[0], i, ids[i], ids[i + 1]) for i in range(len(ids) - 1) if (m := self.merge.get((ids[i], ids[i + 1])))]
         heapq.heapify(heap)
@@ -124,6 +140,20 @@ class Codec:
                     heapq.heappush(heap, (m[0], x, ids[x], ids[y]))
         return [i for i in ids if i >= 0]
 
+    def merged(self, ids: list[int]) -> list[int]:
+        """``exact`` for a short list of ids, changed in place."""
+        find, none = self.joined.get, FAR << 32
+        ranks = [find(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            ids[i] = best & 0xFFFFFFFF
+            del ids[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = find((ids[i - 1], ids[i]), none)
+            if i < len(ranks):
+                ranks[i] = find((ids[i], ids[i + 1]), none)
+        return ids
+
     def learn(self, new: list[str]) -> None:
         """Encode words not met before."""
         raw = [w.encode() for w in new]
@@ -134,22 +164,34 @@ class Codec:
         wrong = owner[:-1][inner][~self.compatible(flat[:-1][inner], flat[1:][inner])]
         for i in set(wrong.tolist()):
             tokens[i] = self.exact(raw[i])
-        self.known.update(zip(new, map(tuple, tokens)))
+        self.known.update((w, array("i", ids).tobytes()) for w, ids in zip(new, tokens))
 
     def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        for part in self.cut.split(text) if self.cut else [text]:
-            if part in self.special:
-                out.append(self.special[part])
-                continue
-            words = self.words.findall(part)
-            if len(self.known) > MAX_CACHED:
-                self.known.clear()
-            if new := set(words) - self.known.keys():
-                self.learn(list(new))
-            for w in words:
-                out.extend(self.known[w])
-        return out
+        return next(self.encode_all([text])).tolist()
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Ids of each text; new words are learnt for many texts at once."""
+        waiting, size = [], 0
+        for text in texts:
+            parts = self.cut.split(text) if self.cut else [text]
+            waiting.append([[p] if p in self.special else self.words.findall(p) for p in parts])
+            size += len(text)
+            if size > STRETCH:
+                yield from self._emit(waiting)
+                waiting, size = [], 0
+        yield from self._emit(waiting)
+
+    def _emit(self, waiting: list[list[list[str]]]) -> Iterator[np.ndarray]:
+        if self.held > MAX_CACHED:
+            self.known.clear()
+            self.held = 0
+        if not self.known:
+            self.known.update((text, np.int32(i).tobytes()) for text, i in self.special.items())
+        new = {w for parts in waiting for words in parts for w in words if w not in self.known}
+        self.held += sum(map(len, new))
+        self.learn(list(new))
+        for parts in waiting:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, chain.from_iterable(parts))), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -176,7 +218,7 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
         codec = load_codec(path)
-        return pd.Series([np.array(codec.encode(t or ""), np.int32) for t in texts])
+        return pd.Series(list(codec.encode_all(t or "" for t in texts)))
 
     return docs.withColumn("ids", encode("text"))
 
@@ -189,8 +231,7 @@ def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(texts: pd.Series) -> pd.DataFrame:
         codec, rows = load_codec(path), []
-        for t in texts:
-            ids = codec.encode(t or "")
+        for ids in map(np.ndarray.tolist, codec.encode_all(t or "" for t in texts)):
             rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
                          hashlib.sha256(codec.decode(ids).encode()).hexdigest()))
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])

@@ -92,8 +92,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, room: int = 2048, block_
 
         held = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                ids = np.array(codec.encode(text or ""), np.int32)
+            encoded = codec.encode_all(text or "" for text in batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].astype(object), encoded):
                 for at in range(0, len(ids), room):
                     pieces.append((None if pd.isna(doc_id) else doc_id, at, ids[at:at + room]))
                 held += len(ids)
