@@ -12,13 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event-time text, after trimming: a full yyyy-MM-dd date, optionally
-# 'T' or one space and HH:mm, HH:mm:ss or HH:mm:ss.fraction, optionally 'Z' or
-# a +HH:mm / -HH:mm offset.  Groups: date, HH:mm, :ss[.fraction], zone.
+# 'T' or one space and HH:mm, HH:mm:ss or HH:mm:ss.fraction, and after such a
+# time optionally 'Z' or a +HH:mm / -HH:mm offset.  Groups: date, HH:mm,
+# :ss[.fraction], zone.
 # Hours run 00-23 and minutes and seconds 00-59; day validity is left to the
 # timestamp cast, which rejects dates such as February 30.
 EVENT_TIME_PATTERN = (
-    r"^\s*(\d{4}-\d{2}-\d{2})(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d+)?)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?\s*$"
+    r"^\s*(\d{4}-\d{2}-\d{2})(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d+)?)?"
+    r"(Z|[+-]\d{2}:\d{2})?)?\s*$"
 )
 
 MICROS_PER_SECOND = 1_000_000

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from aerolake import schemas
 from aerolake.config import BATCH_TOPIC, FLAT_TOPIC
-from aerolake.functions.json import is_json_object, parse_struct
+from aerolake.functions.json import array_elements, finite_or_nan, is_json_object, parse_struct
 
 
 def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -35,10 +35,9 @@ def parse_readings(df: DataFrame, schema: T.StructType = schemas.FLAT_PAYLOAD,
 
     One row per input row.  A payload that is not a JSON object gives NULL in
     every parsed field; an absent, null or mistyped field is NULL alone.
+    Measures may also be named by the text "NaN", "Infinity" or "-INF".
     """
-    # As an array element, text is checked to its end and bare NaN is refused.
-    single = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
-    parsed = F.when(single, parse_struct(F.col("payload"), schema))
+    parsed = F.when(is_json_object(F.col("payload")), parse_struct(F.col("payload"), schema))
     return df.select(*[F.col(c) for c in keep if c in df.columns],
                      *[parsed[f.name].alias(f.name) for f in schema.fields])
 
@@ -76,21 +75,19 @@ def device_readings(messages: DataFrame) -> DataFrame:
     """
     msgs = decode_messages(messages).filter(_device_topic(F.col("topic")))
     p = parse_struct(F.col("payload"), schemas.DEVICE_PAYLOAD)
-    # from_json alone cannot tell '{}' from broken text or a top-level array.
-    is_object = is_json_object(F.col("payload"))
     loc = p["location"]
     return (
-        msgs.filter(is_object)
+        msgs.filter(is_json_object(F.col("payload")))
         .select(
             "msg_id", "arrival_ts",
             p["sensor_id"].alias("sensor_id"),
             p["timestamp"].alias("timestamp"),
-            p["co2_ppm"].alias("co2_ppm"),
-            p["noise_dba"].alias("noise_db"),
-            p["temperature"].alias("temperature_c"),
-            loc["lat"].alias("latitude"),
-            loc["lon"].alias("longitude"),
-            p["humidity"].alias("humidity"),
+            finite_or_nan(p["co2_ppm"]).alias("co2_ppm"),
+            finite_or_nan(p["noise_dba"]).alias("noise_db"),
+            finite_or_nan(p["temperature"]).alias("temperature_c"),
+            finite_or_nan(loc["lat"]).alias("latitude"),
+            finite_or_nan(loc["lon"]).alias("longitude"),
+            finite_or_nan(p["humidity"]).alias("humidity"),
             p["battery"].alias("battery"),
             p["fw"].alias("fw"),
         )
@@ -105,9 +102,8 @@ def explode_batch_payloads(messages: DataFrame) -> DataFrame:
     Batch elements carry no CO2 or noise, so those are NULL.
     """
     msgs = decode_messages(messages).filter(F.col("topic") == BATCH_TOPIC)
-    as_array = F.from_json(F.col("payload"), T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
     lone_object = F.when(is_json_object(F.col("payload")), F.array(F.col("payload")))
-    elements = F.coalesce(as_array, lone_object)
+    elements = F.coalesce(array_elements(F.col("payload")), lone_object)
     exploded = msgs.select("msg_id", "arrival_ts", F.posexplode(elements).alias("pos", "element"))
     e = parse_struct(F.col("element"), schemas.BATCH_ELEMENT)
     null_double = F.lit(None).cast("double")
@@ -115,8 +111,8 @@ def explode_batch_payloads(messages: DataFrame) -> DataFrame:
         "msg_id", "arrival_ts", F.col("pos").cast("int").alias("pos"),
         e["sensor_id"].alias("sensor_id"),
         e["timestamp"].alias("timestamp"),
-        e["temperature"].alias("temperature"),
-        e["humidity"].alias("humidity"),
+        finite_or_nan(e["temperature"]).alias("temperature"),
+        finite_or_nan(e["humidity"]).alias("humidity"),
         null_double.alias("co2_ppm"),
         null_double.alias("noise_db"),
     )
@@ -170,6 +166,10 @@ def _duck_value(doc: str, path: str, kind: str) -> str:
     s = f"json_extract_string({doc}, '{path}')"
     if kind == "string":
         return f"CASE WHEN {t} = 'VARCHAR' THEN {s} WHEN {t} <> 'NULL' THEN CAST(json_extract({doc}, '{path}') AS VARCHAR) END"
+    if kind == "named":  # infinities may be named too
+        return (f"CASE WHEN {t} = 'VARCHAR' AND {s} IN ('Infinity', '+Infinity', '+INF') THEN CAST('Infinity' AS DOUBLE) "
+                f"WHEN {t} = 'VARCHAR' AND {s} IN ('-Infinity', '-INF') THEN CAST('-Infinity' AS DOUBLE) "
+                f"ELSE {_duck_value(doc, path, 'double')} END")
     if kind == "double":
         return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST({s} AS DOUBLE) "
                 f"WHEN {t} = 'VARCHAR' AND {s} = 'NaN' THEN CAST('NaN' AS DOUBLE) END")
@@ -182,9 +182,9 @@ def _duck_object(doc: str, fields: list[tuple[str, str, str]]) -> str:
 
 _VALID = "(SELECT *, CASE WHEN json_valid(payload) THEN payload END AS doc FROM sensor_messages)"
 _TS = '"timestamp"'
-_FLAT_FIELDS = [(_TS, "$.timestamp", "string"), ("co2_ppm", "$.co2_ppm", "double"),
-                ("noise_db", "$.noise_db", "double"), ("temperature_c", "$.temperature_c", "double"),
-                ("latitude", "$.latitude", "double"), ("longitude", "$.longitude", "double")]
+_FLAT_FIELDS = [(_TS, "$.timestamp", "string"), ("co2_ppm", "$.co2_ppm", "named"),
+                ("noise_db", "$.noise_db", "named"), ("temperature_c", "$.temperature_c", "named"),
+                ("latitude", "$.latitude", "named"), ("longitude", "$.longitude", "named")]
 _DEVICE_FIELDS = [("sensor_id", "$.sensor_id", "string"), (_TS, "$.timestamp", "string"),
                   ("co2_ppm", "$.co2_ppm", "double"), ("noise_db", "$.noise_dba", "double"),
                   ("temperature_c", "$.temperature", "double"), ("latitude", "$.location.lat", "double"),

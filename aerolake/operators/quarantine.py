@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.config import BATCH_TOPIC, FLAT_TOPIC
-from aerolake.functions.json import FROM_JSON_OPTIONS, parse_variant
+from aerolake.functions.json import FROM_JSON_OPTIONS, array_elements, is_json, is_json_array, is_json_object, finite_or_nan
 from aerolake.functions.time import parse_event_time, utc_day
 
 REASONS = ("invalid_json", "not_an_object", "type_mismatch", "bad_timestamp", "missing_field")
@@ -91,7 +91,7 @@ def _shape_reason(numeric: tuple[str, ...], required: tuple[str, ...], location_
     """Reason from the typed reads: a field is mistyped when read as text but not as a number."""
     as_text, as_number = F.col(prefix + "t"), F.col(prefix + "n")
     numeric_names = _names(numeric)
-    bad = [_get(as_text, n).isNotNull() & _get(as_number, n).isNull() for n in numeric_names]
+    bad = [_get(as_text, n).isNotNull() & finite_or_nan(_get(as_number, n)).isNull() for n in numeric_names]
     if location_is_object:
         # Any non-null location reads as text; read as a struct it is NULL unless an object.
         bad.append(F.col(prefix + "loc").isNotNull() & as_text["location"].isNull())
@@ -103,7 +103,7 @@ def _shape_reason(numeric: tuple[str, ...], required: tuple[str, ...], location_
 
 
 def _not_object_reason(text: Column) -> Column:
-    return F.when(parse_variant(text).isNull(), "invalid_json").otherwise("not_an_object")
+    return F.when(~is_json(text), "invalid_json").otherwise("not_an_object")
 
 
 # Element reasons are folded per message as ``pos * 8 + code``, so the first
@@ -139,7 +139,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     cols = messages.columns
     payload = F.col("payload")
     single = (messages.filter(F.col("topic").isNull() | (F.col("topic") != BATCH_TOPIC))
-              .withColumn("_obj", F.json_object_keys(payload).isNotNull()))
+              .withColumn("_obj", is_json_object(payload)))
     flat = F.col("_obj") & (F.col("topic") == FLAT_TOPIC)
     device = F.col("_obj") & ~(F.col("topic") == FLAT_TOPIC)
     staged = single.select("*", *_typed_reads(payload, FLAT_NUMERIC, FLAT_REQUIRED, False, flat, "_f"),
@@ -156,17 +156,18 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     # A message is named by its broker record; copies landed twice are
     # identical, so they fold to the same reason and each copy keeps its row.
     ident = [c for c in ("msg_id", "topic", "broker_partition", "broker_offset") if c in cols]
-    elements = F.from_json(payload, "array<string>", FROM_JSON_OPTIONS)
-    exploded = (batches.filter(F.json_array_length(payload).isNotNull())
+    elements = array_elements(payload)
+    exploded = (batches.filter(is_json_array(payload))
                 .select(*ident, F.posexplode_outer(elements).alias("_pos", "_e")))
     element = F.col("_e")
-    e_object = F.json_object_keys(element).isNotNull()
+    # Elements are texts of whole values, so their first character tells an object.
+    e_object = F.coalesce(element.startswith("{"), F.lit(False))
     e_staged = exploded.select("*", *_typed_reads(element, BATCH_NUMERIC, BATCH_REQUIRED, False, e_object, "_b"))
     e_reason = F.when(~e_object, "not_an_object").otherwise(
         _shape_reason(BATCH_NUMERIC, BATCH_REQUIRED, False, "_b"))
     code = F.when(F.col("_pos").isNotNull(), F.col("_pos").cast("long") * 8 + _encode(e_reason))
     folded = e_staged.select(*ident, code.alias("_code")).groupBy(*ident).agg(F.min("_code").alias("_code"))
-    is_array = F.json_array_length(payload).isNotNull()
+    is_array = is_json_array(payload)
     judged_batch = (batches.join(folded, ident, "left")
                     .select(*cols, F.when(~is_array, _not_object_reason(payload))
                             .otherwise(_decode(F.col("_code"))).alias("reason")))
@@ -179,9 +180,9 @@ def _element_reason(e: Column) -> Column:
     text_names = sorted(set(names + _names(BATCH_REQUIRED) + ["timestamp"]))
     as_text = F.from_json(e, _probe_schemas(text_names, "string"), FROM_JSON_OPTIONS)
     as_number = F.from_json(e, _probe_schemas(names, "double"), FROM_JSON_OPTIONS)
-    bad = _any([as_text[n].isNotNull() & as_number[n].isNull() for n in names])
+    bad = _any([as_text[n].isNotNull() & finite_or_nan(as_number[n]).isNull() for n in names])
     missing = _any([as_text[n].isNull() for n in _names(BATCH_REQUIRED)])
-    return (F.when(F.json_object_keys(e).isNull(), "not_an_object")
+    return (F.when(~F.coalesce(e.startswith("{"), F.lit(False)), "not_an_object")
             .when(bad, "type_mismatch")
             .when(parse_event_time(as_text["timestamp"]).isNull(), "bad_timestamp")
             .when(missing, "missing_field"))
@@ -189,9 +190,9 @@ def _element_reason(e: Column) -> Column:
 
 def _inline_batch_reason(payload: Column) -> Column:
     """Batch reason computed within the row: no shuffle, so it also runs on a stream."""
-    elements = F.from_json(payload, "array<string>", FROM_JSON_OPTIONS)
+    elements = array_elements(payload)
     first = F.get(F.filter(F.transform(elements, _element_reason), lambda r: r.isNotNull()), 0)
-    return F.when(F.json_array_length(payload).isNull(), _not_object_reason(payload)).otherwise(first)
+    return F.when(~is_json_array(payload), _not_object_reason(payload)).otherwise(first)
 
 
 def _barrier(judged: DataFrame) -> DataFrame:

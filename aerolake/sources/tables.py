@@ -70,13 +70,14 @@ def stream_source_table(spark: SparkSession, folder: str, name: str, schema: T.S
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a source table stored as ``<folder>/<name>.parquet``.
 
-    The file source watches ``folder`` and takes only files of that name, so
-    the table's declared schema applies and sibling tables are ignored.
+    The table may be one file or a folder of part files.  Its name is given as a
+    pattern, which the file source resolves anew for each micro-batch and which
+    takes either form.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def stream_table(spark: SparkSession, lake: Lake, name: str, schema: T.StructType,

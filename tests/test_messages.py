@@ -91,6 +91,13 @@ def test_batch_explode(spark):
     ("readings.batch.v1", '[{"timestamp": "2026-03-02 07:00:00"}, 5]', "missing_field"),
     ("readings.batch.v1", '[5, {"timestamp": "2026-03-02 07:00:00"}]', "not_an_object"),
     ("readings.batch.v1", '{"timestamp": "2026-03-02 07:00:00", "temperature": 1.0}', "not_an_object"),
+    ("readings.batch.v1", '["{\\"timestamp\\": \\"2026-03-02 07:00:00\\", \\"temperature\\": 1.0}"]', "not_an_object"),
+    ("readings.batch.v1", "[] x", "invalid_json"),
+    (DEV, '{"co2_ppm": 1} x', "invalid_json"),
+    (DEV, '{"co2_ppm": 1}] x', "invalid_json"),
+    (DEV, "{'co2_ppm': 1}", "invalid_json"),
+    (DEV, GOOD_DEVICE + " \n", None),
+    (DEV, GOOD_DEVICE.replace("612", '"Infinity"'), "type_mismatch"),
 ])
 def test_quarantine_reason(spark, topic, payload, reason):
     got = quarantine.quarantine_payloads(msgs(spark, [(topic, payload)])).first()
@@ -138,12 +145,25 @@ def test_reasons_on_odd_tables_are_known(spark, data_dir):
 
 
 def test_payload_must_be_one_whole_json_value(spark):
-    """Payloads made up for the test: trailing text and a bare NaN are not JSON."""
-    from aerolake.operators import ingest
-    good, tail, bare = '{"co2_ppm": "NaN"}', '{"co2_ppm": 1} x', '{"co2_ppm": NaN}'
-    df = spark.createDataFrame([(1, good), (2, tail), (3, bare)], "msg_id long, payload string")
-    got = {r.msg_id: r.co2_ppm for r in ingest.parse_readings(df).collect()}
-    assert got[1] != got[1] and got[2] is None and got[3] is None
+    """Payloads made up for the test: text after the value and a bare NaN are not JSON."""
+    broken = ['{"co2_ppm": 1} x', '{"co2_ppm": 1}] x', '{"co2_ppm": NaN}', '{"co2_ppm": 1}, {}', "{'co2_ppm': 1}"]
+    flat = ingest.parse_readings(msgs(spark, [("readings.flat.v1", p) for p in broken]))
+    assert [r.co2_ppm for r in flat.collect()] == [None] * len(broken)
+    assert ingest.device_readings(msgs(spark, [(DEV, p) for p in broken])).count() == 0
+
+
+def test_infinities_are_named_in_flat_payloads_only(spark):
+    text = '{"co2_ppm": "-INF", "noise_db": "Infinity", "noise_dba": "Infinity"}'
+    flat = ingest.parse_readings(msgs(spark, [("readings.flat.v1", text)])).first()
+    assert (flat.co2_ppm, flat.noise_db) == (-float("inf"), float("inf"))
+    device = ingest.device_readings(msgs(spark, [(DEV, text)])).first()
+    assert (device.co2_ppm, device.noise_db) == (None, None)
+
+
+def test_text_elements_that_hold_json_are_not_objects(spark):
+    text = '["{\\"temperature\\": 1}", "\\u007b\\"temperature\\": 1}", {"temperature": 2}]'
+    rows = ingest.explode_batch_payloads(msgs(spark, [("readings.batch.v1", text)])).orderBy("pos").collect()
+    assert [r.temperature for r in rows] == [None, None, 2.0]
 
 
 def test_grid_survives_infinite_position(spark):

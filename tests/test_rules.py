@@ -25,6 +25,7 @@ def _ts(*args):
     ("2026-03-02 05:42", (2026, 3, 2, 5, 42)),
     ("2026-03-02T05:42Z", (2026, 3, 2, 5, 42)),
     ("2026-03-02", (2026, 3, 2)),
+    ("2026-03-02Z", None),
     ("2024-01-01T05:00:00+02:00", (2024, 1, 1, 3)),
     ("2026-03-05T07:00:00 Z", None),
     ("2026-02-30T00:00:00Z", None),

@@ -24,8 +24,18 @@ def same(a, b):
 
 
 @pytest.fixture(scope="module")
-def folder(data_dir):
-    return f"{data_dir}/sf0.001"
+def folder(spark, data_dir, tmp_path_factory):
+    """The small tables, each stored as three files, as tables are on a cluster."""
+    path = tmp_path_factory.mktemp("split")
+    for name in ("sensor_messages", "bronze_readings"):
+        table = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        table.repartitionByRange(3, "arrival_ts").write.parquet(str(path / f"{name}.parquet"))
+    return str(path)
+
+
+def test_a_table_in_one_file_is_streamed_too(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    same(streams.refine_silver_stream(spark, folder), batch.silver(spark, folder))
 
 
 def test_ingest_bronze_stream(spark, folder):
