@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.operators.summaries import GOLD_KEYS
@@ -92,19 +92,20 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -
     return df.limit(n)
 
 
-def map_grid(silver: DataFrame, zones: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean CO2 and mean noise per zone and 0.001-degree grid cell.
+def grid_cell(coordinate: str) -> Column:
+    """0.001-degree cell of a coordinate; NULL for an infinite one.
 
-    Positions are rounded to whole microdegrees (halves away from zero) and
-    the cell is that integer divided by 1000, rounded down.  Infinite positions
-    share a null cell.
+    Coordinates are rounded to whole microdegrees (halves away from zero) and
+    the cell is that integer divided by 1000, rounded down.
     """
-    def cell(c: str):
-        micro = F.round(F.col(c) * F.lit(float(MICRODEGREES))).try_cast("bigint")
-        return F.floor(micro / F.lit(CELL_MICRODEGREES)).cast("bigint")
+    micro = F.round(F.col(coordinate) * F.lit(float(MICRODEGREES))).try_cast("bigint")
+    return F.floor(micro / F.lit(CELL_MICRODEGREES)).cast("bigint")
+
 
+def map_grid(silver: DataFrame, zones: Sequence[str] | None = None) -> DataFrame:
+    """Count, mean CO2 and mean noise per zone and grid cell; infinite positions share a null cell."""
     return (filter_zones(silver, zones)
-            .groupBy("zone", cell("latitude").alias("cell_lat"), cell("longitude").alias("cell_lon"))
+            .groupBy("zone", grid_cell("latitude").alias("cell_lat"), grid_cell("longitude").alias("cell_lon"))
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("co2_ppm").alias("avg_co2"),
                  F.avg("noise_db").alias("avg_noise")))
 

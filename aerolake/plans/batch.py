@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolake.operators import areas, fields, fleet, forecast
 from aerolake.operators import devices as devices_ops
 from aerolake.operators import health, ingest, landing, quarantine, refine, serving, summaries
 from aerolake.sources.tables import load_table, materialize
@@ -173,6 +174,16 @@ def top_grid_cells(spark: SparkSession, folder: str) -> DataFrame:
     return serving.top_grid_cells(serving.map_grid(silver(spark, folder)))
 
 
+def pollution_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected areas of high-impact grid cells."""
+    return areas.pollution_hotspots(silver(spark, folder))
+
+
+def zone_co2_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's hourly CO2 a day ahead, and what the same method gave for the last week."""
+    return forecast.zone_co2_forecast(materialize(windowed_zone_summary(spark, folder), "zone-hours"))
+
+
 def busiest_sensors_top(spark: SparkSession, folder: str) -> DataFrame:
     """The ten sensors with the most Bronze rows, ranked."""
     return serving.busiest_sensors_top(bronze(spark, folder))
@@ -216,6 +227,11 @@ def quarantine_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.quarantine_daily_counts(messages(spark, folder))
 
 
+def payload_field_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and value types that each wire shape really carries, and since when."""
+    return fields.payload_field_report(messages(spark, folder))
+
+
 def route_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Site, domain and sensor of every message topic."""
     return landing.route_topics(messages(spark, folder))
@@ -318,6 +334,16 @@ def data_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     return health.data_quality_daily(bronze(spark, folder), dedup=health_input(spark, folder))
 
 
+def sensor_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the expected reports each sensor delivered per UTC day, silent days included."""
+    return fleet.sensor_uptime_daily(health_input(spark, folder))
+
+
+def sensor_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor beside the other sensors of its zone in the same hours, to find drift."""
+    return fleet.sensor_bias(deduplicated(spark, folder))
+
+
 # Devices -------------------------------------------------------------------------
 
 def firmware_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,3 +430,6 @@ UNIFIED_BRONZE_SQL = ingest.UNIFIED_BRONZE_SQL
 QUARANTINE_PAYLOADS_SQL = quarantine.QUARANTINE_PAYLOADS_SQL
 QUARANTINE_DAILY_COUNTS_SQL = quarantine.QUARANTINE_DAILY_COUNTS_SQL
 ZONE_EXCEEDANCE_HOURS_SQL = over_layers(summaries.ZONE_EXCEEDANCE_HOURS_SQL)
+POLLUTION_HOTSPOTS_SQL = over_layers(areas.POLLUTION_HOTSPOTS_SQL)
+SENSOR_UPTIME_DAILY_SQL = over_layers(fleet.SENSOR_UPTIME_DAILY_SQL)
+SENSOR_BIAS_SQL = over_layers(fleet.SENSOR_BIAS_SQL)

@@ -10,6 +10,7 @@ keep running while an upstream layer is still being written.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolake import schemas
 from aerolake.config import DEFAULT_STREAM
 from aerolake.functions.topics import topic_part
-from aerolake.sources.replay import land_as_files
+from aerolake.sources.replay import land_as_files, message_source
 from aerolake.sources.tables import (Lake, ensure_table, fresh_lake, load_table, read_table,
                                      stream_source_table, stream_table)
 from aerolake.operators import ingest, landing, quarantine, refine, summaries
@@ -248,6 +249,24 @@ def sensor_health_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, lake, "health_alerts", jobs.ALERT_OUT)
 
 
+def message_archive_stream(spark: SparkSession, folder: str, topics: Sequence[str] | None = None,
+                           cap: int = DEFAULT_STREAM.max_messages_per_trigger) -> DataFrame:
+    """Every broker record of the chosen topics (default all) archived once, exactly as sent.
+
+    The landed messages are replayed through the message source that also
+    serves a live broker, at most ``cap`` in each micro-batch.
+    """
+    lake = fresh_lake(spark, "archive")
+    landing = lake.table("message_landing")
+    land_as_files(load_table(spark, folder, "sensor_messages"), landing, cap)
+    _finish(jobs.archive_messages(message_source(spark, schemas.MESSAGES, path=landing, topics=topics,
+                                                 max_messages_per_trigger=cap), lake))
+    return read_table(spark, lake, "message_archive", jobs.ARCHIVE)
+
+
+# Each broker record once, in DuckDB.
+MESSAGE_ARCHIVE_STREAM_SQL = "SELECT DISTINCT topic, broker_partition, broker_offset, arrival_ts, payload FROM sensor_messages"
+
 # The state table once drained: each sensor's newest valid reading and count, in DuckDB.
 LATEST_SENSOR_STATE_SQL = over_layers("""SELECT sensor_id,
   max(event_ts) AS event_ts, arg_max(msg_id, (event_ts, msg_id)) AS msg_id,

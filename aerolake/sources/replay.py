@@ -8,8 +8,10 @@ same shape of input a landing zone or a backfill gives a production stream.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -28,7 +30,8 @@ def land_as_files(df: DataFrame, path: str, rows_per_file: int,
 
 
 def message_source(spark: SparkSession, schema: T.StructType, *, path: str | None = None,
-                   kafka: dict | None = None, max_messages_per_trigger: int | None = None) -> DataFrame:
+                   kafka: dict | None = None, max_messages_per_trigger: int | None = None,
+                   topics: Sequence[str] | None = None) -> DataFrame:
     """The raw message stream, from a broker or from a landing folder of files.
 
     With ``kafka`` (options such as ``kafka.bootstrap.servers`` and
@@ -37,11 +40,15 @@ def message_source(spark: SparkSession, schema: T.StructType, *, path: str | Non
     landed-message columns (``payload`` decoded from ``value``).  With
     ``path``, files are read with ``schema`` and the cap becomes one file per
     trigger, so files must hold at most the cap (see :func:`land_as_files`).
+    ``topics`` names the topics to take, in place of the ``subscribe`` option
+    or, for files, of all topics.
     """
     if kafka is not None:
         reader = spark.readStream.format("kafka").option("failOnDataLoss", "false")
         for k, v in kafka.items():
             reader = reader.option(k, v)
+        if topics is not None:
+            reader = reader.option("subscribe", ",".join(topics))
         if max_messages_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_messages_per_trigger)
         raw = reader.load()
@@ -52,7 +59,8 @@ def message_source(spark: SparkSession, schema: T.StructType, *, path: str | Non
     reader = spark.readStream.schema(schema)
     if max_messages_per_trigger:
         reader = reader.option("maxFilesPerTrigger", 1)
-    return reader.parquet(path)
+    messages = reader.parquet(path)
+    return messages if topics is None else messages.filter(F.col("topic").isin(list(topics)))
 
 
 def kafka_options(servers: str, topics: str, group: str | None = None,

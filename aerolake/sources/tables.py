@@ -91,7 +91,7 @@ def stream_table(spark: SparkSession, lake: Lake, name: str, schema: T.StructTyp
     return reader.load(lake.table(name))
 
 
-def read_table(spark: SparkSession, lake: Lake, name: str, schema: T.StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, lake: Lake, name: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Latest contents of a layer: an append table, or the newest complete snapshot.
 
     A layer that was never written reads as an empty frame of ``schema``.
@@ -144,6 +144,22 @@ def write_snapshot(df: DataFrame, lake: Lake, name: str, version: int) -> str |
     return target
 
 
+def newest_version(spark: SparkSession, lake: Lake, name: str) -> int:
+    """Version of the newest complete snapshot of a layer; 0 if there is none."""
+    if lake.fmt == "delta":
+        return 0
+    return max((v for v, _ in _complete_snapshot_dirs(spark, lake.table(name))), default=0)
+
+
+def replace_partitions(df: DataFrame, lake: Lake, name: str, column: str) -> None:
+    """Write ``df`` over those partitions of a layer, split by ``column``, that it has rows for.
+
+    All other partitions stay as they are.  The layer is created if missing.
+    """
+    (df.repartition(column).write.format(lake.fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).save(lake.table(name)))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

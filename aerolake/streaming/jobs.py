@@ -6,7 +6,7 @@ job writes its own layer and owns its own checkpoint.
 
 Layer names written here: ``bronze``, ``silver``, ``silver_rejects``, ``gold``,
 ``bronze_device``, ``bronze_batch``, ``quarantine``, ``domain_<name>``,
-``bronze_dedup``, ``zone_windows``, ``sensor_state``, ``health_alerts``.
+``bronze_dedup``, ``zone_windows``, ``sensor_state``, ``health_alerts``, ``message_archive``.
 """
 
 from __future__ import annotations
@@ -311,3 +311,51 @@ def sensor_health_alerts(bronze: DataFrame, lake: Lake, rules: HealthRules = DEF
               .applyInPandasWithState(_alert_group(rules), ALERT_OUT, ALERT_STATE, "append",
                                       GroupStateTimeout.NoTimeout))
     return start_append(alerts, lake, "health_alerts", trigger, "sensor_health_alerts")
+
+
+ARCHIVE = T.StructType([schemas.MESSAGES[c] for c in ("topic", "broker_partition", "broker_offset", "arrival_ts", "payload")])
+# Ranges of offsets seen, both ends included, in rising order.
+OFFSET_RANGES = "starts array<long>, ends array<long>"
+# Offsets of one partition that share a state group.
+OFFSET_BLOCK = 100_000
+
+
+def join_ranges(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges after adding single offsets that lie in none of them."""
+    lo, hi = np.concatenate([starts, offsets]), np.concatenate([ends, offsets])
+    order = np.argsort(lo)
+    lo, hi = lo[order], hi[order]
+    apart = lo[1:] > hi[:-1] + 1
+    return lo[np.concatenate([[True], apart])], hi[np.concatenate([apart, [True]])]
+
+
+def _archive_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("broker_offset")
+    starts, ends = (np.array(a, np.int64) for a in (state.get if state.exists else ([], [])))
+    offsets = rows["broker_offset"].to_numpy(np.int64)
+    # Ranges before the offset: it was seen exactly if the last of them reaches it.
+    before = np.searchsorted(starts, offsets, side="right")
+    seen = np.concatenate([[-1], ends])[before] >= offsets
+    if not seen.all():
+        starts, ends = join_ranges(starts, ends, offsets[~seen])
+        state.update((starts.tolist(), ends.tolist()))
+    yield rows.loc[~seen, ["topic", "broker_partition", "broker_offset", "arrival_us", "payload"]]
+
+
+def archive_messages(messages: DataFrame, lake: Lake, trigger: dict | None = None) -> StreamingQuery:
+    """Every broker record once, exactly as sent, however often it landed.
+
+    A record is its topic, partition and offset.  The offsets seen are kept as
+    ranges and never expire, so a copy is recognised in any later micro-batch
+    and after a restart, while a gapless history costs one range per block of
+    ``OFFSET_BLOCK`` offsets.  Blocks also split a busy partition over tasks.
+    """
+    block = F.floor(F.col("broker_offset") / OFFSET_BLOCK)
+    carried = "topic string, broker_partition int, broker_offset long, arrival_us long, payload string"
+    once = (messages.select("topic", "broker_partition", "broker_offset", F.unix_micros("arrival_ts").alias("arrival_us"),
+                            "payload", block.alias("block"))
+            .groupBy("topic", "broker_partition", "block")
+            .applyInPandasWithState(_archive_group, carried, OFFSET_RANGES, "append", GroupStateTimeout.NoTimeout))
+    return start_append(once.select("topic", "broker_partition", "broker_offset",
+                                    F.timestamp_micros("arrival_us").alias("arrival_ts"), "payload"),
+                        lake, "message_archive", trigger, "archive_messages")
