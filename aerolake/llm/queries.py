@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import bpe, exact_dedup, language_model, mixing, packing, passages, quality, sharding, similarity_join
+from aerolake.llm import (bpe, collocations, exact_dedup, language_model, languages, mixing, packing, passages, quality,
+                          search, sharding, similarity_join)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def _remainder(divisor: int) -> Column:
+    """CRC-32 of the document id as text, modulo ``divisor``; splits off held-out documents."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near-duplicate documents that each document belongs to."""
     return similarity_join.near_duplicates(_read(spark, folder, "documents").select("doc_id", "text"))
@@ -62,5 +68,23 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document, learnt from all but a held-out seventh."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
     return language_model.score(docs.withColumn("held_out", held_out))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document, learnt from all but a held-out fifth."""
+    docs = _read(spark, folder, "documents").select(
+        "doc_id", "text", "lang", F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"))
+    model = languages.train(docs.filter(~F.col("held_out")))
+    return languages.identify(docs.drop("lang"), model).select("doc_id", "held_out", "language.*")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(search.build_index(_read(spark, folder, "documents")), _read(spark, folder, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words per language."""
+    return collocations.collocations(_read(spark, folder, "documents"))
