@@ -25,7 +25,8 @@ _FOLD = bytes(46 if b in _BREAKS else b + 32 if 65 <= b <= 90 else b for b in ra
 SHARD = 8_000_000
 #: Text whose sequences make up one range, in characters.
 RANGE = 4_000_000
-ARCS = "lang string, part long, words array<string>, depth array<int>, word array<int>, weight array<long>"
+# The words of an automaton, joined by spaces, and for each arc its word's number times four plus its depth.
+ARCS = "lang string, part long, words string, arcs array<int>, weight array<int>"
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -75,21 +76,21 @@ def automata(lang: str, words: list[bytes], parts: int) -> pa.RecordBatch | None
     found = np.unique(part)
     first_word = np.searchsorted(used // len(names), found)
     word = word - first_word[np.searchsorted(found, part)]
-    arcs = np.append(np.searchsorted(part, found), len(part)).astype(np.int32)
-    texts = pa.array([names[i].decode() for i in (used % len(names)).tolist()], pa.string())
-    lists = [pa.ListArray.from_arrays(np.append(first_word, len(used)).astype(np.int32), texts)]
-    lists += [pa.ListArray.from_arrays(arcs, pa.array(v)) for v in (depth.astype(np.int32), word.astype(np.int32), n.astype(np.int64))]
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), *lists],
-                                      ["lang", "part", "words", "depth", "word", "weight"])
+    texts, ends = [names[i].decode() for i in (used % len(names)).tolist()], np.append(first_word, len(used)).tolist()
+    joined = [" ".join(texts[i:j]) for i, j in zip(ends, ends[1:])]
+    starts = np.append(np.searchsorted(part, found), len(part)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(starts, pa.array(v.astype(np.int32))) for v in (4 * word + depth, n)]
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(joined, pa.string()), *lists],
+                                      ["lang", "part", "words", "arcs", "weight"])
 
 
 def unite(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, sequences and summed weights of several automata of one range."""
-    codes, names = pd.factorize(np.concatenate(rows["words"].to_list()))
-    sizes = rows["words"].str.len().to_numpy()
-    start = np.repeat(np.cumsum(sizes) - sizes, rows["word"].str.len())
-    depth, weight = np.concatenate(rows["depth"].to_list()), np.concatenate(rows["weight"].to_list())
-    word = codes[np.concatenate(rows["word"].to_list()) + start]
+    codes, names = pd.factorize(np.array(" ".join(rows["words"]).split(" "), object))
+    sizes = rows["words"].str.count(" ").to_numpy() + 1
+    start = np.repeat(np.cumsum(sizes) - sizes, rows["arcs"].str.len())
+    arcs, weight = np.concatenate(rows["arcs"].to_list()), np.concatenate(rows["weight"].to_list()).astype(np.int64)
+    depth, word = arcs & 3, codes[(arcs >> 2) + start]
     # An arc continues the latest arcs of smaller depth.
     at = np.arange(len(word))
     path = np.stack([np.where(depth >= d, word[np.maximum.accumulate(np.where(depth == d, at, 0))], -1) for d in (1, 2, 3)])
