@@ -31,6 +31,8 @@ FAR = 2**31
 MAX_CACHED = 4_000_000
 #: Documents are encoded together until they hold this many characters.
 STRETCH = 500_000
+#: Documents whose ids are sent back together.
+ROWS = 200
 #: Longer words are merged over a heap.
 SHORT = 64
 
@@ -216,9 +218,11 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = load_codec(path)
-        return pd.Series(list(codec.encode_all(t or "" for t in texts)))
+        for texts in batches:
+            for at in range(0, len(texts), ROWS):
+                yield pd.Series(list(codec.encode_all(t or "" for t in texts[at:at + ROWS])), dtype=object)
 
     return docs.withColumn("ids", encode("text"))
 
