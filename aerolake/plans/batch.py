@@ -196,8 +196,8 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze rows that refinement drops, each with the first rule it fails."""
-    return refine.rejected_readings(bronze(spark, folder))
+    """The quarantine table of Bronze rows that refinement drops, each with the first rule it fails."""
+    return materialize(refine.rejected_readings(bronze(spark, folder)), "silver_rejects")
 
 
 # Messages ---------------------------------------------------------------------

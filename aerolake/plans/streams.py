@@ -100,18 +100,19 @@ def _wait_first_commit(q: StreamingQuery, timeout_s: float = 600.0) -> None:
     raise TimeoutError("no micro-batch committed")
 
 
-def resume_after_stop(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+def resume_after_stop(spark: SparkSession, folder: str, batches: int = 4,
+                      cap: int = DEFAULT_STREAM.max_messages_per_trigger) -> DataFrame:
     """Silver refined in bounded micro-batches, stopped after the first and resumed from its checkpoint.
 
-    Bronze is replayed as ``batches`` files in arrival order and read one file
-    per trigger.  The first run uses a long trigger interval, so it commits
+    Bronze is replayed in arrival order as ``batches`` files, or more, so that
+    none holds over ``cap`` readings, and read one file per trigger.  The first run uses a long trigger interval, so it commits
     exactly one micro-batch before it is stopped; the second run drains the
     rest from the same checkpoint into the same table.
     """
     lake = fresh_lake(spark, "resume")
     landing = lake.table("bronze_landing")
     n = load_table(spark, folder, "bronze_readings").count()
-    land_as_files(load_table(spark, folder, "bronze_readings"), landing, max(1, -(-n // batches)))
+    land_as_files(load_table(spark, folder, "bronze_readings"), landing, max(1, min(cap, -(-n // batches))))
 
     def source():
         return spark.readStream.schema(schemas.BRONZE).option("maxFilesPerTrigger", 1).parquet(landing)
