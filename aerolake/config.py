@@ -116,6 +116,12 @@ class HealthRules:
     burst_gap_s: float = 1.0
     burst_min_size: int = 2
     episode_min_len: int = 3
+    # Readings on each side that a reading is held against, and how far from them it is a spike.
+    spike_neighbours: int = 3
+    spike_factor: float = 6.0
+    spike_slack: float = 0.01
+    # Longest gap that the minute series bridges.
+    bridge_gap_s: float = 300.0
     # Length of the time buckets that split a per-sensor sequence for skew safety.
     bucket_seconds: int = 3600
 

@@ -1,4 +1,4 @@
-"""Polluted areas: neighbouring high-impact map cells joined into hotspots."""
+"""Areas on the map: high-impact cells joined into hotspots, and values estimated between measured cells."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolake.config import DEFAULT_RULES, RefineRules
 from aerolake.functions.labels import pollution_category
+from aerolake.functions.time import utc_hour_start
 from aerolake.operators.components import connected_components
 from aerolake.operators.serving import grid_cell
 from aerolake.sources.tables import materialize
@@ -48,6 +49,60 @@ def pollution_hotspots(silver: DataFrame, rules: RefineRules = DEFAULT_RULES) ->
                     (F.col("noise") / F.col("readings")).alias("avg_noise")))
 
 
+#: Metres from one cell to the next by latitude and by longitude, and how far a measured cell reaches.
+CELL_METRES = (111, 69)
+REACH_METRES = 500
+
+
+def pollution_surface(silver: DataFrame) -> DataFrame:
+    """CO2 and noise per dated hour for measured cells and all cells within ``REACH_METRES`` of one.
+
+    A cell without readings in an hour takes the mean of the measured cells
+    in reach, each weighing 1 / distance squared.  Every measured cell sends its
+    means to the fixed set of cells around it, so cells are never joined.
+    Readings without a time or off the globe play no part.
+    """
+    up, right = CELL_METRES
+    around = [(i, j, (up * i) ** 2 + (right * j) ** 2)
+              for i in range(-(REACH_METRES // up), REACH_METRES // up + 1)
+              for j in range(-(REACH_METRES // right), REACH_METRES // right + 1)]
+    steps = F.array(*[F.struct(F.lit(i).alias("up"), F.lit(j).alias("right"), F.lit(float(d)).alias("square"))
+                      for i, j, d in around if d <= REACH_METRES ** 2])
+    cells = (silver.filter(F.col("event_ts").isNotNull() & F.col("latitude").between(-90, 90)
+                           & F.col("longitude").between(-180, 180))
+             .groupBy(utc_hour_start("event_ts").alias("hour_start"), grid_cell("latitude").alias("cell_lat"),
+                      grid_cell("longitude").alias("cell_lon"))
+             .agg(F.avg("co2_ppm").alias("co2_ppm"), F.avg("noise_db").alias("noise_db")))
+    sent = cells.withColumn("step", F.explode(steps)).select(
+        "hour_start", (F.col("cell_lat") + F.col("step.up")).alias("cell_lat"),
+        (F.col("cell_lon") + F.col("step.right")).alias("cell_lon"), F.col("step.square").alias("square"), "co2_ppm", "noise_db")
+    own = F.col("square") == 0
+    weight = F.when(~own, 1 / F.nullif("square", F.lit(0.0)))
+
+    def value(c: str):
+        """The cell's own mean, else the weighted one, which rounding must not carry past its sources."""
+        mean = F.sum(weight * F.col(c)) / F.sum(weight)
+        return F.coalesce(F.max(F.when(own, F.col(c))), F.greatest(F.min(c), F.least(F.max(c), mean))).alias(c)
+
+    return sent.groupBy("hour_start", "cell_lat", "cell_lon").agg(
+        F.bool_or(own).alias("measured"), value("co2_ppm"), value("noise_db"))
+
+
+# The surface over a relation "silver", in DuckDB: each cell in reach looks for the measured ones around it.
+POLLUTION_SURFACE_SQL = """WITH m AS (
+  SELECT epoch_us(event_ts) // 3600000000 AS h,
+    CAST(floor(CAST(round(latitude * 1000000e0) AS BIGINT) / 1000) AS BIGINT) AS y,
+    CAST(floor(CAST(round(longitude * 1000000e0) AS BIGINT) / 1000) AS BIGINT) AS x,
+    avg(co2_ppm) AS co2, avg(noise_db) AS noise
+  FROM silver WHERE event_ts IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL),
+near AS (SELECT DISTINCT h, y + i AS y, x + j AS x FROM m, range(-5, 6) a(i), range(-8, 9) b(j)),
+p AS (SELECT n.h, n.y, n.x, m.co2, m.noise, sqrt((111 * (n.y - m.y)) ** 2 + (69 * (n.x - m.x)) ** 2) AS d
+  FROM near n JOIN m ON n.h = m.h AND abs(n.y - m.y) <= 5 AND abs(n.x - m.x) <= 8)
+SELECT make_timestamptz(h * 3600000000) AS hour_start, y AS cell_lat, x AS cell_lon, bool_or(d = 0) AS measured,
+  coalesce(max(co2) FILTER (d = 0), sum(co2 / d ** 2) FILTER (d > 0) / sum(1 / d ** 2) FILTER (d > 0)) AS co2_ppm,
+  coalesce(max(noise) FILTER (d = 0), sum(noise / d ** 2) FILTER (d > 0) / sum(1 / d ** 2) FILTER (d > 0)) AS noise_db
+FROM p WHERE d <= 500 GROUP BY ALL"""
+
 # Hotspots over a relation "silver", in DuckDB: every cell spreads its own place to all it can reach.
 POLLUTION_HOTSPOTS_SQL = """WITH RECURSIVE cells AS (
   SELECT CAST(floor(CAST(round(latitude * 1000000e0) AS BIGINT) / 1000) AS BIGINT) AS cell_lat,

@@ -142,3 +142,38 @@ def exclusive_prefix_max(df: DataFrame, key: str, order: Sequence[str], value: s
     return (local.join(carried, [key, BUCKET], "left")
             .withColumn(out, F.greatest("_local", "_carry"))
             .drop("_local", "_carry", BUCKET))
+
+
+def with_neighbours(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], count: int,
+                    bucket_seconds: int, out: str) -> DataFrame:
+    """Add ``out``: ``cols`` of up to ``count`` rows before and as many after each row of a key.
+
+    ``out`` is an array of structs in the order of the rows, without the row
+    itself.  Rows near the ends of a bucket take the missing neighbours from a
+    table of ``2 * count`` rows per bucket; ``count`` non-empty buckets to
+    either side always hold enough.
+    """
+    b = add_time_buckets(df, key, order[0], bucket_seconds)
+    w = _bucket_window(key, order)
+    row = F.struct(*cols)
+    back = Window.partitionBy(key, BUCKET).orderBy(*[F.desc(c) for c in order])
+    local = b.select("*", F.collect_list(row).over(w.rowsBetween(-count, -1)).alias("_before"),
+                     F.collect_list(row).over(w.rowsBetween(1, count)).alias("_after"),
+                     F.row_number().over(w).alias("_from_start"), F.row_number().over(back).alias("_from_end"))
+
+    def edge(position: str):
+        near = F.when(F.col(position) <= count, F.struct(*order, row.alias("_row")))
+        return F.transform(F.array_sort(F.collect_list(near)), lambda x: x["_row"])
+
+    edges = (local.filter((F.col("_from_start") <= count) | (F.col("_from_end") <= count))
+             .groupBy(key, BUCKET).agg(edge("_from_start").alias("_head"), edge("_from_end").alias("_tail")))
+    wb = Window.partitionBy(key).orderBy(BUCKET)
+    around = edges.select(key, BUCKET,
+                          F.flatten(F.collect_list("_tail").over(wb.rowsBetween(-count, -1))).alias("_earlier"),
+                          F.flatten(F.collect_list("_head").over(wb.rowsBetween(1, count))).alias("_later"))
+    before = F.concat("_earlier", "_before")
+    kept = F.least(F.size(before), F.lit(count))
+    return (local.join(around, [key, BUCKET])
+            .withColumn(out, F.concat(F.slice(before, F.size(before) - kept + 1, kept),
+                                      F.slice(F.concat("_after", "_later"), 1, count)))
+            .drop("_before", "_after", "_from_start", "_from_end", "_earlier", "_later", BUCKET))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.operators import areas, fields, fleet, forecast
+from aerolake.operators import areas, fields, fleet, forecast, lateness, signals
 from aerolake.operators import devices as devices_ops
 from aerolake.operators import health, ingest, landing, quarantine, refine, serving, summaries
 from aerolake.sources.tables import load_table, materialize
@@ -179,6 +179,11 @@ def pollution_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return areas.pollution_hotspots(silver(spark, folder))
 
 
+def pollution_surface(spark: SparkSession, folder: str) -> DataFrame:
+    """CO2 and noise per hour for measured map cells and the cells around them."""
+    return areas.pollution_surface(silver(spark, folder))
+
+
 def zone_co2_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's hourly CO2 a day ahead, and what the same method gave for the last week."""
     return forecast.zone_co2_forecast(materialize(windowed_zone_summary(spark, folder), "zone-hours"))
@@ -344,6 +349,22 @@ def sensor_bias(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.sensor_bias(deduplicated(spark, folder))
 
 
+def spike_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Single readings that jump away from those around them."""
+    return signals.spike_readings(deduplicated(spark, folder))
+
+
+def sensor_minute_series(spark: SparkSession, folder: str) -> DataFrame:
+    """CO2 and noise of every sensor on one common minute grid, short gaps bridged."""
+    return signals.sensor_minute_series(health_input(spark, folder))
+
+
+def lateness_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """What each lateness allowance would lose from the dated zone summaries."""
+    columns = ("msg_id", "arrival_ts", "event_ts", "zone", "co2_ppm")
+    return lateness.lateness_tradeoff(materialize(silver(spark, folder).select(*columns), "arrivals"))
+
+
 # Devices -------------------------------------------------------------------------
 
 def firmware_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,3 +454,7 @@ ZONE_EXCEEDANCE_HOURS_SQL = over_layers(summaries.ZONE_EXCEEDANCE_HOURS_SQL)
 POLLUTION_HOTSPOTS_SQL = over_layers(areas.POLLUTION_HOTSPOTS_SQL)
 SENSOR_UPTIME_DAILY_SQL = over_layers(fleet.SENSOR_UPTIME_DAILY_SQL)
 SENSOR_BIAS_SQL = over_layers(fleet.SENSOR_BIAS_SQL)
+SPIKE_READINGS_SQL = over_layers(signals.SPIKE_READINGS_SQL)
+SENSOR_MINUTE_SERIES_SQL = over_layers(signals.SENSOR_MINUTE_SERIES_SQL)
+LATENESS_TRADEOFF_SQL = over_layers(lateness.LATENESS_TRADEOFF_SQL)
+POLLUTION_SURFACE_SQL = over_layers(areas.POLLUTION_SURFACE_SQL)
