@@ -61,8 +61,8 @@ def discounts(table: DataFrame, column: str) -> list[float]:
     return [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.05), i - 0.05) for i in (1, 2, 3)]
 
 
-def _write_arrays(table: DataFrame, key: str, values: dict[str, str], folder: str, buckets: int) -> None:
-    """Write ``table`` as sorted arrays, one set of files per bucket of ``key``."""
+def _write_arrays(table: DataFrame, key: str, values: dict[str, str], folder: str, buckets: int) -> set[int]:
+    """Write ``table`` as sorted arrays, one set of files per bucket of ``key``; returns the buckets that have rows."""
     names = [key, *values]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,14 +80,18 @@ def _write_arrays(table: DataFrame, key: str, values: dict[str, str], folder: st
             yield pd.DataFrame({"bucket": [b]})
 
     bucket = F.pmod(F.col(key), F.lit(buckets)).cast("int")
-    table.select(*names, bucket.alias("bucket")).repartition(buckets, "bucket").mapInPandas(run, "bucket int").count()
+    done = table.select(*names, bucket.alias("bucket")).repartition(buckets, "bucket").mapInPandas(run, "bucket int")
+    return {row.bucket for row in done.collect()}
 
 
 class Arrays:
-    """Memory-mapped lookups in what ``_write_arrays`` wrote."""
+    """Memory-mapped lookups in what ``_write_arrays`` wrote.
 
-    def __init__(self, folder: str, key: str, values: list[str], buckets: int):
-        self.folder, self.key, self.values, self.buckets, self.open = folder, key, values, buckets, {}
+    ``filled`` are the buckets that have rows; a lost file of one is an error.
+    """
+
+    def __init__(self, folder: str, key: str, values: list[str], buckets: int, filled: set[int]):
+        self.folder, self.key, self.values, self.buckets, self.filled, self.open = folder, key, values, buckets, filled, {}
 
     def __call__(self, keys: np.ndarray) -> list[np.ndarray]:
         """Values of each key; 0 where it is absent."""
@@ -106,7 +110,7 @@ class Arrays:
     def _files(self, b: int):
         if b not in self.open:
             paths = [f"{self.folder}/{b}.{n}.npy" for n in (self.key, *self.values)]
-            self.open[b] = [np.load(p, mmap_mode="r") for p in paths] if os.path.exists(paths[0]) else None
+            self.open[b] = [np.load(p, mmap_mode="r") for p in paths] if b in self.filled else None
         return self.open[b]
 
 
@@ -136,24 +140,26 @@ def score(docs: DataFrame, bucket_pairs: int = 2_000_000) -> DataFrame:
     words = stored(pairs.groupBy("word").agg(F.sum("n").alias("seen"), F.count(F.lit(1)).alias("contexts")), "words")
     d1 = discounts(words, "contexts")
     total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("seen"), F.lit(0)), F.coalesce(F.sum("contexts"), F.lit(0)),
-                      F.coalesce(F.sum(off("contexts", d1)), F.lit(0.0))).first()
-    vocab, tokens, kinds, freed = total
+                      F.coalesce(F.sum(off("contexts", d1)), F.lit(0.0)), F.coalesce(F.max("seen"), F.lit(0))).first()
+    vocab, tokens, kinds, freed, most = total
     spread = (freed / kinds if kinds else 1.0) / (vocab + 1)
     contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(off("n", d2)).alias("freed"))
     lake = fresh_lake(spark, "language-model")
     folder = urlparse(lake.root).path
     os.makedirs(folder)
     buckets = max(1, -(-kinds // bucket_pairs))
-    _write_arrays(words.withColumn("low", (F.col("contexts") - off("contexts", d1)) / F.lit(float(kinds or 1)) + spread),
-                  "word", {"seen": "int64", "low": "float64"}, folder, buckets)
-    _write_arrays(contexts, "before", {"total": "int64", "freed": "float64"}, folder, buckets)
-    _write_arrays(_with_pair(pairs), "pair", {"n": "int32"}, folder, buckets)
+    filled_words = _write_arrays(words.withColumn("low", (F.col("contexts") - off("contexts", d1)) / F.lit(float(kinds or 1)) + spread),
+                                 "word", {"seen": "int64", "low": "float64"}, folder, buckets)
+    filled_contexts = _write_arrays(contexts, "before", {"total": "int64", "freed": "float64"}, folder, buckets)
+    # No pair is more frequent than the most frequent word.
+    width = "int32" if most < 2**31 else "int64"
+    filled_pairs = _write_arrays(_with_pair(pairs), "pair", {"n": width}, folder, buckets)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        in_words = Arrays(folder, "word", ["seen", "low"], buckets)
-        in_contexts = Arrays(folder, "before", ["total", "freed"], buckets)
-        in_pairs = Arrays(folder, "pair", ["n"], buckets)
+        in_words = Arrays(folder, "word", ["seen", "low"], buckets, filled_words)
+        in_contexts = Arrays(folder, "before", ["total", "freed"], buckets, filled_contexts)
+        in_pairs = Arrays(folder, "pair", ["n"], buckets, filled_pairs)
         for batch in batches:
             h = [token_hashes(t) for t in batch.pop("text")]
             if not h:

@@ -4,10 +4,12 @@ All texts here are made up for the tests.
 """
 
 import hashlib
+import math
 import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -262,3 +264,11 @@ def test_model_probabilities_sum_to_one(spark):
     probes = [(i + 10, t, True) for i, t in enumerate(["", "a", "b", "c", "zz"])]
     got = {r.doc_id: r for r in language_model.score(spark.createDataFrame(texts + probes, "doc_id long, text string, held_out boolean")).collect()}
     assert got[0].train_tokens == 9 and got[14].n_known == 1 and all(r.score < 0 for r in got.values())
+    assert got[11].base_score == pytest.approx(math.log10(4 / 14 * 3 / 14))  # "a" was seen 3 times, the end twice
+
+
+def test_a_lost_file_of_the_model_is_an_error(tmp_path):
+    keys = np.array([3, 5])
+    assert language_model.Arrays(str(tmp_path), "word", ["seen"], 1, set())(keys)[0].tolist() == [0, 0]
+    with pytest.raises(FileNotFoundError):
+        language_model.Arrays(str(tmp_path), "word", ["seen"], 1, {0})(keys)
