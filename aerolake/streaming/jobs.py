@@ -314,10 +314,13 @@ def sensor_health_alerts(bronze: DataFrame, lake: Lake, rules: HealthRules = DEF
 
 
 ARCHIVE = T.StructType([schemas.MESSAGES[c] for c in ("topic", "broker_partition", "broker_offset", "arrival_ts", "payload")])
-# Ranges of offsets seen, both ends included, in rising order.
-OFFSET_RANGES = "starts array<long>, ends array<long>"
-# Offsets of one partition that share a state group.
+# Offsets of one partition that are remembered together.
 OFFSET_BLOCK = 100_000
+# State groups that share all blocks: a fixed number, as each costs time in every micro-batch.
+ARCHIVE_GROUPS = 128
+# The blocks of a group, and ranges of places seen, both ends included, in rising order.
+# Offset ``o`` of the block at index ``i`` has place ``i * (OFFSET_BLOCK + 1) + o % OFFSET_BLOCK``.
+PLACES_SEEN = "blocks array<string>, starts array<long>, ends array<long>"
 
 
 def join_ranges(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -330,15 +333,19 @@ def join_ranges(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tu
 
 
 def _archive_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("broker_offset")
-    starts, ends = (np.array(a, np.int64) for a in (state.get if state.exists else ([], [])))
-    offsets = rows["broker_offset"].to_numpy(np.int64)
-    # Ranges before the offset: it was seen exactly if the last of them reaches it.
-    before = np.searchsorted(starts, offsets, side="right")
-    seen = np.concatenate([[-1], ends])[before] >= offsets
+    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates(["block", "broker_offset"])
+    blocks, starts, ends = state.get if state.exists else ([], [], [])
+    blocks, starts, ends = list(blocks), np.array(starts, np.int64), np.array(ends, np.int64)
+    nth, found = pd.factorize(rows["block"])
+    known = {b: i for i, b in enumerate(blocks)}
+    index = np.array([known.setdefault(b, len(known)) for b in found], np.int64)
+    places = index[nth] * (OFFSET_BLOCK + 1) + rows["broker_offset"].to_numpy(np.int64) % OFFSET_BLOCK
+    # Ranges before the place: it was seen exactly if the last of them reaches it.
+    before = np.searchsorted(starts, places, side="right")
+    seen = np.concatenate([[-1], ends])[before] >= places
     if not seen.all():
-        starts, ends = join_ranges(starts, ends, offsets[~seen])
-        state.update((starts.tolist(), ends.tolist()))
+        starts, ends = join_ranges(starts, ends, places[~seen])
+        state.update((list(known), starts.tolist(), ends.tolist()))
     yield rows.loc[~seen, ["topic", "broker_partition", "broker_offset", "arrival_us", "payload"]]
 
 
@@ -349,13 +356,16 @@ def archive_messages(messages: DataFrame, lake: Lake, trigger: dict | None = Non
     ranges and never expire, so a copy is recognised in any later micro-batch
     and after a restart, while a gapless history costs one range per block of
     ``OFFSET_BLOCK`` offsets.  Blocks also split a busy partition over tasks.
+    They are dealt to ``ARCHIVE_GROUPS`` state groups, so that a fleet whose
+    sensors each have a topic does not need a call per sensor and micro-batch.
     """
-    block = F.floor(F.col("broker_offset") / OFFSET_BLOCK)
+    number = F.floor(F.col("broker_offset") / OFFSET_BLOCK)
+    block = F.concat_ws("/", number, F.coalesce(F.col("broker_partition").cast("string"), F.lit("")), "topic")
     carried = "topic string, broker_partition int, broker_offset long, arrival_us long, payload string"
     once = (messages.select("topic", "broker_partition", "broker_offset", F.unix_micros("arrival_ts").alias("arrival_us"),
                             "payload", block.alias("block"))
-            .groupBy("topic", "broker_partition", "block")
-            .applyInPandasWithState(_archive_group, carried, OFFSET_RANGES, "append", GroupStateTimeout.NoTimeout))
+            .withColumn("nth", F.pmod(F.xxhash64("block"), F.lit(ARCHIVE_GROUPS))).groupBy("nth")
+            .applyInPandasWithState(_archive_group, carried, PLACES_SEEN, "append", GroupStateTimeout.NoTimeout))
     return start_append(once.select("topic", "broker_partition", "broker_offset",
                                     F.timestamp_micros("arrival_us").alias("arrival_ts"), "payload"),
                         lake, "message_archive", trigger, "archive_messages")

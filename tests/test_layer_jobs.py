@@ -111,6 +111,20 @@ def test_archive_stores_copies_of_later_batches_once(spark, tmp_path):
     assert run() == sorted([*expected, ("t", 4, "p4")], key=lambda r: r[:2])
 
 
+def test_archive_state_does_not_grow_by_a_group_for_each_topic(spark, tmp_path):
+    t0, landing, lake = dt.datetime(2026, 3, 2), str(tmp_path / "landing"), fresh_lake(spark, "archive")
+    # Topics, offsets and payloads made up for the test.
+    rows = [(i, f"t{i % 400}", i % 3, i // 400 * 60_000, t0, f"p{i}") for i in range(1200)]
+    for _ in range(2):
+        spark.createDataFrame(rows, schemas.MESSAGES).coalesce(1).write.mode("append").parquet(landing)
+        query = jobs.archive_messages(message_source(spark, schemas.MESSAGES, path=landing), lake)
+        query.awaitTermination()
+        assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= jobs.ARCHIVE_GROUPS
+    got = read_table(spark, lake, "message_archive", jobs.ARCHIVE).collect()
+    assert sorted((r.topic, r.broker_partition, r.broker_offset, r.payload) for r in got) == sorted(
+        (topic, part, offset, payload) for _, topic, part, offset, _, payload in rows)
+
+
 def test_seen_offsets_are_kept_as_ranges():
     starts, ends = jobs.join_ranges(np.array([1, 10]), np.array([4, 12]), np.array([5, 20, 9, 6]))
     assert (starts.tolist(), ends.tolist()) == ([1, 9, 20], [6, 12, 20])
