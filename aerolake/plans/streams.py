@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolake import schemas
 from aerolake.config import DEFAULT_STREAM
 from aerolake.functions.topics import topic_part
-from aerolake.sources.replay import land_as_files, message_source
+from aerolake.sources.replay import files_per_trigger, land_as_files, land_for_triggers, message_source
 from aerolake.sources.tables import (Lake, ensure_table, fresh_lake, load_table, read_table,
                                      stream_source_table, stream_table)
 from aerolake.operators import ingest, landing, quarantine, refine, summaries
@@ -128,13 +128,13 @@ def throttled_ingest(spark: SparkSession, folder: str,
                      cap: int = DEFAULT_STREAM.max_messages_per_trigger) -> DataFrame:
     """Messages ingested into Bronze with no micro-batch reading more than ``cap`` messages.
 
-    The messages are landed as files of at most ``cap`` rows and read one file
-    per trigger; every committed micro-batch is checked against the cap.
+    The messages are landed as files of which each trigger reads as many as hold
+    at most ``cap`` rows; every committed micro-batch is checked against the cap.
     """
     lake = fresh_lake(spark, "throttled")
     landing = lake.table("message_landing")
-    land_as_files(load_table(spark, folder, "sensor_messages"), landing, cap)
-    source = spark.readStream.schema(schemas.MESSAGES).option("maxFilesPerTrigger", 1).parquet(landing)
+    land_for_triggers(load_table(spark, folder, "sensor_messages"), landing, cap)
+    source = spark.readStream.schema(schemas.MESSAGES).option("maxFilesPerTrigger", files_per_trigger(cap)).parquet(landing)
     q = jobs.ingest_bronze(source, lake)
     _finish(q)
     largest = max((p.get("numInputRows", 0) for p in q.recentProgress), default=0)
@@ -259,7 +259,7 @@ def message_archive_stream(spark: SparkSession, folder: str, topics: Sequence[st
     """
     lake = fresh_lake(spark, "archive")
     landing = lake.table("message_landing")
-    land_as_files(load_table(spark, folder, "sensor_messages"), landing, cap)
+    land_for_triggers(load_table(spark, folder, "sensor_messages"), landing, cap)
     _finish(jobs.archive_messages(message_source(spark, schemas.MESSAGES, path=landing, topics=topics,
                                                  max_messages_per_trigger=cap), lake))
     return read_table(spark, lake, "message_archive", jobs.ARCHIVE)

@@ -15,20 +15,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Rows of a landed file.  A file is read by one task, so a large micro-batch takes many files.
+FILE_ROWS = 10_000
+
+
+def files_per_trigger(cap: int) -> int:
+    """Files that a micro-batch of at most ``cap`` rows is made of."""
+    return max(1, cap // FILE_ROWS)
+
+
 def land_as_files(df: DataFrame, path: str, rows_per_file: int,
-                  order: tuple[str, ...] = ("arrival_ts", "msg_id")) -> int:
+                  order: tuple[str, ...] = ("arrival_ts", "msg_id"), files_per_task: int = 1) -> int:
     """Write ``df`` to ``path`` as files of at most ``rows_per_file`` rows, range-split by ``order``.
 
     Returns the number of rows landed.  One count and one write job, both
-    distributed; each output task writes one contiguous range of the order.
+    distributed; each output task writes one contiguous range of the order, as
+    about ``files_per_task`` files.
     """
     n = df.count()
-    files = max(1, math.ceil(n / rows_per_file))
-    (df.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    tasks = max(1, math.ceil(n / (rows_per_file * files_per_task)))
+    (df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
      .write.option("maxRecordsPerFile", rows_per_file).parquet(path))
     return n
 
 
+def land_for_triggers(df: DataFrame, path: str, cap: int) -> int:
+    """Land ``df`` so that :func:`files_per_trigger` files hold at most ``cap`` rows together."""
+    files = files_per_trigger(cap)
+    return land_as_files(df, path, max(1, cap // files), files_per_task=files)
+
+
 def message_source(spark: SparkSession, schema: T.StructType, *, path: str | None = None,
                    kafka: dict | None = None, max_messages_per_trigger: int | None = None,
                    topics: Sequence[str] | None = None) -> DataFrame:
@@ -38,8 +54,8 @@ def message_source(spark: SparkSession, schema: T.StructType, *, path: str | Non
     ``subscribe``), the Kafka source is used with expired offsets tolerated,
     and the cap is ``maxOffsetsPerTrigger``; the frame is reshaped to the
     landed-message columns (``payload`` decoded from ``value``).  With
-    ``path``, files are read with ``schema`` and the cap becomes one file per
-    trigger, so files must hold at most the cap (see :func:`land_as_files`).
+    ``path``, files are read with ``schema`` and the cap becomes a number of
+    files per trigger, which must hold at most the cap (see :func:`land_for_triggers`).
     ``topics`` names the topics to take, in place of the ``subscribe`` option
     or, for files, of all topics.
     """
@@ -58,7 +74,7 @@ def message_source(spark: SparkSession, schema: T.StructType, *, path: str | Non
                               "CAST(value AS STRING) AS payload")
     reader = spark.readStream.schema(schema)
     if max_messages_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", 1)
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger(max_messages_per_trigger))
     messages = reader.parquet(path)
     return messages if topics is None else messages.filter(F.col("topic").isin(list(topics)))
 

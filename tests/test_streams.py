@@ -65,6 +65,18 @@ def test_throttled_ingest_caps_every_batch(spark, folder):
     same(streams.throttled_ingest(spark, folder, cap=300), ingest.bronze_readings(batch.messages(spark, folder)))
 
 
+def test_large_micro_batches_are_landed_as_many_files_within_the_cap(spark, tmp_path):
+    from aerolake.sources.replay import files_per_trigger, land_for_triggers
+
+    landing, cap = str(tmp_path / "landing"), 45_000
+    readings = spark.range(100_000).select(F.col("id").alias("msg_id"), F.timestamp_seconds("id").alias("arrival_ts"))
+    assert land_for_triggers(readings, landing, cap) == 100_000
+    sizes = sorted(r["count"] for r in spark.read.parquet(landing).groupBy(F.input_file_name()).count().collect())
+    assert sum(sizes) == 100_000
+    assert files_per_trigger(cap) == 4
+    assert sum(sizes[-4:]) <= cap
+
+
 def test_rebuild_layers(spark, folder):
     same(streams.rebuild_layers(spark, folder), batch.gold(spark, folder))
 
