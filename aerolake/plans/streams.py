@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolake import schemas
 from aerolake.config import DEFAULT_STREAM
 from aerolake.functions.topics import topic_part
-from aerolake.sources.replay import files_per_trigger, land_as_files, land_for_triggers, message_source
+from aerolake.sources.replay import files_per_trigger, land_for_triggers, message_source
 from aerolake.sources.tables import (Lake, ensure_table, fresh_lake, load_table, read_table,
                                      stream_source_table, stream_table)
 from aerolake.operators import ingest, landing, quarantine, refine, summaries
@@ -104,18 +104,19 @@ def resume_after_stop(spark: SparkSession, folder: str, batches: int = 4,
                       cap: int = DEFAULT_STREAM.max_messages_per_trigger) -> DataFrame:
     """Silver refined in bounded micro-batches, stopped after the first and resumed from its checkpoint.
 
-    Bronze is replayed in arrival order as ``batches`` files, or more, so that
-    none holds over ``cap`` readings, and read one file per trigger.  The first run uses a long trigger interval, so it commits
-    exactly one micro-batch before it is stopped; the second run drains the
-    rest from the same checkpoint into the same table.
+    Bronze is replayed in ``batches`` micro-batches, or more, so that none
+    holds over ``cap`` readings.  The first run uses a long trigger interval,
+    so it commits exactly one micro-batch before it is stopped; the second run
+    drains the rest from the same checkpoint into the same table.
     """
     lake = fresh_lake(spark, "resume")
     landing = lake.table("bronze_landing")
     n = load_table(spark, folder, "bronze_readings").count()
-    land_as_files(load_table(spark, folder, "bronze_readings"), landing, max(1, min(cap, -(-n // batches))))
+    size = max(1, min(cap, -(-n // batches)))
+    land_for_triggers(load_table(spark, folder, "bronze_readings"), landing, size)
 
     def source():
-        return spark.readStream.schema(schemas.BRONZE).option("maxFilesPerTrigger", 1).parquet(landing)
+        return spark.readStream.schema(schemas.BRONZE).option("maxFilesPerTrigger", files_per_trigger(size)).parquet(landing)
 
     first = jobs.refine_silver(source(), lake, trigger={"processingTime": "1 hour"})
     _wait_first_commit(first)
