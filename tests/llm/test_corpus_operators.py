@@ -241,6 +241,32 @@ def test_passages_match_brute_force(spark):
     assert {(r.doc_id, s) for r in got for s in range(r.start, r.end - 49)} == want
 
 
+def test_span_that_repeats_itself_is_found_in_a_full_one(spark):
+    """The full span starts with six shingles that the other lacks, and those are the rarest."""
+    w = [f"w{i}" for i in range(40)]
+    texts = [" ".join(w + w[:4] + [f"new{i}" for i in range(6)]), " ".join(w + w[:10])]
+    got = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.like_doc_id) for r in got} == {(0, 1), (1, 0)}
+
+
+def test_passages_connect_all_texts_that_repeat_each_other(spark):
+    """Chains of texts in which each repeats only the one before and the one after."""
+    rng = random.Random(4)
+    texts, families = [], 30
+    for family in range(families):
+        w = [f"f{family}w{i}" for i in range(50)]
+        for step in range(8):
+            texts.append((family, " ".join(w)))
+            w[5 + 5 * step] = f"f{family}s{step}"
+    rng.shuffle(texts)
+    got = passages.repeated_passages(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")).collect()
+    group = list(range(len(texts)))
+    for r in got:
+        old, new = group[r.doc_id], group[r.like_doc_id]
+        group = [new if g == old else g for g in group]
+    assert len(set(group)) == families and len({(g, family) for g, (family, _) in zip(group, texts)}) == families
+
+
 def test_language_model_beats_single_words_on_held_out_text(spark, docs, rows, nothing):
     rng = random.Random(8)
     chain = {w: [rng.randrange(60) for _ in range(3)] for w in range(60)}
