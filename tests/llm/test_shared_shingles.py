@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from aerolake.llm import similarity_join
 
@@ -24,6 +25,13 @@ def test_linked_sets_share_enough_of_their_prefixes():
     assert linked > 500
 
 
+def test_frequent_shingles_are_counted_in_all_texts(spark):
+    similarity_join.ship_package(spark)
+    number = F.format_string("this stands in text %d", F.col("id") % 4000)
+    listed, often = similarity_join.frequent_shingles(spark.range(20_000, numPartitions=1).select(number.alias("text")))
+    assert len(listed) == 4000 and set(often.tolist()) == {5}
+
+
 def test_shared_entries_match_a_plain_count(spark):
     similarity_join.ship_package(spark)
     rng = random.Random(8)
