@@ -174,24 +174,35 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     return _barrier(judged_single.unionByName(judged_batch))
 
 
-def _element_reason(e: Column) -> Column:
-    """Reason of one batch element given as JSON text (used inside ``transform``)."""
+def _read_element(e: Column) -> Column:
+    """One batch element, given as JSON text, read as text and as numbers."""
     names = _names(BATCH_NUMERIC)
     text_names = sorted(set(names + _names(BATCH_REQUIRED) + ["timestamp"]))
-    as_text = F.from_json(e, _probe_schemas(text_names, "string"), FROM_JSON_OPTIONS)
-    as_number = F.from_json(e, _probe_schemas(names, "double"), FROM_JSON_OPTIONS)
-    bad = _any([as_text[n].isNotNull() & finite_or_nan(as_number[n]).isNull() for n in names])
+    return F.struct(
+        F.coalesce(e.startswith("{"), F.lit(False)).alias("object"),
+        F.from_json(e, _probe_schemas(text_names, "string"), FROM_JSON_OPTIONS).alias("text"),
+        F.from_json(e, _probe_schemas(names, "double"), FROM_JSON_OPTIONS).alias("number"))
+
+
+def _element_reason(read: Column) -> Column:
+    """Reason of one batch element from its typed reads (used inside ``transform``)."""
+    as_text, as_number = read["text"], read["number"]
+    bad = _any([as_text[n].isNotNull() & finite_or_nan(as_number[n]).isNull() for n in _names(BATCH_NUMERIC)])
     missing = _any([as_text[n].isNull() for n in _names(BATCH_REQUIRED)])
-    return (F.when(~F.coalesce(e.startswith("{"), F.lit(False)), "not_an_object")
+    return (F.when(~read["object"], "not_an_object")
             .when(bad, "type_mismatch")
             .when(parse_event_time(as_text["timestamp"]).isNull(), "bad_timestamp")
             .when(missing, "missing_field"))
 
 
 def _inline_batch_reason(payload: Column) -> Column:
-    """Batch reason computed within the row: no shuffle, so it also runs on a stream."""
-    elements = array_elements(payload)
-    first = F.get(F.filter(F.transform(elements, _element_reason), lambda r: r.isNotNull()), 0)
+    """Batch reason computed within the row: no shuffle, so it also runs on a stream.
+
+    Elements are read in a step of their own: within ``transform`` an
+    expression is evaluated anew wherever it is used.
+    """
+    reads = F.transform(array_elements(payload), _read_element)
+    first = F.get(F.filter(F.transform(reads, _element_reason), lambda r: r.isNotNull()), 0)
     return F.when(~is_json_array(payload), _not_object_reason(payload)).otherwise(first)
 
 

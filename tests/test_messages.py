@@ -171,3 +171,10 @@ def test_grid_survives_infinite_position(spark):
     df = spark.createDataFrame([("z", float("inf"), 1.0, 400.0, 50.0)],
                                "zone string, latitude double, longitude double, co2_ppm double, noise_db double")
     assert serving.map_grid(df).first().cell_lat is None
+
+
+def test_elements_of_a_streamed_batch_are_parsed_only_twice(spark):
+    """Once as text and once as numbers, however many rules look at their fields."""
+    messages = spark.createDataFrame([], schemas.MESSAGES).select(quarantine._inline_batch_reason(F.col("payload")))
+    plan = messages._jdf.queryExecution().analyzed().toString()
+    assert plan.count("from_json(namedlambdavariable") == 2
