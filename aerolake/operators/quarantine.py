@@ -106,35 +106,14 @@ def _not_object_reason(text: Column) -> Column:
     return F.when(~is_json(text), "invalid_json").otherwise("not_an_object")
 
 
-# Element reasons are folded per message as ``pos * 8 + code``, so the first
-# failing element wins in a plain (hash-aggregated) minimum.
-_CODES = {"not_an_object": 1, "type_mismatch": 2, "bad_timestamp": 3, "missing_field": 4}
-
-
-def _encode(reason: Column) -> Column:
-    expr = None
-    for name, k in _CODES.items():
-        expr = F.when(reason == name, k) if expr is None else expr.when(reason == name, k)
-    return expr
-
-
-def _decode(code: Column) -> Column:
-    c = F.pmod(code, F.lit(8))
-    expr = None
-    for name, k in _CODES.items():
-        expr = F.when(c == k, name) if expr is None else expr.when(c == k, name)
-    return F.when(code.isNotNull(), expr)
-
-
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Add ``reason`` to every message: the first reason it is unusable, else NULL.
 
     Flat and device messages are judged in place with native JSON readers:
-    an object test, then two typed reads of the object.  Batch arrays are
-    split into element texts, each element judged the same way, and the first
-    failing element folded back per message; only batch messages take part in
-    that shuffle.  Validity of text that is not an object is only parsed for
-    those rare rows.
+    an object test, then two typed reads of the object.  The elements of batch
+    arrays are judged the same way within their row, and the first failing one
+    counts, so nothing is shuffled.  Validity of text that is not an object is
+    only parsed for those rare rows.
     """
     cols = messages.columns
     payload = F.col("payload")
@@ -150,27 +129,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     judged_single = staged.select(*cols, reason.alias("reason"))
 
     batches = messages.filter(F.col("topic") == BATCH_TOPIC)
-    if messages.isStreaming:
-        judged_batch = batches.select(*cols, _inline_batch_reason(payload).alias("reason"))
-        return _barrier(judged_single.unionByName(judged_batch))
-    # A message is named by its broker record; copies landed twice are
-    # identical, so they fold to the same reason and each copy keeps its row.
-    ident = [c for c in ("msg_id", "topic", "broker_partition", "broker_offset") if c in cols]
-    elements = array_elements(payload)
-    exploded = (batches.filter(is_json_array(payload))
-                .select(*ident, F.posexplode_outer(elements).alias("_pos", "_e")))
-    element = F.col("_e")
-    # Elements are texts of whole values, so their first character tells an object.
-    e_object = F.coalesce(element.startswith("{"), F.lit(False))
-    e_staged = exploded.select("*", *_typed_reads(element, BATCH_NUMERIC, BATCH_REQUIRED, False, e_object, "_b"))
-    e_reason = F.when(~e_object, "not_an_object").otherwise(
-        _shape_reason(BATCH_NUMERIC, BATCH_REQUIRED, False, "_b"))
-    code = F.when(F.col("_pos").isNotNull(), F.col("_pos").cast("long") * 8 + _encode(e_reason))
-    folded = e_staged.select(*ident, code.alias("_code")).groupBy(*ident).agg(F.min("_code").alias("_code"))
-    is_array = is_json_array(payload)
-    judged_batch = (batches.join(folded, ident, "left")
-                    .select(*cols, F.when(~is_array, _not_object_reason(payload))
-                            .otherwise(_decode(F.col("_code"))).alias("reason")))
+    judged_batch = batches.select(*cols, _inline_batch_reason(payload).alias("reason"))
     return _barrier(judged_single.unionByName(judged_batch))
 
 
@@ -196,7 +155,7 @@ def _element_reason(read: Column) -> Column:
 
 
 def _inline_batch_reason(payload: Column) -> Column:
-    """Batch reason computed within the row: no shuffle, so it also runs on a stream.
+    """Reason of a batch array, computed within the row.
 
     Elements are read in a step of their own: within ``transform`` an
     expression is evaluated anew wherever it is used.

@@ -6,6 +6,7 @@ All payloads here are made up for the tests, including the broken ones.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerolake import schemas
 from aerolake.operators import ingest, landing, quarantine
@@ -178,3 +179,10 @@ def test_elements_of_a_streamed_batch_are_parsed_only_twice(spark):
     messages = spark.createDataFrame([], schemas.MESSAGES).select(quarantine._inline_batch_reason(F.col("payload")))
     plan = messages._jdf.queryExecution().analyzed().toString()
     assert plan.count("from_json(namedlambdavariable") == 2
+
+
+def test_judging_messages_shuffles_nothing(spark):
+    judged = quarantine.quarantine_payloads(spark.createDataFrame([], schemas.MESSAGES).unionByName(
+        spark.createDataFrame([(1, "readings.batch.v1", 0, 0, dt.datetime(2026, 3, 2), "[1]")], schemas.MESSAGES)))
+    assert [r.reason for r in judged.collect()] == ["not_an_object"]
+    assert "Exchange" not in judged._jdf.queryExecution().executedPlan().toString()
