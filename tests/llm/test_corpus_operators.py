@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -293,6 +294,23 @@ def test_model_probabilities_sum_to_one(spark):
     assert got[11].base_score == pytest.approx(math.log10(4 / 14 * 3 / 14))  # "a" was seen 3 times, the end twice
 
 
+def test_texts_are_scored_in_small_parts(monkeypatch):
+    monkeypatch.setattr(language_model, "PART", 100)
+    texts = ["a" * 60, None, "b" * 30, "c" * 30, "", "d" * 500, "e"]
+    parts = list(language_model.small_parts(iter([pd.DataFrame({"text": texts}), pd.DataFrame({"text": []}), pd.DataFrame({"text": [None]})])))
+    assert [t for p in parts for t in p["text"]] == [*texts, None]
+    assert all(sum(len(t or "") for t in p["text"][1:]) < 100 for p in parts) and len(parts) > 3
+
+
+def test_model_files_hold_every_row(spark, tmp_path):
+    rng = random.Random(4)
+    want = {rng.randrange(-2**63, 2**63): (rng.randrange(2**31), rng.random()) for _ in range(500)}
+    table = spark.createDataFrame([(k, n, x) for k, (n, x) in want.items()], "key long, n long, x double").repartition(3)
+    filled = language_model._write_arrays(table, "key", {"n": "int32", "x": "float64"}, str(tmp_path), 7)
+    n, x = language_model.Arrays(str(tmp_path), "key", ["n", "x"], 7, filled)(np.array([*want]))
+    assert filled == set(range(7)) and list(zip(n.tolist(), x.tolist())) == [*want.values()]
+
+
 def test_a_lost_file_of_the_model_is_an_error(tmp_path):
     keys = np.array([3, 5])
     assert language_model.Arrays(str(tmp_path), "word", ["seen"], 1, set())(keys)[0].tolist() == [0, 0]
