@@ -69,6 +69,12 @@ def _ranked(rows, items, k=10):
 ITEMS = [(1, "The old tea, the HOUSE"), (2, "zorro zorro lo 日本"), (3, "nowhere"), (4, None), (5, "of"), (6, "éire Éire x y")]
 
 
+def test_corpus_size_is_counted_as_the_index_splits_texts(docs, nothing, rows):
+    n = [len(TERM.findall(r[1] or "")) for r in rows]
+    assert search.corpus_size(docs) == (sum(x > 0 for x in n), sum(n))
+    assert search.corpus_size(nothing) == (0, 0)
+
+
 @pytest.mark.parametrize("block, queries_at_once", [(search.BLOCK_BYTES, search.QUERIES), (2_000, 2)])
 def test_search_matches_brute_force(spark, docs, rows, monkeypatch, block, queries_at_once):
     monkeypatch.setattr(search, "BLOCK_BYTES", block)
