@@ -45,3 +45,20 @@ def test_shared_entries_match_a_plain_count(spark):
     assert Counter((r.gid, r.n) for r in got) == want
     assert len({r.shingle for r in got}) == sum(c > 1 for c in count.values())
     assert similarity_join.shared_entries(leads.limit(0)).count() == 0
+
+
+def test_copies_too_different_to_link_are_not_paired(spark, monkeypatch):
+    """Made-up copies of two texts, which end in 16 words of their own (none is linked) or in one (all are)."""
+    verify, compared = similarity_join._verify, []
+
+    def counted(pairs, docs, places):
+        compared.append(pairs.count())
+        return verify(pairs, docs, places)
+
+    monkeypatch.setattr(similarity_join, "_verify", counted)
+    one, two = [" ".join(f"{name}{i}" for i in range(100)) for name in ("one", "two")]
+    texts = [(i, f"{one} " + " ".join(f"own{i}x{j}" for j in range(16))) for i in range(60)]
+    texts += [(100 + i, f"{two} tail{i}") for i in range(60)]
+    got = similarity_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: min(i, 100) if i >= 100 else i for i, _ in texts}
+    assert sum(compared) < 3 * len(texts)
