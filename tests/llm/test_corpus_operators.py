@@ -250,6 +250,18 @@ def test_span_that_repeats_itself_is_found_in_a_full_one(spark):
     assert {(r.doc_id, r.like_doc_id) for r in got} == {(0, 1), (1, 0)}
 
 
+def test_common_shingle_is_in_the_prefix_only_of_spans_without_a_rarer_one():
+    """One word said over and over, then another: five shingles hold both words, and fewer texts have those."""
+    h = passages.shingle_hashes("a " * 60 + "b " * 60)
+    often = np.where(h == h[0], 1000, 2)
+    sig, lo, hi = passages.prefixes(h, often, np.ones(len(h), bool))
+    common = sig.view(np.uint64) == h[0]
+    assert common.any() and hi[common].max() == 56 - passages.LENGTH
+    often[20:] = 0  # no other text holds the rest
+    sig, _, hi = passages.prefixes(h, often, np.ones(len(h), bool))
+    assert set(sig.view(np.uint64)) == {h[0]} and hi.max() == 56 - passages.LENGTH
+
+
 def test_passages_connect_all_texts_that_repeat_each_other(spark):
     """Chains of texts in which each repeats only the one before and the one after."""
     rng = random.Random(4)
